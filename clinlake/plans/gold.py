@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake import specs
-from clinlake.context import shared_work_dir, use_utc
+from clinlake.context import use_utc
 from clinlake.functions import standardize_gender
 from clinlake.operators import gold
 from clinlake.operators.silver import latest_bronze, silver_table
@@ -62,7 +62,7 @@ def summary(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN
 def publish_summary(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                     lakehouse: Lakehouse | None = None) -> DataFrame:
     """Overwrite the gold table with the summary and return the table's rows."""
-    lake = lakehouse or Lakehouse(spark, shared_work_dir(spark, "gold"))
+    lake = lakehouse or Lakehouse.isolated(spark, "gold")
     lake.overwrite(summary(spark, source_dir, run_ts), "gold", GOLD_TABLE)
     return lake.read("gold", GOLD_TABLE)
 
@@ -71,7 +71,7 @@ def summary_overwritten(spark: SparkSession, source_dir: str,
                         first_ts: datetime = datetime(2026, 8, 5, 12, tzinfo=DEFAULT_RUN_TS.tzinfo),
                         run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Write the summary twice (two load times) and return what the gold table holds."""
-    lake = Lakehouse(spark, shared_work_dir(spark, "gold"))
+    lake = Lakehouse.isolated(spark, "gold")
     lake.overwrite(summary(spark, source_dir, first_ts), "gold", GOLD_TABLE)
     lake.overwrite(summary(spark, source_dir, run_ts), "gold", GOLD_TABLE)
     return lake.read("gold", GOLD_TABLE)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake import specs
-from clinlake.context import shared_work_dir, use_utc
+from clinlake.context import use_utc
 from clinlake.operators import history as H
 from clinlake.operators import silver
 from clinlake.plans import DEFAULT_RUN_TS
@@ -97,7 +97,7 @@ def merged(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_
            lakehouse: Lakehouse | None = None) -> DataFrame:
     """Whole history after merging the cleaned patients at ``run_ts``, written in one commit."""
     out = H.apply_batch(stored_history(spark, source_dir), incoming_patients(spark, source_dir), run_ts)
-    lake = lakehouse or Lakehouse(spark, shared_work_dir(spark, "history"))
+    lake = lakehouse or Lakehouse.isolated(spark, "history")
     lake.overwrite(out, "silver", HISTORY_TABLE)
     return lake.read("silver", HISTORY_TABLE)
 
@@ -127,7 +127,7 @@ def incremental(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | Non
     batches = patient_batches(bronze_table(spark, source_dir, "Patient"))
     pending = batches.where(watermark.isNull() | (F.col("batch_ts") > watermark))
     out = H.apply_batches(hist, pending)
-    lake = lakehouse or Lakehouse(spark, shared_work_dir(spark, "history"))
+    lake = lakehouse or Lakehouse.isolated(spark, "history")
     lake.overwrite(out, "silver", HISTORY_TABLE)
     lake.append(pending.select(F.col("batch_ts").alias("load_timestamp")).distinct(),
                 "silver", APPLIED_LOADS_TABLE)

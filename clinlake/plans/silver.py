@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake import specs
-from clinlake.context import shared_work_dir, use_utc
+from clinlake.context import use_utc
 from clinlake.operators import silver
 from clinlake.plans import DEFAULT_RUN_TS
 from clinlake.sinks.tables import Lakehouse
@@ -24,7 +24,7 @@ def build(spark: SparkSession, source_dir: str, spec: specs.EntitySpec,
 def publish(spark: SparkSession, source_dir: str, spec: specs.EntitySpec,
             run_ts: datetime | None = None, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Write the silver table of one entity and return it as read back from the table."""
-    lake = lakehouse or Lakehouse(spark, shared_work_dir(spark, "silver"))
+    lake = lakehouse or Lakehouse.isolated(spark, "silver")
     lake.overwrite(build(spark, source_dir, spec, run_ts), "silver", spec.table)
     return lake.read("silver", spec.table)
 

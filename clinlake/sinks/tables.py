@@ -7,10 +7,13 @@ stay where the run wrote them.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinlake.context import shared_work_dir
+
 LAYERS = ("raw", "bronze", "silver", "gold")
 
 
@@ -21,6 +24,17 @@ class Lakehouse:
     namespaces: dict[str, str] = field(default_factory=lambda: {l: l for l in LAYERS})
     fmt: str = "parquet"
 
+    @classmethod
+    def isolated(cls, spark: SparkSession, purpose: str) -> "Lakehouse":
+        """A lakehouse of its own: fresh folder and namespaces suffixed with a run token.
+
+        Jobs that stage tables for one run use it so concurrent or repeated
+        runs in the same session never share a table name.
+        """
+        token = uuid.uuid4().hex[:10]
+        return cls(spark, shared_work_dir(spark, purpose),
+                   namespaces={l: f"{l}_{token}" for l in LAYERS})
+
     def namespace(self, layer: str) -> str:
         return self.namespaces[layer]
 
