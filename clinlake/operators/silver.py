@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -94,19 +95,27 @@ def open_version(df: DataFrame, run_ts: datetime) -> DataFrame:
     })
 
 
-def latest_bronze(bronze: DataFrame, spec: specs.EntitySpec) -> DataFrame:
-    """Mapped rows, one per trimmed non-NULL key, newest version winning."""
+def latest_bronze(bronze: DataFrame, spec: specs.EntitySpec, tie_break: str = "row_hash") -> DataFrame:
+    """Mapped rows, one per trimmed non-NULL key, newest version winning.
+
+    Versions are ordered by lastUpdated instant, then load time, then the
+    greatest ``tie_break`` column (the digest by default).
+    """
+    audit = spec.audit if tie_break in spec.audit else (*spec.audit, tie_break)
+    spec = replace(spec, audit=audit)
     mapped = map_columns(bronze, spec, keep_order=True)
     keyed = filter_null_key(mapped, spec.key)
-    return latest_per_key(keyed, spec.key).drop(ORDER_INSTANT)
+    latest = latest_per_key(keyed, spec.key, version_order(digest=tie_break)).drop(ORDER_INSTANT)
+    return latest
 
 
-def silver_table(bronze: DataFrame, spec: specs.EntitySpec, run_ts: datetime | None = None) -> DataFrame:
+def silver_table(bronze: DataFrame, spec: specs.EntitySpec, run_ts: datetime | None = None,
+                 tie_break: str = "row_hash") -> DataFrame:
     """Map, clean and deduplicate one bronze table into its silver shape.
 
     Versioned entities (patients) get validity columns opened at ``run_ts``.
     """
-    out = clean_columns(latest_bronze(bronze, spec), spec)
+    out = clean_columns(latest_bronze(bronze, spec, tie_break), spec)
     if spec.versioned:
         if run_ts is None:
             raise ValueError(f"{spec.resource} rows are versioned: pass run_ts")
