@@ -12,7 +12,7 @@ from clinlake.context import use_utc
 from clinlake.functions import standardize_gender
 from clinlake.operators import gold
 from clinlake.operators.silver import latest_bronze, silver_table
-from clinlake.plans import DEFAULT_RUN_TS
+from clinlake.plans import DEFAULT_RUN_TS, sqlref
 from clinlake.sinks.tables import Lakehouse
 from clinlake.sources.tables import bronze_table
 
@@ -93,3 +93,47 @@ def unmatched_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per resource: cleaned rows whose patient reference is NULL, unmatched or matched."""
     return gold.unmatched_references(_silver(spark, source_dir, specs.PATIENT, DEFAULT_RUN_TS),
                                      _referencing(spark, source_dir))
+
+
+# Reference SQL (DuckDB) stating what each job returns, over the bronze tables.
+_COUNTS = f"""{sqlref.silver_ctes()},
+e AS (SELECT {sqlref.strip_patient('patient_reference')} AS patient_id, count(*) AS n FROM se GROUP BY 1),
+o AS (SELECT {sqlref.strip_patient('patient_reference')} AS patient_id, count(*) AS n FROM so GROUP BY 1),
+c AS (SELECT {sqlref.strip_patient('patient_reference')} AS patient_id, count(*) AS n FROM sc GROUP BY 1)"""
+
+OBSERVATION_COUNTS_SQL = f"""WITH {sqlref.silver_ctes()}
+SELECT {sqlref.strip_patient('patient_reference')} AS patient_id, count(*)::BIGINT AS observation_count
+FROM so GROUP BY 1"""
+
+PATIENT_METRICS_SQL = f"""WITH {_COUNTS}
+SELECT sp.patient_id, e.n::BIGINT AS encounter_count, o.n::BIGINT AS observation_count,
+       c.n::BIGINT AS condition_count
+FROM sp LEFT JOIN e USING (patient_id) LEFT JOIN o USING (patient_id) LEFT JOIN c USING (patient_id)"""
+
+PATIENT_METRICS_FILLED_SQL = f"""WITH {_COUNTS}
+SELECT sp.patient_id, coalesce(e.n, 0)::BIGINT AS encounter_count,
+       coalesce(o.n, 0)::BIGINT AS observation_count, coalesce(c.n, 0)::BIGINT AS condition_count
+FROM sp LEFT JOIN e USING (patient_id) LEFT JOIN o USING (patient_id) LEFT JOIN c USING (patient_id)"""
+
+PATIENT_SUMMARY_SQL = f"""WITH {_COUNTS}
+SELECT sp.patient_id, sp.gender, sp.birth_date, sp.country,
+       coalesce(e.n, 0)::BIGINT AS encounter_count, coalesce(o.n, 0)::BIGINT AS observation_count,
+       coalesce(c.n, 0)::BIGINT AS condition_count, {sqlref.RUN_TS} AS load_timestamp
+FROM sp LEFT JOIN e USING (patient_id) LEFT JOIN o USING (patient_id) LEFT JOIN c USING (patient_id)"""
+
+ADDRESS_SUMMARY_SQL = f"""WITH {_COUNTS}
+SELECT sp.patient_id, sp.gender, sp.address,
+       coalesce(e.n, 0)::BIGINT AS encounter_count, coalesce(o.n, 0)::BIGINT AS observation_count,
+       coalesce(c.n, 0)::BIGINT AS condition_count, {sqlref.RUN_TS} AS load_timestamp
+FROM sp LEFT JOIN e USING (patient_id) LEFT JOIN o USING (patient_id) LEFT JOIN c USING (patient_id)"""
+
+UNMATCHED_REPORT_SQL = f"""WITH {sqlref.silver_ctes()},
+refs AS (SELECT 'Encounter' AS resource, patient_reference AS r FROM se
+         UNION ALL SELECT 'Observation', patient_reference FROM so
+         UNION ALL SELECT 'Condition', patient_reference FROM sc),
+ids AS (SELECT DISTINCT patient_id FROM sp)
+SELECT resource,
+       CASE WHEN r IS NULL THEN 'null' WHEN ids.patient_id IS NULL THEN 'unmatched' ELSE 'matched' END AS reason,
+       count(*)::BIGINT AS rows
+FROM refs LEFT JOIN ids ON {sqlref.strip_patient('r')} = ids.patient_id
+GROUP BY 1, 2"""

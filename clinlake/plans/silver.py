@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clinlake import specs
 from clinlake.context import use_utc
 from clinlake.operators import silver
-from clinlake.plans import DEFAULT_RUN_TS
+from clinlake.plans import DEFAULT_RUN_TS, sqlref
 from clinlake.sinks.tables import Lakehouse
 from clinlake.sources.tables import bronze_table
 
@@ -57,3 +57,29 @@ def patient_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
 def condition_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned conditions with snake-case clinical status and the verification status."""
     return build(spark, source_dir, specs.CONDITION_STATUS)
+
+
+# Reference SQL (DuckDB) stating what each job returns, over the bronze tables.
+SILVER_PATIENT_SQL = f"""WITH {sqlref.silver_ctes()}
+SELECT sp.*, {sqlref.RUN_TS} AS effective_from, NULL::TIMESTAMPTZ AS effective_to, true AS is_current FROM sp"""
+
+SILVER_ENCOUNTER_SQL = f"WITH {sqlref.silver_ctes()} SELECT * FROM se"
+
+SILVER_OBSERVATION_SQL = f"WITH {sqlref.silver_ctes()} SELECT * FROM so"
+
+SILVER_CONDITION_SQL = f"WITH {sqlref.silver_ctes()} SELECT * FROM sc"
+
+SILVER_PATIENT_ADDRESS_SQL = f"""WITH {sqlref.silver_ctes()}
+SELECT row_hash, api_url, load_timestamp, k AS patient_id, {sqlref.flag('active')} AS active,
+       {sqlref.gender('gender')} AS gender, {sqlref.blank_null('address[1].country')} AS country,
+       {sqlref.blank_null('address[1].city')} AS city, {sqlref.blank_null('address[1].state')} AS state,
+       {sqlref.date('birthDate')} AS birth_date, resourceType
+FROM sp0"""
+
+SILVER_CONDITION_STATUS_SQL = f"""WITH {sqlref.silver_ctes()}
+SELECT row_hash, api_url, load_timestamp, k AS condition_id, subject.reference AS patient_reference,
+       encounter.reference AS encounter_reference, {sqlref.trim('code.text')} AS condition,
+       {sqlref.instant('onsetDateTime')} AS onset_datetime,
+       {sqlref.trim('clinicalStatus.text')} AS clinical_status,
+       {sqlref.trim('verificationStatus.text')} AS verification_status, resourceType
+FROM sc0"""
