@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clinlake.context import RESOURCES, RunContext, use_utc
 from clinlake.operators import bundles, chains
 from clinlake.operators import ingest as I
-from clinlake.plans import DEFAULT_RUN_TS
+from clinlake.plans import DEFAULT_RUN_TS, sqlref
 from clinlake.sinks.archive import write_raw_archive
 from clinlake.sinks.tables import Lakehouse
 from clinlake.sources.tables import bronze_table, read_table
@@ -170,3 +170,103 @@ def chain_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     nodes = chains.page_nodes(bundles.parse_pages(read_table(spark, source_dir, PAGES)))
     return chains.rank_chains(nodes)
+
+
+# Reference SQL (DuckDB) stating what each job returns, over extract_log and bundle_pages.
+_LATEST_SUCCESS = """ok AS (SELECT * FROM extract_log WHERE upper(status) = 'SUCCESS'
+        QUALIFY row_number() OVER (PARTITION BY resource ORDER BY started_at DESC, log_id DESC) = 1)"""
+
+LOOKUP_SQL = f"""WITH {_LATEST_SUCCESS}
+SELECT r.resource, ok.started_at AS incremental_from
+FROM (VALUES ('Patient'), ('Encounter'), ('Observation'), ('Condition')) r(resource)
+LEFT JOIN ok USING (resource)"""
+
+RESUME_SQL = f"""WITH {_LATEST_SUCCESS},
+res AS (SELECT DISTINCT resource FROM extract_log),
+failed AS (SELECT resource, run_id, started_at FROM extract_log WHERE upper(status) = 'FAILED')
+SELECT res.resource, ok.run_id AS last_success_run,
+       coalesce(ok.started_at, TIMESTAMPTZ '2026-07-01 00:00:00+00') AS resume_from,
+       ok.started_at IS NULL AS resume_inclusive,
+       (SELECT count(DISTINCT f.run_id) FROM failed f
+         WHERE f.resource = res.resource AND (ok.started_at IS NULL OR f.started_at > ok.started_at))::BIGINT
+         AS failed_runs_since
+FROM res LEFT JOIN ok USING (resource)"""
+
+UPSERT_SQL = """WITH log AS (
+    SELECT log_id, run_id, resource, started_at, upper(status) AS status, last_page, total_records FROM extract_log
+    UNION ALL SELECT (SELECT coalesce(max(log_id), 0) + 1 FROM extract_log), 'run-manual', 'Patient',
+                     TIMESTAMPTZ '2026-08-06 00:00:00+00', 'SUCCESS', 3, 60),
+latest AS (SELECT * FROM log QUALIFY row_number() OVER (PARTITION BY resource ORDER BY started_at DESC, log_id DESC) = 1),
+bound AS (SELECT resource, max(started_at) AS next_from FROM log WHERE status = 'SUCCESS' GROUP BY 1)
+SELECT latest.resource, run_id, status, last_page, total_records, bound.next_from
+FROM latest LEFT JOIN bound USING (resource)"""
+
+UPDATED_SINCE_BOUND_SQL = f"""WITH {_LATEST_SUCCESS},
+b AS (SELECT (SELECT started_at FROM ok WHERE resource = 'Observation') AS bound),
+r AS (SELECT load_timestamp, row_hash, id, meta.lastUpdated AS last_updated,
+             {sqlref.instant('meta.lastUpdated')} AS ts FROM bronze_observation)
+SELECT load_timestamp, row_hash, id, last_updated FROM r, b
+WHERE (CASE WHEN b.bound IS NULL THEN ts >= TIMESTAMPTZ '2026-07-01 00:00:00+00' ELSE ts > b.bound END)
+  AND ts <= {sqlref.RUN_TS}"""
+
+_DISTINCT_PAGES = f"""{sqlref.pages_json()},
+pages AS (SELECT resource, run_id, slice_id, page_number, min(page_id) AS page_id FROM pj GROUP BY ALL),
+meta AS (SELECT p.*, NOT {sqlref.is_bundle()} AS error, {sqlref.entry_count()} AS entries,
+                {sqlref.link_url('next')} AS next_url
+         FROM pages p JOIN pj USING (page_id)),
+seq AS (SELECT *, row_number() OVER (PARTITION BY resource, run_id, slice_id ORDER BY page_number) AS seq,
+               min(CASE WHEN error THEN page_number END) OVER (PARTITION BY resource, run_id, slice_id) AS first_error
+        FROM meta)"""
+
+RUN_STATUS_SQL = f"""WITH {_DISTINCT_PAGES}
+SELECT resource, run_id,
+       CASE WHEN bool_or(error) THEN 'FAILED' ELSE 'SUCCESS' END AS status,
+       count(*) FILTER (WHERE NOT error AND (first_error IS NULL OR page_number < first_error))::BIGINT AS last_page,
+       coalesce(sum(entries) FILTER (WHERE NOT error AND (first_error IS NULL OR page_number < first_error)), 0)::BIGINT
+         AS total_records
+FROM seq GROUP BY ALL"""
+
+
+def _run_sql(cap: int | None) -> str:
+    """One run of bundle_pages (the latest fetched) replayed, optionally with a page cap."""
+    capped = f"seq <= {cap}" if cap else "true"
+    return f"""WITH {_DISTINCT_PAGES}, {_LATEST_SUCCESS},
+r AS (SELECT run_id FROM bundle_pages ORDER BY fetched_at DESC, page_id DESC LIMIT 1),
+s AS (SELECT seq.*, min(CASE WHEN error THEN seq END) OVER (PARTITION BY resource, run_id, slice_id) AS first_error_seq
+      FROM seq WHERE run_id = (SELECT run_id FROM r)),
+f AS (SELECT *, (first_error_seq IS NULL OR seq <= first_error_seq) AND {capped} AS reached FROM s),
+o AS (SELECT resource, run_id,
+             CASE WHEN bool_or(reached AND error) THEN 'FAILED' ELSE 'SUCCESS' END AS status,
+             count(*) FILTER (WHERE reached AND NOT error)::BIGINT AS pages_fetched,
+             coalesce(sum(entries) FILTER (WHERE reached AND NOT error), 0)::BIGINT AS records_fetched,
+             coalesce(bool_or({f"seq = {cap}" if cap else "false"} AND reached AND NOT error AND next_url IS NOT NULL), false)
+               AS truncated
+      FROM f GROUP BY ALL)
+SELECT o.*, CASE WHEN o.status = 'SUCCESS' AND NOT o.truncated THEN {sqlref.RUN_TS} ELSE ok.started_at END AS next_from
+FROM o LEFT JOIN ok USING (resource)"""
+
+
+INCREMENTAL_SQL = f"""SELECT resource, run_id, status, pages_fetched, records_fetched, next_from AS incremental_from
+FROM ({_run_sql(None)})"""
+
+CAPPED_SQL = f"""SELECT resource, pages_fetched, records_fetched, truncated, status, next_from
+FROM ({_run_sql(DEFAULT_MAX_PAGES)})"""
+
+CHAIN_PAGES_SQL = f"""WITH RECURSIVE {sqlref.pages_json()},
+nodes AS (SELECT resource, run_id, slice_id, page_number, min(page_id) AS page_id FROM pj GROUP BY ALL),
+n AS (SELECT nodes.*, NOT {sqlref.is_bundle()} AS error,
+             CASE WHEN {sqlref.is_bundle()} THEN {sqlref.entry_count()} END AS entries,
+             {sqlref.link_url('self')} AS self_url, {sqlref.link_url('next')} AS next_url
+      FROM nodes JOIN pj USING (page_id)),
+answers AS (SELECT resource, run_id, slice_id, self_url, min(page_id) AS page_id FROM n
+            WHERE self_url IS NOT NULL GROUP BY ALL),
+walk(resource, run_id, slice_id, position, page_id, path) AS (
+    SELECT resource, run_id, slice_id, 1::BIGINT, page_id, [page_id] FROM n WHERE page_number = 1
+    UNION ALL
+    SELECT w.resource, w.run_id, w.slice_id, w.position + 1, a.page_id, list_append(w.path, a.page_id)
+    FROM walk w JOIN n ON n.page_id = w.page_id
+    JOIN answers a ON a.resource = w.resource AND a.run_id = w.run_id AND a.slice_id = w.slice_id
+                   AND a.self_url = n.next_url
+    WHERE NOT n.error AND NOT list_contains(w.path, a.page_id))
+SELECT w.resource, w.run_id, w.slice_id, w.position, w.page_id, n.entries, n.error
+FROM walk w JOIN n USING (page_id)"""
