@@ -164,7 +164,11 @@ def as_of(history: DataFrame, instant: datetime, key: str = KEY, digest: str = D
     a = _ts(instant)
     valid = history.distinct().where((F.col("effective_from") <= a)
                                      & (F.col("effective_to").isNull() | (a < F.col("effective_to"))))
-    w = Window.partitionBy(key).orderBy(F.col("effective_from").desc(), F.col(digest).desc_nulls_last())
+    # Further attributes only break ties the rules leave open, so the pick is deterministic.
+    w = Window.partitionBy(key).orderBy(
+        F.col("effective_from").desc(), F.col(digest).desc_nulls_last(),
+        *[F.col(c).desc_nulls_last() for c in ("birth_date", "country", "gender", "active")],
+        F.col("effective_to").desc_nulls_first())
     return valid.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "is_current")
 
 

@@ -11,7 +11,7 @@ from clinlake import specs
 from clinlake.context import use_utc
 from clinlake.operators import history as H
 from clinlake.operators import silver
-from clinlake.plans import DEFAULT_RUN_TS
+from clinlake.plans import DEFAULT_RUN_TS, sqlref
 from clinlake.sinks.tables import Lakehouse
 from clinlake.sources.tables import bronze_table, read_table
 
@@ -142,3 +142,120 @@ def as_of(spark: SparkSession, source_dir: str, instant: datetime = DEFAULT_AS_O
 def faults(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patients whose stored versions break the history's rules."""
     return H.history_faults(stored_history(spark, source_dir).select(*H.HISTORY_COLUMNS))
+
+
+# Reference SQL (DuckDB) stating what each job returns, over patient_history and bronze_patient.
+_CLASSIFIED = f"""{sqlref.silver_ctes()},
+inc AS (SELECT patient_id, row_hash, active, gender, country, birth_date FROM sp),
+hist AS (SELECT DISTINCT * FROM patient_history),
+cur AS (SELECT patient_id, row_hash FROM hist WHERE is_current),
+cls AS (SELECT inc.*,
+               CASE WHEN NOT EXISTS (SELECT 1 FROM cur WHERE cur.patient_id = inc.patient_id) THEN 'new'
+                    WHEN EXISTS (SELECT 1 FROM cur WHERE cur.patient_id = inc.patient_id
+                                 AND (cur.row_hash IS NULL OR inc.row_hash IS NULL OR cur.row_hash = inc.row_hash))
+                    THEN 'unchanged' ELSE 'changed' END AS change
+        FROM inc)"""
+
+CURRENT_SQL = "SELECT * FROM patient_history WHERE is_current"
+
+NEW_KEYS_SQL = f"WITH {_CLASSIFIED} SELECT patient_id, row_hash FROM cls WHERE change = 'new'"
+
+CHANGED_SQL = f"""WITH {_CLASSIFIED}
+SELECT patient_id, row_hash, gender, birth_date, country FROM cls WHERE change = 'changed'"""
+
+CHANGED_KEYS_SQL = f"WITH {_CLASSIFIED} SELECT DISTINCT patient_id FROM cls WHERE change = 'changed'"
+
+COUNTS_SQL = f"""WITH {_CLASSIFIED}
+SELECT (count(*) FILTER (WHERE change = 'new'))::BIGINT AS new_records,
+       (count(*) FILTER (WHERE change = 'changed'))::BIGINT AS changed_records,
+       (count(*) FILTER (WHERE change = 'unchanged'))::BIGINT AS unchanged_records
+FROM cls"""
+
+OPENED_SQL = f"""WITH {sqlref.silver_ctes()}
+SELECT patient_id, row_hash, {sqlref.RUN_TS} AS effective_from, NULL::TIMESTAMPTZ AS effective_to,
+       true AS is_current
+FROM sp"""
+
+INSERTS_SQL = f"""WITH {_CLASSIFIED}
+SELECT patient_id, row_hash, {sqlref.RUN_TS} AS effective_from, NULL::TIMESTAMPTZ AS effective_to,
+       true AS is_current
+FROM cls WHERE change IN ('new', 'changed')"""
+
+_EXPIRED = f"""SELECT patient_id, row_hash, active, gender, country, birth_date, effective_from,
+       CASE WHEN is_current AND patient_id IN (SELECT patient_id FROM cls WHERE change = 'changed')
+            THEN {sqlref.RUN_TS} ELSE effective_to END AS effective_to,
+       CASE WHEN is_current AND patient_id IN (SELECT patient_id FROM cls WHERE change = 'changed')
+            THEN false ELSE is_current END AS is_current
+FROM hist"""
+
+EXPIRED_SQL = f"WITH {_CLASSIFIED} {_EXPIRED}"
+
+MERGED_SQL = f"""WITH {_CLASSIFIED}
+{_EXPIRED}
+UNION ALL
+SELECT patient_id, row_hash, active, gender, country, birth_date, {sqlref.RUN_TS}, NULL::TIMESTAMPTZ, true
+FROM cls WHERE change IN ('new', 'changed')"""
+
+_BATCHES = f"""bp AS ({sqlref.keyed('bronze_patient')}),
+b AS (SELECT * FROM bp QUALIFY row_number() OVER (PARTITION BY k, load_timestamp
+                                                   ORDER BY lu DESC NULLS LAST, row_hash DESC NULLS LAST) = 1),
+c AS (SELECT k AS patient_id, row_hash, {sqlref.flag('active')} AS active, {sqlref.gender('gender')} AS gender,
+             {sqlref.blank_null('address[1].country')} AS country, {sqlref.date('birthDate')} AS birth_date,
+             load_timestamp AS t
+      FROM b)"""
+
+REPLAYED_SQL = f"""WITH {_BATCHES},
+l AS (SELECT *, lag(row_hash) OVER (PARTITION BY patient_id ORDER BY t) AS prev FROM c),
+kept AS (SELECT * FROM l WHERE prev IS NULL OR prev IS DISTINCT FROM row_hash)
+SELECT patient_id, row_hash, active, gender, country, birth_date, t AS effective_from,
+       lead(t) OVER (PARTITION BY patient_id ORDER BY t) AS effective_to,
+       lead(t) OVER (PARTITION BY patient_id ORDER BY t) IS NULL AS is_current
+FROM kept"""
+
+INCREMENTAL_SQL = f"""WITH {_BATCHES},
+hist AS (SELECT DISTINCT * FROM patient_history),
+pend AS (SELECT * FROM c WHERE (SELECT max(effective_from) FROM hist) IS NULL
+                             OR t > (SELECT max(effective_from) FROM hist)),
+k AS (SELECT pend.*, EXISTS (SELECT 1 FROM hist h WHERE h.is_current AND h.patient_id = pend.patient_id
+                                                    AND h.row_hash = pend.row_hash) AS known
+      FROM pend),
+fc AS (SELECT *, min(CASE WHEN NOT known THEN t END) OVER (PARTITION BY patient_id) AS first_change,
+              lag(row_hash) OVER (PARTITION BY patient_id ORDER BY t) AS prev
+       FROM k),
+kept AS (SELECT * FROM fc WHERE t = first_change OR (t > first_change AND row_hash IS DISTINCT FROM prev)),
+close_at AS (SELECT patient_id, min(t) AS close_at FROM kept GROUP BY 1)
+SELECT h.patient_id, h.row_hash, h.active, h.gender, h.country, h.birth_date, h.effective_from,
+       CASE WHEN h.is_current AND ca.close_at IS NOT NULL THEN ca.close_at ELSE h.effective_to END AS effective_to,
+       CASE WHEN h.is_current AND ca.close_at IS NOT NULL THEN false ELSE h.is_current END AS is_current
+FROM hist h LEFT JOIN close_at ca USING (patient_id)
+UNION ALL
+SELECT patient_id, row_hash, active, gender, country, birth_date, t,
+       lead(t) OVER (PARTITION BY patient_id ORDER BY t),
+       lead(t) OVER (PARTITION BY patient_id ORDER BY t) IS NULL
+FROM kept"""
+
+AS_OF_SQL = """SELECT patient_id, row_hash, active, gender, country, birth_date, effective_from, effective_to
+FROM (SELECT DISTINCT * FROM patient_history)
+WHERE effective_from <= TIMESTAMPTZ '2026-07-20 00:00:00+00'
+  AND (effective_to IS NULL OR TIMESTAMPTZ '2026-07-20 00:00:00+00' < effective_to)
+QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY effective_from DESC, row_hash DESC NULLS LAST,
+    birth_date DESC NULLS LAST, country DESC NULLS LAST, gender DESC NULLS LAST, active DESC NULLS LAST,
+    effective_to DESC NULLS FIRST) = 1"""
+
+FAULTS_SQL = """WITH raw AS (SELECT patient_id, count(*) AS n, count(*) FILTER (WHERE is_current) AS current_rows
+             FROM patient_history GROUP BY 1),
+d AS (SELECT DISTINCT * FROM patient_history),
+dn AS (SELECT patient_id, count(*) AS nd,
+              count(*) FILTER (WHERE is_current <> (effective_to IS NULL)) AS bad_flags
+       FROM d GROUP BY 1),
+d2 AS (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY effective_from, row_hash, effective_to,
+                                    is_current, active, gender, country, birth_date) AS rn FROM d),
+ov AS (SELECT a.patient_id, count(*) AS n_overlaps
+       FROM d2 a JOIN d2 b ON a.patient_id = b.patient_id AND a.rn < b.rn
+       WHERE a.effective_from < coalesce(b.effective_to, 'infinity'::TIMESTAMPTZ)
+         AND b.effective_from < coalesce(a.effective_to, 'infinity'::TIMESTAMPTZ)
+       GROUP BY 1)
+SELECT raw.patient_id, current_rows::BIGINT AS current_rows, (n - nd)::BIGINT AS repeated_rows,
+       coalesce(n_overlaps, 0)::BIGINT AS "overlaps", bad_flags::BIGINT AS bad_flags
+FROM raw JOIN dn USING (patient_id) LEFT JOIN ov USING (patient_id)
+WHERE current_rows > 1 OR n - nd > 0 OR coalesce(n_overlaps, 0) > 0 OR bad_flags > 0"""
