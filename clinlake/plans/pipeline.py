@@ -18,7 +18,7 @@ from clinlake.operators import bundles, gold
 from clinlake.operators import history as H
 from clinlake.operators import ingest as I
 from clinlake.operators.silver import silver_table
-from clinlake.plans import DEFAULT_RUN_TS
+from clinlake.plans import DEFAULT_RUN_TS, sqlref
 from clinlake.plans.history import patient_batches, stored_schema
 from clinlake.sinks.archive import write_raw_archive
 from clinlake.sinks.tables import Lakehouse
@@ -160,3 +160,52 @@ def full_reload(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT
     use_utc(spark)
     lake = lakehouse or Lakehouse(spark, shared_work_dir(spark, "lakehouse"))
     return reload(spark, read_table(spark, source_dir, PAGES), lake, RunContext.start(run_ts))
+
+
+# Reference SQL (DuckDB) stating what the refresh and the reload return.
+def _page_entity_rows() -> str:
+    """Entries of Bundle pages as flat rows: resource, id, version instant and gold attributes."""
+    lu = sqlref.instant("(r -> 'meta' ->> 'lastUpdated')")
+    return f"""{sqlref.pages_json()},
+pr AS (SELECT resource, page_id, fetched_at AS load_timestamp, e -> 'resource' AS r
+       FROM ent WHERE {sqlref.is_bundle()}),
+page_rows AS (SELECT resource, page_id, load_timestamp, r ->> 'id' AS id, {lu} AS lu,
+                     r ->> 'gender' AS gender, r ->> 'birthDate' AS birth_text,
+                     json_extract_string(r, '$.address[0].country') AS country_text,
+                     json_extract_string(r, '$.subject.reference') AS subject_ref
+              FROM pr)"""
+
+
+def _gold_from(rows: str, tie: str) -> str:
+    """Gold summary over flat entity rows, newest version per trimmed id winning."""
+    return f"""k AS (SELECT *, {sqlref.trim('id')} AS k FROM {rows} WHERE id IS NOT NULL),
+w AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY resource, k
+      ORDER BY lu DESC NULLS LAST, load_timestamp DESC NULLS LAST, {tie} DESC NULLS LAST) = 1),
+p AS (SELECT k AS patient_id, {sqlref.gender('gender')} AS gender, {sqlref.date('birth_text')} AS birth_date,
+             {sqlref.blank_null('country_text')} AS country
+      FROM w WHERE resource = 'Patient'),
+cnt AS (SELECT resource, {sqlref.strip_patient('subject_ref')} AS patient_id, count(*) AS n
+        FROM w WHERE resource <> 'Patient' GROUP BY ALL)
+SELECT p.patient_id, p.gender, p.birth_date, p.country,
+       coalesce(e.n, 0)::BIGINT AS encounter_count, coalesce(o.n, 0)::BIGINT AS observation_count,
+       coalesce(c.n, 0)::BIGINT AS condition_count, {sqlref.RUN_TS} AS load_timestamp
+FROM p
+LEFT JOIN cnt e ON e.resource = 'Encounter' AND e.patient_id = p.patient_id
+LEFT JOIN cnt o ON o.resource = 'Observation' AND o.patient_id = p.patient_id
+LEFT JOIN cnt c ON c.resource = 'Condition' AND c.patient_id = p.patient_id"""
+
+
+FULL_RELOAD_SQL = f"WITH {_page_entity_rows()}, {_gold_from('page_rows', 'page_id')}"
+
+_STORED_ROWS = " UNION ALL ".join(
+    f"""SELECT '{r}' AS resource, row_hash, load_timestamp, id, {sqlref.instant('meta.lastUpdated')} AS lu,
+       {"gender" if r == "Patient" else "NULL"} AS gender, {"birthDate" if r == "Patient" else "NULL"} AS birth_text,
+       {"address[1].country" if r == "Patient" else "NULL"} AS country_text,
+       {"NULL" if r == "Patient" else "subject.reference"} AS subject_ref
+FROM bronze_{r.lower()}""" for r in RESOURCES)
+
+END_TO_END_SQL = f"""WITH {_page_entity_rows()},
+all_rows AS ({_STORED_ROWS}
+    UNION ALL SELECT resource, NULL AS row_hash, load_timestamp, id, lu, gender, birth_text, country_text,
+                     subject_ref FROM page_rows),
+{_gold_from('all_rows', 'row_hash')}"""
