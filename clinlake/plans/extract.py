@@ -270,3 +270,27 @@ walk(resource, run_id, slice_id, position, page_id, path) AS (
     WHERE NOT n.error AND NOT list_contains(w.path, a.page_id))
 SELECT w.resource, w.run_id, w.slice_id, w.position, w.page_id, n.entries, n.error
 FROM walk w JOIN n USING (page_id)"""
+
+
+def fetch_live(spark: SparkSession, source_dir: str, base_url: str, run_ts: datetime | None = None,
+               slices_per_resource: int = 4, page_size: int = 500, transport: str = "http",
+               archive_root: str | None = None, **options) -> DataFrame:
+    """Fetch all four resources from a live server in parallel time slices and archive the pages.
+
+    Each resource's window runs from its stored bound (or the initial load
+    date) to the run time, cut into disjoint slices fetched by executors.
+    """
+    from clinlake.context import INITIAL_LOAD_DATE, shared_work_dir
+    from clinlake.sources.paged_api import plan_slices, read_pages
+
+    ctx = RunContext.start(run_ts)
+    bounds = {r.resource: r.incremental_from for r in lookup(spark, source_dir).collect()}
+    slices = plan_slices(bounds, ctx.run_ts, INITIAL_LOAD_DATE, slices_per_resource, page_size)
+    pages = read_pages(spark, base_url, slices, transport, **options)
+    archived = pages.select(
+        F.xxhash64(F.lit(ctx.run_id), "resource", "slice_id", "page_number").alias("page_id"),
+        "resource", F.lit(ctx.run_id).alias("run_id"), "slice_id", "page_number",
+        F.col("url").alias("source_file"), "fetched_at", "request_params",
+        F.coalesce(F.col("body"), F.lit("")).alias("body"))
+    write_raw_archive(archived, archive_root or shared_work_dir(spark, "raw"))
+    return pages
