@@ -153,14 +153,29 @@ def run_outcomes(fetched: DataFrame) -> DataFrame:
 
 
 def page_progress(parsed: DataFrame) -> DataFrame:
-    """Sequence number and running record total of each page within its resource and run."""
+    """Sequence number and running record total of each page within its resource and run.
+
+    Computed in two levels so no task holds a whole run: slice totals are
+    aggregated, offsets are accumulated over the (few) slices of a run, and
+    the per-page numbering runs within one slice.
+    """
     meta = parsed.select("page_id", "resource", "run_id", "slice_id", "page_number",
                          B.entry_count(F.col(PAGE)).alias("entries"))
-    w = Window.partitionBy("resource", "run_id").orderBy("slice_id", "page_number", "page_id")
-    return meta.select(
+    run = ("resource", "run_id")
+    totals = meta.groupBy(*run, "slice_id").agg(F.count(F.lit(1)).alias("_pages"),
+                                                 F.sum("entries").alias("_records"))
+    before = Window.partitionBy(*run).orderBy("slice_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*run, "slice_id",
+                            F.coalesce(F.sum("_pages").over(before), F.lit(0)).alias("_pages_before"),
+                            F.coalesce(F.sum("_records").over(before), F.lit(0)).alias("_records_before"))
+    in_slice = Window.partitionBy(*run, "slice_id").orderBy("page_number", "page_id")
+    running = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = meta.select("page_id", *run, "slice_id", "entries",
+                           F.row_number().over(in_slice).alias("_seq"),
+                           F.sum("entries").over(running).alias("_running"))
+    return numbered.join(offsets, [*run, "slice_id"]).select(
         "page_id", "resource", "run_id",
-        F.row_number().over(w).cast("bigint").alias("seq"),
+        (F.col("_pages_before") + F.col("_seq")).cast("bigint").alias("seq"),
         "entries",
-        F.sum("entries").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .cast("bigint").alias("running_records"),
+        (F.col("_records_before") + F.col("_running")).cast("bigint").alias("running_records"),
     )

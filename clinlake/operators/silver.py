@@ -39,8 +39,11 @@ def map_columns(bronze: DataFrame, spec: specs.EntitySpec, keep_order: bool = Fa
 
 
 def filter_null_key(df: DataFrame, key: str) -> DataFrame:
-    """Trim the business key (U+0020 only) and drop rows whose key is NULL; '' stays."""
-    return df.withColumn(key, clean_trim(F.col(key))).where(F.col(key).isNotNull())
+    """Drop rows whose business key is NULL, then trim it (U+0020 only); '' stays.
+
+    Testing the untrimmed column lets the NULL test reach the Parquet scan.
+    """
+    return df.where(F.col(key).isNotNull()).withColumn(key, clean_trim(F.col(key)))
 
 
 def version_order(*, instant: str = ORDER_INSTANT, load: str = "load_timestamp",
