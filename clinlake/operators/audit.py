@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions import fingerprint as fp
+from clinlake.functions import parse_instant
 
 
 def table_fingerprints(tables: dict[str, DataFrame]) -> DataFrame:
@@ -45,3 +46,30 @@ def reload_audit(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def late_arrivals(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and load: rows whose lastUpdated precedes the previous load.
+
+    An incremental fetch asks only for records updated after the previous
+    run, so such rows show how much a pure ``_lastUpdated`` window would
+    miss.  Loads are numbered over the distinct load times (one row per
+    load), and the row side is aggregated per load after the join.
+    """
+    parts = []
+    for name, df in tables.items():
+        rows = df.select("load_timestamp", parse_instant(F.col("meta.lastUpdated")).alias("_lu"))
+        loads = (rows.select("load_timestamp").distinct()
+                 .withColumn("previous_load", F.lag("load_timestamp").over(Window.orderBy("load_timestamp"))))
+        late = F.col("_lu") < F.col("previous_load")
+        lateness = (F.unix_micros(F.col("previous_load")) - F.unix_micros(F.col("_lu"))) / F.lit(3.6e9)
+        parts.append(rows.join(loads, "load_timestamp").groupBy("load_timestamp", "previous_load").agg(
+            F.count(F.lit(1)).cast("bigint").alias("rows"),
+            F.count_if(late).cast("bigint").alias("late_rows"),
+            F.max(F.when(late, lateness)).alias("max_late_hours"),
+        ).select(F.lit(name).alias("resource"), "load_timestamp", "previous_load", "rows", "late_rows",
+                 "max_late_hours"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -61,19 +61,19 @@ def patient_summary(patients: DataFrame, encounters: DataFrame, observations: Da
             .select(key, *attributes, *COUNT_COLUMNS, "load_timestamp"))
 
 
-def unmatched_references(patients: DataFrame, rows_by_resource: dict[str, DataFrame],
-                         reference: str = "patient_reference") -> DataFrame:
-    """Rows per resource whose reference is NULL, matches no patient, or matches one.
+def reference_matches(targets: DataFrame, rows_by_resource: dict[str, DataFrame], reference: str,
+                      prefix: str, target_key: str) -> DataFrame:
+    """Rows per resource whose reference is NULL, matches no target, or matches one.
 
     The reference side is aggregated to (target, count) first, so the join
-    with patients sees one row per distinct target, never the raw rows.
+    with the targets sees one row per distinct reference, never the raw rows.
     """
-    ids = patients.select(F.col("patient_id").alias("_pid")).distinct()
+    ids = targets.select(F.col(target_key).alias("_pid")).distinct()
     parts = []
     for resource, rows in rows_by_resource.items():
-        targets = (rows.select(reference_to_id(F.col(reference)).alias("_target"))
-                   .groupBy("_target").agg(F.count(F.lit(1)).alias("_n")))
-        parts.append(targets.join(ids, targets["_target"] == ids["_pid"], "left")
+        refs = (rows.select(reference_to_id(F.col(reference), prefix).alias("_target"))
+                .groupBy("_target").agg(F.count(F.lit(1)).alias("_n")))
+        parts.append(refs.join(ids, refs["_target"] == ids["_pid"], "left")
                      .select(F.lit(resource).alias("resource"),
                              F.when(F.col("_target").isNull(), "null")
                              .when(F.col("_pid").isNull(), "unmatched")
@@ -83,3 +83,15 @@ def unmatched_references(patients: DataFrame, rows_by_resource: dict[str, DataFr
     for p in parts[1:]:
         union = union.unionByName(p)
     return union.groupBy("resource", "reason").agg(F.sum("_n").cast("bigint").alias("rows"))
+
+
+def unmatched_references(patients: DataFrame, rows_by_resource: dict[str, DataFrame],
+                         reference: str = "patient_reference") -> DataFrame:
+    """Rows per resource whose patient reference is NULL, matches no patient, or matches one."""
+    return reference_matches(patients, rows_by_resource, reference, "Patient/", "patient_id")
+
+
+def encounter_links(encounters: DataFrame, rows_by_resource: dict[str, DataFrame],
+                    reference: str = "encounter_reference") -> DataFrame:
+    """Rows per resource whose encounter reference is NULL, matches no encounter, or matches one."""
+    return reference_matches(encounters, rows_by_resource, reference, "Encounter/", "encounter_id")

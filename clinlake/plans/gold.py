@@ -137,3 +137,21 @@ SELECT resource,
        count(*)::BIGINT AS rows
 FROM refs LEFT JOIN ids ON {sqlref.strip_patient('r')} = ids.patient_id
 GROUP BY 1, 2"""
+
+
+def encounter_link_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per resource: cleaned observations and conditions whose encounter reference resolves or not."""
+    rows = {s.resource: _silver(spark, source_dir, s).select("encounter_reference")
+            for s in (specs.OBSERVATION, specs.CONDITION)}
+    return gold.encounter_links(_silver(spark, source_dir, specs.ENCOUNTER), rows)
+
+
+ENCOUNTER_LINK_SQL = f"""WITH {sqlref.silver_ctes()},
+refs AS (SELECT 'Observation' AS resource, encounter_reference AS r FROM so
+         UNION ALL SELECT 'Condition', encounter_reference FROM sc),
+ids AS (SELECT DISTINCT encounter_id FROM se)
+SELECT resource,
+       CASE WHEN r IS NULL THEN 'null' WHEN ids.encounter_id IS NULL THEN 'unmatched' ELSE 'matched' END AS reason,
+       count(*)::BIGINT AS rows
+FROM refs LEFT JOIN ids ON replace(r, 'Encounter/', '') = ids.encounter_id
+GROUP BY 1, 2"""
