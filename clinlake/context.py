@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -47,15 +48,43 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint location.
 
     Jobs that must materialise intermediate tables (archives, batch files,
-    layer tables) write here, never to a machine-local temporary folder.
+    layer tables) write here, never to a machine-local temporary folder.  In
+    local mode, where driver and executors share one machine, a missing
+    setting is filled with a fresh folder of this session; on a cluster a
+    missing setting is an error.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        conf = spark.sparkContext.getConf()
-        base = conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not base and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clinlake-"))
+        base = sc.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "no shared folder configured: set spark.checkpoint.dir "
             "(or SparkContext.setCheckpointDir) to a location every executor can reach"
         )
     return f"{base.rstrip('/')}/clinlake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def configure_for_scale(spark: SparkSession, input_bytes: int, partition_bytes: int = 128 << 20) -> dict:
+    """Size shuffles and scans for an input of ``input_bytes``; returns what it set.
+
+    Only runtime SQL options are touched: AQE with skew-join splitting and
+    partition coalescing, an initial shuffle width of one partition per
+    ``partition_bytes`` of input (AQE coalesces what turns out smaller), and
+    scan splits of the same size.
+    """
+    width = max(200, -(-input_bytes // partition_bytes))
+    conf = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    return conf

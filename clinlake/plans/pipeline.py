@@ -94,6 +94,11 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
             stored = inputs.bronze[resource].select(*fresh.columns)
             if lake.exists("bronze", spec.table):
                 stored = stored.unionByName(lake.read("bronze", spec.table))
+            # Only stored rows at or after the earliest new load time can repeat a new
+            # entry; bronze is appended in load order, so Parquet statistics skip the rest.
+            earliest = fresh.agg(F.min("load_timestamp")).first()[0]
+            if earliest is not None:
+                stored = stored.where(F.col("load_timestamp") >= F.lit(earliest))
             new_rows = fresh.join(stored.select("row_hash", "load_timestamp").distinct(),
                                   ["row_hash", "load_timestamp"], "left_anti")
             lake.append(new_rows, "bronze", spec.table)

@@ -27,7 +27,9 @@ def write_raw_archive(pages: DataFrame, root: str) -> None:
                     .select(*ARCHIVE_KEY, "p.*"))
     out = one_per_page.withColumn(
         "extraction_date", naming.utc_date_text(F.col("fetched_at")).cast("date"))
-    (out.repartition("resource", "extraction_date", "run_id")
+    # Rebalance (not repartition) by the folder columns: AQE packs small folders
+    # into few files and splits a hot run's folder across several tasks.
+    (out.hint("rebalance", "resource", "extraction_date", "run_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("resource", "extraction_date", "run_id").parquet(root))
 
@@ -42,7 +44,7 @@ def write_batches(rows: DataFrame, root: str) -> None:
     The page number stays a column, so a day's pages share files instead of
     making one tiny file per page; pages without entries write nothing.
     """
-    (rows.repartition(*BATCH_PARTITIONS)
+    (rows.hint("rebalance", *BATCH_PARTITIONS)
      .write.mode("append").partitionBy(*BATCH_PARTITIONS).parquet(root))
 
 

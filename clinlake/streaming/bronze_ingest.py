@@ -52,11 +52,16 @@ def ingest_batch(pages: DataFrame, lake: Lakehouse, table: str, report: IngestRe
     parsed = bundles.parse_pages(pages).persist()
     try:
         stats = parsed.agg(F.count(F.lit(1)).alias("pages"),
-                           F.count_if(F.col(bundles.PAGE).isNull()).alias("unparsed")).first()
+                           F.count_if(F.col(bundles.PAGE).isNull()).alias("unparsed"),
+                           F.min("page_id").alias("lo"), F.max("page_id").alias("hi")).first()
         rows = bundles.bronze_envelope(bundles.explode_entries(parsed, "page_id", "resource"), load_ts)
         rows = rows.select(*BRONZE_COLUMNS)
-        if lake.exists("bronze", table):
-            done = lake.read("bronze", table).select("page_id").distinct()
+        if lake.exists("bronze", table) and stats["pages"]:
+            # Archive page ids grow with time, so bounding the lookup to this batch's id
+            # range lets Parquet statistics skip the files of earlier batches.
+            lo, hi = stats["lo"], stats["hi"]
+            done = (lake.read("bronze", table).where(F.col("page_id").between(lo, hi))
+                    .select("page_id").distinct())
             rows = rows.join(done, "page_id", "left_anti")
         rows = rows.persist()
         appended = rows.count()
