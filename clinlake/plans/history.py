@@ -34,14 +34,42 @@ def incoming_patients(spark: SparkSession, source_dir: str, run_ts: datetime = D
     return rows.select(H.KEY, H.DIGEST, *H.ATTRIBUTES)
 
 
-def patient_batches(bronze_patients: DataFrame) -> DataFrame:
-    """One cleaned row per patient and bronze load: each load is a batch at its load time."""
-    spec = specs.PATIENT
-    mapped = silver.filter_null_key(silver.map_columns(bronze_patients, spec, keep_order=True), spec.key)
+def entity_batches(bronze: DataFrame, spec: specs.EntitySpec, attributes: tuple[str, ...]) -> DataFrame:
+    """One cleaned row per key and bronze load: each load is a batch at its load time.
+
+    Within a load the row with the latest lastUpdated instant wins, then the
+    greatest digest.
+    """
+    mapped = silver.filter_null_key(silver.map_columns(bronze, spec, keep_order=True), spec.key)
     order = [F.col(silver.ORDER_INSTANT).desc_nulls_last(), F.col("row_hash").desc_nulls_last()]
     latest = silver.latest_per_key(mapped, [spec.key, "load_timestamp"], order)
     cleaned = silver.clean_columns(latest, spec)
-    return cleaned.select(H.KEY, H.DIGEST, *H.ATTRIBUTES, F.col("load_timestamp").alias("batch_ts"))
+    return cleaned.select(spec.key, H.DIGEST, *attributes, F.col("load_timestamp").alias("batch_ts"))
+
+
+def patient_batches(bronze_patients: DataFrame) -> DataFrame:
+    """One cleaned row per patient and bronze load."""
+    return entity_batches(bronze_patients, specs.PATIENT, H.ATTRIBUTES)
+
+
+def entity_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Version history of every entity (patients, encounters, observations, conditions).
+
+    Each entity's bronze loads are applied as batches in load order, so every
+    business entity keeps its complete history, not only patients.  The
+    versions of all four are returned in one shape, keyed by resource and id.
+    """
+    use_utc(spark)
+    out = None
+    for spec in (specs.PATIENT, specs.ENCOUNTER, specs.OBSERVATION, specs.CONDITION):
+        batches = entity_batches(bronze_table(spark, source_dir, spec.resource), spec, ())
+        columns = (spec.key, H.DIGEST, *H.VALIDITY)
+        empty = spark.createDataFrame([], f"{spec.key} string, row_hash string, effective_from timestamp, "
+                                          "effective_to timestamp, is_current boolean")
+        versions = H.apply_batches(empty, batches, key=spec.key, columns=columns).select(
+            F.lit(spec.resource).alias("resource"), F.col(spec.key).alias("entity_id"), H.DIGEST, *H.VALIDITY)
+        out = versions if out is None else out.unionByName(versions)
+    return out
 
 
 def _classified(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,3 +287,14 @@ SELECT raw.patient_id, current_rows::BIGINT AS current_rows, (n - nd)::BIGINT AS
        coalesce(n_overlaps, 0)::BIGINT AS "overlaps", bad_flags::BIGINT AS bad_flags
 FROM raw JOIN dn USING (patient_id) LEFT JOIN ov USING (patient_id)
 WHERE current_rows > 1 OR n - nd > 0 OR coalesce(n_overlaps, 0) > 0 OR bad_flags > 0"""
+
+ENTITY_HISTORY_SQL = " UNION ALL ".join(f"""(WITH b0 AS ({sqlref.keyed('bronze_' + r.lower())}),
+b AS (SELECT * FROM b0 QUALIFY row_number() OVER (PARTITION BY k, load_timestamp
+                                                   ORDER BY lu DESC NULLS LAST, row_hash DESC NULLS LAST) = 1),
+l AS (SELECT k, row_hash, load_timestamp AS t, lag(row_hash) OVER (PARTITION BY k ORDER BY load_timestamp) AS prev
+      FROM b),
+kept AS (SELECT * FROM l WHERE prev IS NULL OR prev IS DISTINCT FROM row_hash)
+SELECT '{r}' AS resource, k AS entity_id, row_hash, t AS effective_from,
+       lead(t) OVER (PARTITION BY k ORDER BY t) AS effective_to,
+       lead(t) OVER (PARTITION BY k ORDER BY t) IS NULL AS is_current
+FROM kept)""" for r in ("Patient", "Encounter", "Observation", "Condition"))
