@@ -55,39 +55,47 @@ class RefreshInputs:
     history: DataFrame
 
 
-def _page_log_rows(parsed: DataFrame, resource: str, ctx: RunContext, log: DataFrame) -> DataFrame:
-    """The run-log row of one resource: loadable pages and their entries."""
-    ok = bundles.loadable(parsed.where(F.col("resource") == resource))
-    stats = ok.agg(F.count(F.lit(1)).alias("last_page"),
-                   F.coalesce(F.sum(bundles.B.entry_count(F.col(bundles.PAGE))), F.lit(0)).alias("total_records"))
+def _page_log_rows(parsed: DataFrame, ctx: RunContext, log: DataFrame, resources) -> DataFrame:
+    """Run-log rows of the given resources: loadable pages and their entries."""
+    ok = bundles.loadable(parsed.where(F.col("resource").isin(*resources)))
+    stats = ok.groupBy("resource").agg(
+        F.count(F.lit(1)).alias("last_page"),
+        F.coalesce(F.sum(bundles.B.entry_count(F.col(bundles.PAGE))), F.lit(0)).alias("total_records"))
+    wanted = I.resource_list(log.sparkSession, resources)
     start = log.agg(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
-    return stats.select(
-        (start + F.lit(RESOURCES.index(resource) + 1)).cast("bigint").alias("log_id"),
-        F.lit(ctx.run_id).alias("run_id"), F.lit(resource).alias("resource"),
+    order = F.when(F.col("resource") == RESOURCES[0], 1)
+    for i, r in enumerate(RESOURCES[1:], start=2):
+        order = order.when(F.col("resource") == r, i)
+    return wanted.join(stats, "resource", "left").select(
+        (start + order).cast("bigint").alias("log_id"),
+        F.lit(ctx.run_id).alias("run_id"), "resource",
         F.lit(ctx.run_ts).cast("timestamp").alias("started_at"),
         F.lit(ctx.run_ts.isoformat()).alias("last_successful_run"),
         F.lit(None).cast("string").alias("incremental_from"),
-        F.col("last_page").cast("bigint"), F.col("total_records").cast("bigint"),
+        F.coalesce("last_page", F.lit(0)).cast("bigint").alias("last_page"),
+        F.coalesce("total_records", F.lit(0)).cast("bigint").alias("total_records"),
         F.lit(I.SUCCESS).alias("status"))
 
 
 def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: RunContext) -> DataFrame:
     """Extraction bookkeeping, bronze, silver, history and gold for all resources in turn.
 
-    Pages are archived by resource, date and run; their entries are appended
-    to bronze once (a rerun appends nothing); silver tables are rebuilt from
-    the stored bronze plus the appended rows; patients are merged into the
-    history at the run time; the gold table is overwritten.  The first
-    failing resource is logged as FAILED and stops the run.
+    The fetched pages are archived by resource, date and run in one write;
+    each resource's entries are then appended to bronze once (a rerun
+    appends nothing) and its silver table is rebuilt from the stored bronze
+    plus the appended rows; patients are merged into the history at the run
+    time and the gold table is overwritten.  The run log gets one row per
+    resource; the first failing resource is logged as FAILED and stops the
+    run.
     """
     parsed = bundles.parse_pages(inputs.pages)
+    write_raw_archive(inputs.pages, f"{lake.root}/archive")
     loadable = bundles.loadable(parsed)
     silver_tables: dict[str, DataFrame] = {}
+    done: list[str] = []
     for resource in RESOURCES:
         spec = specs.spec_for(resource)
         try:
-            write_raw_archive(parsed.where(F.col("resource") == resource).drop(bundles.PAGE),
-                              f"{lake.root}/archive")
             schema = specs.resource_schema(resource)
             fresh = (bundles.typed_bronze_rows(loadable, resource, schema).drop("page_id")
                      .dropDuplicates(["row_hash", "load_timestamp"]))
@@ -106,11 +114,14 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
                 lake.read("bronze", spec.table))
             lake.overwrite(silver_table(all_bronze, spec, ctx.run_ts), "silver", spec.table)
             silver_tables[resource] = lake.read("silver", spec.table)
-            lake.append(_page_log_rows(parsed, resource, ctx, inputs.log), "raw", LOG_TABLE)
+            done.append(resource)
         except Exception:
-            failed = I.log_row(spark, resource, ctx.run_id, I.FAILED, 0, 0, ctx.run_ts)
-            lake.append(failed.select(*I.LOG_COLUMNS), "raw", LOG_TABLE)
+            rows = I.log_row(spark, resource, ctx.run_id, I.FAILED, 0, 0, ctx.run_ts).select(*I.LOG_COLUMNS)
+            if done:
+                rows = _page_log_rows(parsed, ctx, inputs.log, done).unionByName(rows)
+            lake.append(rows, "raw", LOG_TABLE)
             raise
+    lake.append(_page_log_rows(parsed, ctx, inputs.log, RESOURCES), "raw", LOG_TABLE)
     incoming = silver_tables["Patient"].select(H.KEY, H.DIGEST, *H.ATTRIBUTES)
     lake.overwrite(H.apply_batch(inputs.history, incoming, ctx.run_ts), "silver", HISTORY_TABLE)
     summary = gold.patient_summary(silver_tables["Patient"], silver_tables["Encounter"],
