@@ -23,6 +23,9 @@ SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 LOG_COLUMNS = ("log_id", "run_id", "resource", "started_at", "last_successful_run",
                "incremental_from", "last_page", "total_records", "status")
+LOG_SCHEMA = ("log_id bigint, run_id string, resource string, started_at timestamp, "
+              "last_successful_run string, incremental_from string, last_page bigint, "
+              "total_records bigint, status string")
 
 
 def is_success(status: Column) -> Column:
@@ -71,12 +74,9 @@ def log_row(spark: SparkSession, resource: str, run_id: str, status: str, last_p
             total_records: int, run_ts: datetime, last_successful_run: str | None = None,
             incremental_from: str | None = None, log_id: int | None = None) -> DataFrame:
     """One run-log row describing a resource's run outcome."""
-    schema = ("log_id bigint, run_id string, resource string, started_at timestamp, "
-              "last_successful_run string, incremental_from string, last_page bigint, "
-              "total_records bigint, status string")
     return spark.createDataFrame(
         [(log_id, run_id, resource, run_ts, last_successful_run or run_ts.isoformat(),
-          incremental_from, last_page, total_records, status.upper())], schema)
+          incremental_from, last_page, total_records, status.upper())], LOG_SCHEMA)
 
 
 def resume_points(log: DataFrame) -> DataFrame:
@@ -134,11 +134,13 @@ def fetched_pages(pages: DataFrame, cap: int | None = None) -> DataFrame:
     reached = F.col("_first_error").isNull() | (F.col("seq") <= F.col("_first_error"))
     if cap is not None:
         reached = reached & (F.col("seq") <= F.lit(cap))
+    # A capped slice is cut short when its last allowed page was read and links onward.
+    truncated = F.lit(False) if cap is None else (
+        (F.col("seq") == F.lit(cap)) & reached & ~F.col("error") & F.col("next_url").isNotNull())
     return out.withColumns({
         "reached": reached,
         "completed": reached & ~F.col("error"),
-        "truncated": (F.lit(cap).isNotNull() & (F.col("seq") == F.lit(cap)) & reached
-                      & ~F.col("error") & F.col("next_url").isNotNull()) if cap is not None else F.lit(False),
+        "truncated": truncated,
     })
 
 

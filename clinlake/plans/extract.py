@@ -47,7 +47,7 @@ def read_log(spark: SparkSession, source_dir: str) -> DataFrame:
         return read_table(spark, source_dir, LOG)
     except Exception as err:
         if getattr(err, "getCondition", lambda: None)() == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], I.log_row(spark, "x", "x", "x", 0, 0, DEFAULT_RUN_TS).schema)
+            return spark.createDataFrame([], I.LOG_SCHEMA)
         raise
 
 
