@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# YYYY, YYYY-MM or YYYY-MM-DD, the last optionally followed by a time part.
-DATE_TEXT = r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2}(T.*)?)?)?$"
+# YYYY, YYYY-MM or YYYY-MM-DD; any text after a full date (a time, an offset) is ignored.
+DATE_TEXT = r"(?s)^[0-9]{4}(-[0-9]{2}(-[0-9]{2}.*)?)?$"
 
 # An ISO date, or date-time with optional fraction and optional Z / +hh:mm offset.
 INSTANT_TEXT = (
@@ -20,8 +20,9 @@ HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 def parse_date(c: Column) -> Column:
     """Calendar date written at the start of ``c``.
 
-    ``YYYY`` and ``YYYY-MM`` pad to the first day; a time and offset after a
-    full date are ignored (no conversion to UTC); anything else is NULL.
+    ``YYYY`` and ``YYYY-MM`` pad to the first day; text after a full date (a
+    time and offset) is ignored, with no conversion to UTC; anything else,
+    impossible dates included, is NULL.
     """
     padded = F.substring(F.concat(c, F.lit("-01-01")), 1, 10)
     return F.when(c.rlike(DATE_TEXT), F.try_to_date(padded, "yyyy-MM-dd"))

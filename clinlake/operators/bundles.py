@@ -104,7 +104,7 @@ def flatten_resources(entries: DataFrame, schema: StructType, *carry: str) -> Da
 
 
 def typed_bronze_rows(parsed: DataFrame, resource: str, resource_schema: StructType) -> DataFrame:
-    """Entries of one resource's pages in the shape of its bronze table.
+    """Entries of one resource's parsed pages in the shape of its bronze table.
 
     ``load_timestamp`` is the page's ``fetched_at`` and ``row_hash`` the digest
     of the key-sorted entry.

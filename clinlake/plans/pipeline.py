@@ -56,7 +56,7 @@ class RefreshInputs:
 
 
 def _page_log_rows(parsed: DataFrame, ctx: RunContext, log: DataFrame, resources) -> DataFrame:
-    """Run-log rows of the given resources: loadable pages and their entries."""
+    """Run-log rows of the given resources: pages that are Bundles and their entries."""
     ok = bundles.loadable(parsed.where(F.col("resource").isin(*resources)))
     stats = ok.groupBy("resource").agg(
         F.count(F.lit(1)).alias("last_page"),
@@ -90,7 +90,7 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
     """
     parsed = bundles.parse_pages(inputs.pages)
     write_raw_archive(inputs.pages, f"{lake.root}/archive")
-    loadable = bundles.loadable(parsed)
+    loadable = parsed.where(F.col(bundles.PAGE).isNotNull())
     silver_tables: dict[str, DataFrame] = {}
     done: list[str] = []
     for resource in RESOURCES:
@@ -152,7 +152,7 @@ def reload(spark: SparkSession, pages: DataFrame, lake: Lakehouse, ctx: RunConte
     """
     lake.reset(("raw", "bronze", "silver", "gold"))
     write_raw_archive(pages, f"{lake.root}/archive/{ctx.run_id}")
-    loadable = bundles.loadable(bundles.parse_pages(pages))
+    loadable = bundles.parse_pages(pages).where(F.col(bundles.PAGE).isNotNull())
     silver_tables = {}
     for resource in RESOURCES:
         spec = specs.spec_for(resource)
@@ -180,11 +180,10 @@ def full_reload(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT
 
 # Reference SQL (DuckDB) stating what the refresh and the reload return.
 def _page_entity_rows() -> str:
-    """Entries of Bundle pages as flat rows: resource, id, version instant and gold attributes."""
+    """Entries of parsable pages as flat rows: resource, id, version instant and gold attributes."""
     lu = sqlref.instant("(r -> 'meta' ->> 'lastUpdated')")
     return f"""{sqlref.pages_json()},
-pr AS (SELECT resource, page_id, fetched_at AS load_timestamp, e -> 'resource' AS r
-       FROM ent WHERE {sqlref.is_bundle()}),
+pr AS (SELECT resource, page_id, fetched_at AS load_timestamp, e -> 'resource' AS r FROM ent),
 page_rows AS (SELECT resource, page_id, load_timestamp, r ->> 'id' AS id, {lu} AS lu,
                      r ->> 'gender' AS gender, r ->> 'birthDate' AS birth_text,
                      json_extract_string(r, '$.address[0].country') AS country_text,

@@ -14,7 +14,7 @@ INSTANT_TEXT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
-DATE_TEXT = r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2}(T.*)?)?)?$"
+DATE_TEXT = r"(?s)^[0-9]{4}(-[0-9]{2}(-[0-9]{2}.*)?)?$"
 
 
 def trim(x: str) -> str:
