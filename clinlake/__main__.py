@@ -40,7 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     available = jobs()
     if args.list or not args.job:
         for name, fn in sorted(available.items()):
-            print(f"{name:40s} {(fn.__doc__ or '').strip().splitlines()[0]}")
+            summary = (fn.__doc__ or '').strip().splitlines()
+            print(f"{name:40s} {summary[0] if summary else ''}")
         return 0
     if args.job not in available or not args.source_dir or not args.output_dir:
         parser.error("give a job from --list, a source folder and an output folder")

@@ -23,6 +23,7 @@ DEFAULT_AS_OF = datetime(2026, 7, 20, tzinfo=timezone.utc)
 
 
 def stored_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored patient history, as stored."""
     use_utc(spark)
     return read_table(spark, source_dir, HISTORY_TABLE)
 
