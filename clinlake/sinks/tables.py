@@ -52,18 +52,46 @@ class Lakehouse:
         return self.spark.catalog.tableExists(self.name(layer, table))
 
     def append(self, df: DataFrame, layer: str, table: str, partition_by: tuple[str, ...] = ()) -> None:
-        """Create the table on first write, append afterwards; every row is kept."""
+        """Create the table on first write, append afterwards; every row is kept.
+
+        Each append is one Spark write job, committed as a whole: a failed
+        append adds nothing and leaves earlier rows in place.
+        """
         self.ensure(layer)
-        w = df.write.format(self.fmt).mode("append").option("path", self.path(layer, table))
+        if self.exists(layer, table):
+            df.write.format(self.fmt).mode("append").saveAsTable(self.name(layer, table))
+            return
+        w = df.write.format(self.fmt).mode("append").option("path", self._new_version(layer, table))
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.saveAsTable(self.name(layer, table))
 
     def overwrite(self, df: DataFrame, layer: str, table: str) -> None:
-        """Replace the whole table so only this write is visible."""
+        """Replace the whole table so only this write is visible.
+
+        The rows go to a fresh version folder first; only after that write has
+        committed is the table pointed at it.  A failed write leaves the
+        previous version readable, and a job may overwrite a table it reads.
+        """
         self.ensure(layer)
-        (df.write.format(self.fmt).mode("overwrite")
-         .option("path", self.path(layer, table)).saveAsTable(self.name(layer, table)))
+        target = self._new_version(layer, table)
+        df.write.format(self.fmt).mode("errorifexists").save(target)
+        name = self.name(layer, table)
+        if self.exists(layer, table):
+            current = self.spark.table(name).schema
+            fresh = self.spark.read.format(self.fmt).load(target).schema
+            if current == fresh:
+                self.spark.sql(f"ALTER TABLE {self._quoted(layer, table)} SET LOCATION '{target}'")
+                self.spark.catalog.refreshTable(name)
+                return
+            self.spark.sql(f"DROP TABLE {self._quoted(layer, table)}")
+        self.spark.catalog.createTable(name, path=target, source=self.fmt)
+
+    def _new_version(self, layer: str, table: str) -> str:
+        return f"{self.path(layer, table)}/v-{uuid.uuid4().hex[:12]}"
+
+    def _quoted(self, layer: str, table: str) -> str:
+        return f"`{self.namespace(layer)}`.`{table}`"
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.name(layer, table))
