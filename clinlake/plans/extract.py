@@ -90,14 +90,36 @@ def updated_since_bound(spark: SparkSession, source_dir: str, resource: str = "O
         "load_timestamp", "row_hash", "id", last_updated.alias("last_updated"))
 
 
-def run_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per extraction run and resource: status, completed pages and records before any failure."""
+def run_status(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None,
+               raise_on_failure: bool = False) -> DataFrame:
+    """Per extraction run and resource: status, completed pages and records before any failure.
+
+    With a lakehouse the outcomes are recorded in its run log; with
+    ``raise_on_failure`` a failed run raises ``ExtractionFailed`` after it is
+    recorded.
+    """
     use_utc(spark)
     pages = I.distinct_pages(bundles.parse_pages(read_table(spark, source_dir, PAGES)))
-    out = I.run_outcomes(I.fetched_pages(pages))
-    return out.select("resource", "run_id", "status",
-                      F.col("pages_fetched").alias("last_page"),
-                      F.col("records_fetched").alias("total_records"))
+    out = I.run_outcomes(I.fetched_pages(pages)).select(
+        "resource", "run_id", "status",
+        F.col("pages_fetched").alias("last_page"),
+        F.col("records_fetched").alias("total_records"))
+    if lakehouse is None and not raise_on_failure:
+        return out
+    out = out.checkpoint(eager=True)
+    if lakehouse is not None:
+        started = read_table(spark, source_dir, PAGES).groupBy("resource", "run_id").agg(
+            F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("_last"))
+        rows = out.join(started, ["resource", "run_id"], "left").select(
+            "run_id", "resource", "started_at",
+            F.col("_last").cast("string").alias("last_successful_run"),
+            F.lit(None).cast("string").alias("incremental_from"), "last_page", "total_records", "status")
+        lakehouse.append(_next_log_ids(read_log(spark, source_dir), rows, "started_at").select(*I.LOG_COLUMNS),
+                         "raw", LOG_TABLE)
+    failed = [r.resource for r in out.where(F.col("status") == I.FAILED).select("resource").distinct().collect()]
+    if failed and raise_on_failure:
+        raise ExtractionFailed(out, failed)
+    return out
 
 
 def latest_run(pages: DataFrame) -> str:

@@ -123,7 +123,9 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
             raise
     lake.append(_page_log_rows(parsed, ctx, inputs.log, RESOURCES), "raw", LOG_TABLE)
     incoming = silver_tables["Patient"].select(H.KEY, H.DIGEST, *H.ATTRIBUTES)
-    lake.overwrite(H.apply_batch(inputs.history, incoming, ctx.run_ts), "silver", HISTORY_TABLE)
+    # Merge into the lakehouse's own history once it exists; the stored table seeds it.
+    current = lake.read("silver", HISTORY_TABLE) if lake.exists("silver", HISTORY_TABLE) else inputs.history
+    lake.overwrite(H.apply_batch(current, incoming, ctx.run_ts), "silver", HISTORY_TABLE)
     summary = gold.patient_summary(silver_tables["Patient"], silver_tables["Encounter"],
                                    silver_tables["Observation"], silver_tables["Condition"], ctx.run_ts)
     lake.overwrite(summary, "gold", GOLD_TABLE)

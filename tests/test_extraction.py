@@ -72,3 +72,17 @@ def test_capped_run_is_truncated_and_keeps_its_bound(spark):
     assert capped.next_from == (ts - dt.timedelta(days=1)).replace(tzinfo=None)
     whole = extract.run_extraction(spark, pages, log, ctx, lake, max_pages=3, raise_on_failure=False).first()
     assert (whole.pages_fetched, whole.truncated, whole.next_from) == (3, False, ts.replace(tzinfo=None))
+
+
+def test_run_status_records_then_raises(spark, sf001):
+    lake = Lakehouse.isolated(spark, "status-test")
+    try:
+        extract.run_status(spark, sf001, lakehouse=lake, raise_on_failure=True)
+        raised = False
+    except extract.ExtractionFailed as failure:
+        raised = True
+        assert failure.failed
+    logged = lake.read("raw", "extract_log")
+    statuses = {r.status for r in logged.collect()}
+    assert raised == ("FAILED" in statuses)
+    assert logged.count() == extract.run_status(spark, sf001).count()
