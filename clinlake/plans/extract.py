@@ -12,12 +12,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinlake.context import RESOURCES, RunContext, use_utc
+from clinlake.context import INITIAL_LOAD_DATE, RESOURCES, RunContext, shared_work_dir, use_utc
 from clinlake.operators import bundles, chains
 from clinlake.operators import ingest as I
 from clinlake.plans import DEFAULT_RUN_TS, sqlref
 from clinlake.sinks.archive import write_raw_archive
 from clinlake.sinks.tables import Lakehouse
+from clinlake.sources.paged_api import plan_slices, read_pages
 from clinlake.sources.tables import bronze_table, read_table
 
 LOG = "extract_log"
@@ -302,9 +303,6 @@ def fetch_live(spark: SparkSession, source_dir: str, base_url: str, run_ts: date
     Each resource's window runs from its stored bound (or the initial load
     date) to the run time, cut into disjoint slices fetched by executors.
     """
-    from clinlake.context import INITIAL_LOAD_DATE, shared_work_dir
-    from clinlake.sources.paged_api import plan_slices, read_pages
-
     ctx = RunContext.start(run_ts)
     bounds = {r.resource: r.incremental_from for r in lookup(spark, source_dir).collect()}
     slices = plan_slices(bounds, ctx.run_ts, INITIAL_LOAD_DATE, slices_per_resource, page_size)
