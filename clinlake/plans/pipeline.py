@@ -23,7 +23,7 @@ from clinlake.plans.history import patient_batches, stored_schema
 from clinlake.sinks.archive import write_raw_archive
 from clinlake.sinks.tables import Lakehouse
 from clinlake.sources.tables import bronze_table, read_table
-from clinlake.streaming.bronze_ingest import run_ingest
+from clinlake.streaming.bronze_ingest import BRONZE_ENTRY_SCHEMA, run_ingest
 
 PAGES = "bundle_pages"
 GOLD_TABLE = "patient_summary"
@@ -39,9 +39,12 @@ def ingest_archive(spark: SparkSession, source_dir: str, lakehouse: Lakehouse |
     """
     use_utc(spark)
     lake = lakehouse or Lakehouse.isolated(spark, "ingest")
-    pages = f"{PAGES}.parquet"
+    # The glob reads the page table whether it is one file or a folder of files.
+    source = f"{source_dir.rstrip('/')}/{PAGES}.parquet*"
     for checkpoint in ("_stream", "_stream", "_stream_rerun"):
-        run_ingest(spark, source_dir, lake, f"{lake.root}/{checkpoint}", file_filter=pages)
+        run_ingest(spark, source, lake, f"{lake.root}/{checkpoint}")
+    if not lake.exists("bronze", "entries"):
+        return spark.createDataFrame([], BRONZE_ENTRY_SCHEMA)
     return lake.read("bronze", "entries")
 
 

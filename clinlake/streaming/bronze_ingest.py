@@ -22,6 +22,8 @@ PAGE_SCHEMA = ("page_id bigint, resource string, run_id string, slice_id bigint,
                "source_file string, fetched_at timestamp, request_params string, body string")
 BRONZE_COLUMNS = ("page_id", "entry_index", "resource", "row_hash", "api_url", "id",
                   "last_updated", "load_timestamp")
+BRONZE_ENTRY_SCHEMA = ("page_id bigint, entry_index int, resource string, row_hash string, api_url string, "
+                       "id string, last_updated string, load_timestamp timestamp")
 
 
 @dataclass
@@ -37,7 +39,7 @@ class IngestReport:
 
 def page_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
                 file_filter: str | None = None) -> DataFrame:
-    """Archive pages as a stream over the Parquet files of folder ``source``."""
+    """Archive pages as a stream over the Parquet files at ``source`` (a folder or a glob)."""
     reader = spark.readStream.schema(PAGE_SCHEMA)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
