@@ -103,3 +103,20 @@ def test_quarantine_keeps_good_pages_loading(spark, sf001):
     assert lake.read("bronze", "entries").select("page_id").distinct().join(
         bad.select("page_id"), "page_id").isEmpty()
     assert set(r.reason for r in bad.collect()) <= {"invalid_json", "not_bundle"}
+
+
+def test_refresh_stops_at_first_failing_resource(spark, odd):
+    inputs = pipeline.RefreshInputs(
+        pages=read_table(spark, odd, "bundle_pages"),
+        log=read_table(spark, odd, "extract_log"),
+        # the Observation table is left out on purpose so that resource fails
+        bronze={r: read_table(spark, odd, f"bronze_{r.lower()}") for r in ("Patient", "Encounter", "Condition")},
+        history=read_table(spark, odd, "patient_history"),
+    )
+    lake = Lakehouse.isolated(spark, "stop-test")
+    with pytest.raises(KeyError):
+        pipeline.refresh(spark, inputs, lake, RunContext.start(DEFAULT_RUN_TS, "run-stop"))
+    logged = {r.resource: r.status for r in lake.read("raw", "extract_log").collect()}
+    assert logged == {"Patient": "SUCCESS", "Encounter": "SUCCESS", "Observation": "FAILED"}
+    assert lake.exists("silver", "encounter") and not lake.exists("silver", "condition")
+    assert not lake.exists("gold", "patient_summary")
