@@ -1,25 +1,63 @@
-"""The raw page archive and bronze batch files on shared storage."""
+"""The raw page archive and bronze batch files on shared storage.
+
+Both are append-only: a write adds only rows whose key is not stored yet,
+so rerunning a write (after a failure or by mistake) adds nothing and no
+existing file is ever replaced or removed.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from clinlake.functions import naming
 
 ARCHIVE_KEY = ("resource", "run_id", "slice_id", "page_number")
+ARCHIVE_PARTITIONS = ("resource", "extraction_date", "run_id")
 ARCHIVE_SCHEMA = ("page_id bigint, slice_id bigint, page_number bigint, source_file string, "
                   "fetched_at timestamp, request_params string, body string, "
                   "resource string, extraction_date date, run_id string")
+BATCH_KEY = ("page_id", "entry_index")
 BATCH_PARTITIONS = ("resource_name", "extraction_date")
+BATCH_SCHEMA = ("page_id bigint, entry_index int, page_number bigint, id string, api_url string, "
+                "source_file string, extraction_timestamp timestamp, load_timestamp timestamp, "
+                "row_hash string, resource_name string, extraction_date string")
+
+
+def _stored(spark: SparkSession, root: str, schema: str | None) -> DataFrame | None:
+    """What is stored under ``root``, or None when nothing has been written there yet."""
+    reader = spark.read.option("basePath", root)
+    if schema:
+        reader = reader.schema(schema)
+    try:
+        stored = reader.parquet(root)
+        stored.limit(0).collect()
+        return stored
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def _unstored(rows: DataFrame, root: str, schema: str | None, key: tuple[str, ...],
+              partition: str) -> DataFrame:
+    """``rows`` minus those whose key is already stored, reading only the touched partitions."""
+    stored = _stored(rows.sparkSession, root, schema)
+    if stored is None:
+        return rows
+    touched = [r[0] for r in rows.select(partition).distinct().collect()]
+    keys = stored.where(F.col(partition).isin(touched)).select(*key).distinct()
+    return rows.join(keys, list(key), "left_anti")
 
 
 def write_raw_archive(pages: DataFrame, root: str) -> None:
     """Archive pages verbatim, partitioned by resource, UTC extraction date and run.
 
-    Copies of a page are written once.  Partitions are overwritten
-    dynamically, so rewriting a run replaces only that run's folders and
-    pages of other runs on the same day are all kept.
+    Copies of a page are written once, and pages already archived are
+    skipped, so rewriting the same pages leaves the archive unchanged; the
+    run in the folder path keeps reruns on one day apart.  Only the run
+    folders being written are read to find stored pages.
     """
     one_per_page = (pages.groupBy(*ARCHIVE_KEY)
                     .agg(F.min_by(F.struct("page_id", "source_file", "fetched_at", "request_params", "body"),
@@ -27,11 +65,11 @@ def write_raw_archive(pages: DataFrame, root: str) -> None:
                     .select(*ARCHIVE_KEY, "p.*"))
     out = one_per_page.withColumn(
         "extraction_date", naming.utc_date_text(F.col("fetched_at")).cast("date"))
+    out = _unstored(out, root, ARCHIVE_SCHEMA, ARCHIVE_KEY, "run_id")
     # Rebalance (not repartition) by the folder columns: AQE packs small folders
     # into few files and splits a hot run's folder across several tasks.
-    (out.hint("rebalance", "resource", "extraction_date", "run_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("resource", "extraction_date", "run_id").parquet(root))
+    (out.hint("rebalance", *ARCHIVE_PARTITIONS)
+     .write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).parquet(root))
 
 
 def read_raw_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -42,8 +80,10 @@ def write_batches(rows: DataFrame, root: str) -> None:
     """Bronze rows as Parquet partitioned by resource and extraction date.
 
     The page number stays a column, so a day's pages share files instead of
-    making one tiny file per page; pages without entries write nothing.
+    making one tiny file per page; pages without entries write nothing, and
+    entries already stored are skipped.
     """
+    rows = _unstored(rows, root, BATCH_SCHEMA, BATCH_KEY, "extraction_date")
     (rows.hint("rebalance", *BATCH_PARTITIONS)
      .write.mode("append").partitionBy(*BATCH_PARTITIONS).parquet(root))
 

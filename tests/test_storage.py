@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pandas as pd
 
@@ -41,3 +42,15 @@ def test_archive_rewrite_is_unchanged(spark, sf001):
     rows = sorted(map(tuple, once.collect()))
     again = storage.raw_archive(spark, sf001, root=root)
     assert sorted(map(tuple, again.collect())) == rows
+
+
+def test_archive_writes_never_replace_files(spark, sf001):
+    root = Lakehouse.isolated(spark, "append-test").root + "/raw"
+    storage.raw_archive(spark, sf001, root=root)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    before = {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
+              for d, _, fs in os.walk(local) for f in fs if f.endswith(".parquet")}
+    storage.raw_archive(spark, sf001, root=root)
+    after = {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
+             for d, _, fs in os.walk(local) for f in fs if f.endswith(".parquet")}
+    assert all(after.get(path) == stamp for path, stamp in before.items())
