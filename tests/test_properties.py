@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -55,6 +56,7 @@ DIGESTS = st.sampled_from(["h1", "h2", "h3"])
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(stored=st.lists(st.tuples(KEYS, DIGESTS, st.booleans()), max_size=4),
        batches=st.lists(st.dictionaries(KEYS, DIGESTS, min_size=1), min_size=1, max_size=3))
+@example(stored=[("a", "h1", False), ("a", "h1", True)], batches=[{"a": "h1"}, {"a": "h2"}])
 def test_many_batches_equal_folding(spark, stored, batches):
     t0 = dt.datetime(2026, 6, 1)
     hist = spark.createDataFrame(
@@ -71,6 +73,6 @@ def test_many_batches_equal_folding(spark, stored, batches):
         folded = spark.createDataFrame(H.apply_batch(folded, batch, t).collect(), SCHEMA)
 
     def key(df):
-        return sorted(tuple(r) for r in df.select("patient_id", "row_hash", "effective_from", "effective_to",
-                                                  "is_current").collect())
+        return Counter(tuple(r) for r in df.select("patient_id", "row_hash", "effective_from", "effective_to",
+                                                   "is_current").collect())
     assert key(H.apply_batches(hist, incoming)) == key(folded)
