@@ -314,3 +314,21 @@ def fetch_live(spark: SparkSession, source_dir: str, base_url: str, run_ts: date
         F.coalesce(F.col("body"), F.lit("")).alias("body"))
     write_raw_archive(archived, archive_root or shared_work_dir(spark, "raw"))
     return pages
+
+
+def checkpoint_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per resource: the extraction checkpoint as the run log implies it.
+
+    The latest logged run (by start, then log id) gives the run id, status
+    (upper case), pages and records; the bound is the start of the latest
+    successful run, NULL when the resource still needs an initial load.
+    """
+    return I.extraction_state(read_log(spark, source_dir))
+
+
+CHECKPOINT_STATE_SQL = """WITH log AS (SELECT log_id, run_id, resource, started_at, upper(status) AS status, last_page,
+                    total_records FROM extract_log),
+latest AS (SELECT * FROM log QUALIFY row_number() OVER (PARTITION BY resource ORDER BY started_at DESC, log_id DESC) = 1),
+bound AS (SELECT resource, max(started_at) AS next_from FROM log WHERE status = 'SUCCESS' GROUP BY 1)
+SELECT latest.resource, run_id, status, last_page, total_records, bound.next_from
+FROM latest LEFT JOIN bound USING (resource)"""
