@@ -297,23 +297,29 @@ FROM walk w JOIN n USING (page_id)"""
 
 def fetch_live(spark: SparkSession, source_dir: str, base_url: str, run_ts: datetime | None = None,
                slices_per_resource: int = 4, page_size: int = 500, transport: str = "http",
-               archive_root: str | None = None, **options) -> DataFrame:
-    """Fetch all four resources from a live server in parallel time slices and archive the pages.
+               lakehouse: Lakehouse | None = None, raise_on_failure: bool = True, **options) -> DataFrame:
+    """Fetch all four resources from a live server in parallel time slices, archive and log them.
 
     Each resource's window runs from its stored bound (or the initial load
-    date) to the run time, cut into disjoint slices fetched by executors.
+    date) to the run time, cut into disjoint slices that executors fetch.
+    The fetched pages are checkpointed once, so the server is read exactly
+    once however many steps use them; then they are archived by resource,
+    date and run, each resource's outcome is logged (a failure keeps the old
+    bound), and a failure is raised after logging.
     """
     ctx = RunContext.start(run_ts)
+    log = read_log(spark, source_dir)
     bounds = {r.resource: r.incremental_from for r in lookup(spark, source_dir).collect()}
     slices = plan_slices(bounds, ctx.run_ts, INITIAL_LOAD_DATE, slices_per_resource, page_size)
-    pages = read_pages(spark, base_url, slices, transport, **options)
-    archived = pages.select(
+    fetched = read_pages(spark, base_url, slices, transport, **options)
+    pages = fetched.select(
         F.xxhash64(F.lit(ctx.run_id), "resource", "slice_id", "page_number").alias("page_id"),
         "resource", F.lit(ctx.run_id).alias("run_id"), "slice_id", "page_number",
         F.col("url").alias("source_file"), "fetched_at", "request_params",
-        F.coalesce(F.col("body"), F.lit("")).alias("body"))
-    write_raw_archive(archived, archive_root or shared_work_dir(spark, "raw"))
-    return pages
+        F.coalesce(F.col("body"), F.lit("")).alias("body")).checkpoint(eager=True)
+    lake = lakehouse or Lakehouse.isolated(spark, "extract")
+    return run_extraction(spark, pages, log, ctx, lake, archive_root=f"{lake.root}/archive",
+                          raise_on_failure=raise_on_failure)
 
 
 def checkpoint_state(spark: SparkSession, source_dir: str) -> DataFrame:

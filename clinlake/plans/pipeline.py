@@ -136,8 +136,12 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
 
 
 def end_to_end(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
-               lakehouse: Lakehouse | None = None) -> DataFrame:
-    """Refresh every layer from the archived pages and stored tables; return the gold summary."""
+               lakehouse: Lakehouse | None = None, full_refresh: bool = False) -> DataFrame:
+    """Refresh every layer from the archived pages and stored tables; return the gold summary.
+
+    With ``full_refresh`` the layer namespaces are reset first, so every
+    layer table is rebuilt rather than extended.
+    """
     use_utc(spark)
     inputs = RefreshInputs(
         pages=read_table(spark, source_dir, PAGES),
@@ -146,6 +150,8 @@ def end_to_end(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_
         history=read_table(spark, source_dir, HISTORY_TABLE),
     )
     lake = lakehouse or Lakehouse.isolated(spark, "refresh")
+    if full_refresh:
+        lake.reset(("raw", "bronze", "silver", "gold"))
     return refresh(spark, inputs, lake, RunContext.start(run_ts))
 
 

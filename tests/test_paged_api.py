@@ -10,6 +10,8 @@ import tempfile
 import pandas as pd
 
 from clinlake.context import INITIAL_LOAD_DATE
+from clinlake.plans import extract
+from clinlake.sinks.tables import Lakehouse
 from clinlake.sources.paged_api import full_url, plan_slices, read_pages, url_key
 
 BASE = "https://records.example.test/api"
@@ -68,3 +70,27 @@ def test_reads_each_chain_in_order_and_stops_at_errors(spark, sf001):
         counts[(r.resource, r.slice_id)] = max(counts.get((r.resource, r.slice_id), 0), r.page_number)
         assert (r.request_params is not None) == (r.page_number == 1)
     assert counts == expected
+
+
+def test_live_fetch_archives_and_logs_each_resource(spark):
+    # made-up server answers for the test: one Patient page chain of two pages
+    folder = tempfile.mkdtemp(prefix="server-")
+    source = tempfile.mkdtemp(prefix="no-log-")
+    run_ts = dt.datetime(2026, 8, 6, tzinfo=dt.timezone.utc)
+    slices = plan_slices({"Patient": None}, run_ts, INITIAL_LOAD_DATE, 1, 20)
+    first = full_url(f"{BASE}/Patient", slices[0]["params"])
+    entry = '{"resource": {"resourceType": "Patient", "id": "p1"}}'
+    save(folder, first, '{"resourceType": "Bundle", "link": [{"relation": "next", "url": "u2"}], '
+                        f'"entry": [{entry}, {entry}]}}')
+    save(folder, "u2", f'{{"resourceType": "Bundle", "entry": [{entry}]}}')
+    for resource in ("Encounter", "Observation", "Condition"):
+        params = plan_slices({resource: None}, run_ts, INITIAL_LOAD_DATE, 1, 20)[0]["params"]
+        save(folder, full_url(f"{BASE}/{resource}", params), '{"resourceType": "Bundle", "entry": []}')
+    lake = Lakehouse.isolated(spark, "live-test")
+    out = extract.fetch_live(spark, source, BASE, run_ts=run_ts, slices_per_resource=1, page_size=20,
+                             transport="files", folder=folder, lakehouse=lake)
+    got = {r.resource: (r.status, r.pages_fetched, r.records_fetched) for r in out.collect()}
+    assert got == {"Patient": ("SUCCESS", 2, 3), "Encounter": ("SUCCESS", 1, 0),
+                   "Observation": ("SUCCESS", 1, 0), "Condition": ("SUCCESS", 1, 0)}
+    assert lake.read("raw", "extract_log").count() == 4
+    assert spark.read.parquet(f"{lake.root}/archive").count() == 5
