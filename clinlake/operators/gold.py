@@ -65,8 +65,8 @@ def reference_matches(targets: DataFrame, rows_by_resource: dict[str, DataFrame]
                       prefix: str, target_key: str) -> DataFrame:
     """Rows per resource whose reference is NULL, matches no target, or matches one.
 
-    The reference side is aggregated to (target, count) first, so the join
-    with the targets sees one row per distinct reference, never the raw rows.
+    The referencing rows are first aggregated to (target, count), so the join
+    with the targets sees one row per distinct target, never the raw rows.
     """
     ids = targets.select(F.col(target_key).alias("_pid")).distinct()
     parts = []
