@@ -78,9 +78,7 @@ class Lakehouse:
         df.write.format(self.fmt).mode("errorifexists").save(target)
         name = self.name(layer, table)
         if self.exists(layer, table):
-            current = self.spark.table(name).schema
-            fresh = self.spark.read.format(self.fmt).load(target).schema
-            if current == fresh:
+            if _shape(self.spark.table(name).schema) == _shape(df.schema):
                 self.spark.sql(f"ALTER TABLE {self._quoted(layer, table)} SET LOCATION '{target}'")
                 self.spark.catalog.refreshTable(name)
                 return
@@ -114,3 +112,8 @@ class Lakehouse:
                 self.spark.sql(f"DROP TABLE IF EXISTS `{self.namespace(layer)}`.`{t}`")
         rows = [(self.namespace(l), len(self.tables(l))) for l in layers]
         return self.spark.createDataFrame(rows, "namespace string, tables bigint")
+
+
+def _shape(schema) -> list[tuple[str, str]]:
+    """Column names and types, ignoring nullability (Parquet stores every column as nullable)."""
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
