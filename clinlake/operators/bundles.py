@@ -37,6 +37,12 @@ def observe_unparsed(parsed: DataFrame, name: str = "unparsed_pages") -> tuple[D
     return counted, obs
 
 
+def with_report(df: DataFrame, observation: Observation) -> DataFrame:
+    """Attach ``observation`` as ``df.unparsed_pages``; ``.get`` holds the counts after an action."""
+    df.unparsed_pages = observation
+    return df
+
+
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Pages that cannot be loaded, with the reason: invalid_json or not_bundle."""
     reason = (F.when(F.col(PAGE).isNull(), F.lit("invalid_json"))

@@ -120,3 +120,19 @@ def test_row_digest_sorts_struct_fields(spark):
     a = spark.createDataFrame([(("x", 1),)], "s struct<b:string,a:int>")
     b = spark.createDataFrame([((1, "x"),)], "s struct<a:int,b:string>")
     assert a.select(fp.row_digest(a)).first()[0] == b.select(fp.row_digest(b)).first()[0]
+
+
+def test_bronze_load_counts_unparsable_pages(spark, sf001):
+    rows = pages.bronze_rows(spark, sf001)
+    rows.write.format("noop").mode("overwrite").save()
+    counts = rows.unparsed_pages.get
+    frame = pd.read_parquet(f"{sf001}/bundle_pages.parquet")
+
+    def parses(body):
+        try:
+            json.loads(body)
+            return True
+        except ValueError:
+            return False
+    assert counts["pages"] == len(frame)
+    assert counts["unparsed"] == int((~frame.body.map(parses)).sum())
