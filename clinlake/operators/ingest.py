@@ -123,14 +123,16 @@ def distinct_pages(parsed: DataFrame) -> DataFrame:
 def fetched_pages(pages: DataFrame, cap: int | None = None) -> DataFrame:
     """Mark each page of each slice as read, failed or never fetched.
 
-    Within a slice pages are read in page-number order; the first error
-    stops the slice, and a cap stops it after ``cap`` pages.  Slices are
-    independent, so the window runs per slice on page metadata only.
+    Within a slice pages are read in page-number order (a page's number is
+    its position in the slice's chain); the first error stops the slice, and
+    a cap stops it after ``cap`` pages.  The first error per slice is a
+    partially aggregated per-slice table joined back to the pages, so even a
+    slice holding most pages never lands in one task.
     """
-    slice_w = Window.partitionBy("resource", "run_id", "slice_id")
-    ordered = slice_w.orderBy("page_number")
-    out = pages.withColumn("seq", F.row_number().over(ordered))
-    out = out.withColumn("_first_error", F.min(F.when(F.col("error"), F.col("seq"))).over(slice_w))
+    slices = ("resource", "run_id", "slice_id")
+    first_error = (pages.where(F.col("error")).groupBy(*slices)
+                   .agg(F.min("page_number").alias("_first_error")))
+    out = pages.join(first_error, list(slices), "left").withColumn("seq", F.col("page_number"))
     reached = F.col("_first_error").isNull() | (F.col("seq") <= F.col("_first_error"))
     if cap is not None:
         reached = reached & (F.col("seq") <= F.lit(cap))
