@@ -156,28 +156,35 @@ def run_outcomes(fetched: DataFrame) -> DataFrame:
     )
 
 
-def page_progress(parsed: DataFrame) -> DataFrame:
+# Pages per block when numbering the pages of a run: bounds any one window's input.
+PROGRESS_BLOCK = 4096
+
+
+def page_progress(parsed: DataFrame, block: int = PROGRESS_BLOCK) -> DataFrame:
     """Sequence number and running record total of each page within its resource and run.
 
-    Computed in two levels so no task holds a whole run: slice totals are
-    aggregated, offsets are accumulated over the (few) slices of a run, and
-    the per-page numbering runs within one slice.
+    Computed in levels so no task holds a whole run or slice: each slice is
+    cut into blocks of ``block`` page numbers, block totals are aggregated,
+    offsets are accumulated over the (few) blocks of a run, and the per-page
+    numbering runs within one block.
     """
     meta = parsed.select("page_id", "resource", "run_id", "slice_id", "page_number",
                          B.entry_count(F.col(PAGE)).alias("entries"))
+    meta = meta.withColumn("_block", F.floor(F.col("page_number") / F.lit(block)))
     run = ("resource", "run_id")
-    totals = meta.groupBy(*run, "slice_id").agg(F.count(F.lit(1)).alias("_pages"),
-                                                 F.sum("entries").alias("_records"))
-    before = Window.partitionBy(*run).orderBy("slice_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*run, "slice_id",
+    part = (*run, "slice_id", "_block")
+    totals = meta.groupBy(*part).agg(F.count(F.lit(1)).alias("_pages"), F.sum("entries").alias("_records"))
+    before = (Window.partitionBy(*run).orderBy("slice_id", "_block")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(*part,
                             F.coalesce(F.sum("_pages").over(before), F.lit(0)).alias("_pages_before"),
                             F.coalesce(F.sum("_records").over(before), F.lit(0)).alias("_records_before"))
-    in_slice = Window.partitionBy(*run, "slice_id").orderBy("page_number", "page_id")
-    running = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = meta.select("page_id", *run, "slice_id", "entries",
-                           F.row_number().over(in_slice).alias("_seq"),
+    in_block = Window.partitionBy(*part).orderBy("page_number", "page_id")
+    running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = meta.select("page_id", *part, "entries",
+                           F.row_number().over(in_block).alias("_seq"),
                            F.sum("entries").over(running).alias("_running"))
-    return numbered.join(offsets, [*run, "slice_id"]).select(
+    return numbered.join(offsets, list(part)).select(
         "page_id", "resource", "run_id",
         (F.col("_pages_before") + F.col("_seq")).cast("bigint").alias("seq"),
         "entries",

@@ -9,9 +9,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from clinlake.context import RunContext
+from clinlake.operators import bundles
 from clinlake.operators import ingest as I
 from clinlake.plans import extract
 from clinlake.sinks.tables import Lakehouse
+from clinlake.sources.tables import read_table
 
 UTC = dt.timezone.utc
 LOG = ("log_id bigint, run_id string, resource string, started_at timestamp, last_successful_run string, "
@@ -86,3 +88,10 @@ def test_run_status_records_then_raises(spark, sf001):
     statuses = {r.status for r in logged.collect()}
     assert raised == ("FAILED" in statuses)
     assert logged.count() == extract.run_status(spark, sf001).count()
+
+
+def test_page_progress_is_the_same_with_tiny_blocks(spark, sf001):
+    parsed = bundles.parse_pages(read_table(spark, sf001, "bundle_pages"))
+    a = I.page_progress(parsed)
+    b = I.page_progress(parsed, block=2)
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
