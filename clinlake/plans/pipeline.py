@@ -80,16 +80,39 @@ def _page_log_rows(parsed: DataFrame, ctx: RunContext, log: DataFrame, resources
         F.lit(I.SUCCESS).alias("status"))
 
 
-def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: RunContext) -> DataFrame:
+def _merge_history(spark: SparkSession, lake: Lakehouse, resource: str, silver_rows: DataFrame,
+                   seed: DataFrame | None, ctx: RunContext) -> None:
+    """Merge one entity's silver rows into its history table at the run time, in one commit."""
+    spec = specs.spec_for(resource)
+    if resource == "Patient":
+        attributes, table = H.ATTRIBUTES, HISTORY_TABLE
+    else:
+        attributes = tuple(c.target for c in spec.columns if c.target != spec.key)
+        table = f"{spec.table}_history"
+    incoming = silver_rows.select(spec.key, H.DIGEST, *attributes)
+    columns = (spec.key, H.DIGEST, *attributes, *H.VALIDITY)
+    if lake.exists("silver", table):
+        current = lake.read("silver", table)
+    elif seed is not None:
+        current = seed
+    else:
+        current = spark.createDataFrame([], H.open_versions(incoming, ctx.run_ts).schema)
+    lake.overwrite(H.apply_batch(current, incoming, ctx.run_ts, key=spec.key, columns=columns),
+                   "silver", table)
+
+
+def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: RunContext,
+            versioned: tuple[str, ...] = ("Patient",)) -> DataFrame:
     """Extraction bookkeeping, bronze, silver, history and gold for all resources in turn.
 
     The fetched pages are archived by resource, date and run in one write;
     each resource's entries are then appended to bronze once (a rerun
     appends nothing) and its silver table is rebuilt from the stored bronze
     plus the appended rows; patients are merged into the history at the run
-    time and the gold table is overwritten.  The run log gets one row per
-    resource; the first failing resource is logged as FAILED and stops the
-    run.
+    time (``versioned`` names further entities whose history is kept the
+    same way) and the gold table is overwritten.  The run log gets one row
+    per resource; the first failing resource is logged as FAILED and stops
+    the run.
     """
     parsed = bundles.parse_pages(inputs.pages)
     write_raw_archive(inputs.pages, f"{lake.root}/archive")
@@ -125,10 +148,10 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
             lake.append(rows, "raw", LOG_TABLE)
             raise
     lake.append(_page_log_rows(parsed, ctx, inputs.log, RESOURCES), "raw", LOG_TABLE)
-    incoming = silver_tables["Patient"].select(H.KEY, H.DIGEST, *H.ATTRIBUTES)
-    # Merge into the lakehouse's own history once it exists; the stored table seeds it.
-    current = lake.read("silver", HISTORY_TABLE) if lake.exists("silver", HISTORY_TABLE) else inputs.history
-    lake.overwrite(H.apply_batch(current, incoming, ctx.run_ts), "silver", HISTORY_TABLE)
+    # Merge into the lakehouse's own histories once they exist; the stored patient table seeds its one.
+    for resource in dict.fromkeys(("Patient", *versioned)):
+        seed = inputs.history if resource == "Patient" else None
+        _merge_history(spark, lake, resource, silver_tables[resource], seed, ctx)
     summary = gold.patient_summary(silver_tables["Patient"], silver_tables["Encounter"],
                                    silver_tables["Observation"], silver_tables["Condition"], ctx.run_ts)
     lake.overwrite(summary, "gold", GOLD_TABLE)
@@ -136,7 +159,8 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
 
 
 def end_to_end(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
-               lakehouse: Lakehouse | None = None, full_refresh: bool = False) -> DataFrame:
+               lakehouse: Lakehouse | None = None, full_refresh: bool = False,
+               versioned: tuple[str, ...] = ("Patient",)) -> DataFrame:
     """Refresh every layer from the archived pages and stored tables; return the gold summary.
 
     With ``full_refresh`` the layer namespaces are reset first, so every
@@ -152,7 +176,7 @@ def end_to_end(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_
     lake = lakehouse or Lakehouse.isolated(spark, "refresh")
     if full_refresh:
         lake.reset(("raw", "bronze", "silver", "gold"))
-    return refresh(spark, inputs, lake, RunContext.start(run_ts))
+    return refresh(spark, inputs, lake, RunContext.start(run_ts), versioned)
 
 
 def reload(spark: SparkSession, pages: DataFrame, lake: Lakehouse, ctx: RunContext) -> DataFrame:

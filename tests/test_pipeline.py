@@ -9,6 +9,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from clinlake.context import RunContext
 from clinlake.operators import bundles
@@ -120,3 +121,17 @@ def test_refresh_stops_at_first_failing_resource(spark, odd):
     assert logged == {"Patient": "SUCCESS", "Encounter": "SUCCESS", "Observation": "FAILED"}
     assert lake.exists("silver", "encounter") and not lake.exists("silver", "condition")
     assert not lake.exists("gold", "patient_summary")
+
+
+def test_refresh_can_version_every_entity(spark, odd):
+    lake = Lakehouse.isolated(spark, "versioned-test")
+    pipeline.end_to_end(spark, odd, lakehouse=lake, versioned=("Patient", "Encounter", "Observation", "Condition"))
+    for table, key in (("encounter_history", "encounter_id"), ("observation_history", "observation_id"),
+                       ("condition_history", "condition_id")):
+        hist = lake.read("silver", table)
+        silver_rows = lake.read("silver", table.replace("_history", ""))
+        assert hist.count() == silver_rows.count()
+        assert hist.groupBy(key).agg(F.count_if("is_current").alias("n")).where("n != 1").isEmpty()
+    again = pipeline.end_to_end(spark, odd, lakehouse=lake, versioned=("Patient", "Encounter"))
+    assert again.count() > 0
+    assert lake.read("silver", "encounter_history").where(~F.col("is_current")).isEmpty()
