@@ -83,7 +83,7 @@ class Lakehouse:
                 self.spark.catalog.refreshTable(name)
                 return
             self.spark.sql(f"DROP TABLE {self._quoted(layer, table)}")
-        self.spark.catalog.createTable(name, path=target, source=self.fmt)
+        self.spark.catalog.createTable(name, path=target, source=self.fmt, schema=df.schema)
 
     def _new_version(self, layer: str, table: str) -> str:
         return f"{self.path(layer, table)}/v-{uuid.uuid4().hex[:12]}"
