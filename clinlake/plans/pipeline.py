@@ -117,6 +117,9 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
     parsed = bundles.parse_pages(inputs.pages)
     write_raw_archive(inputs.pages, f"{lake.root}/archive")
     loadable = parsed.where(F.col(bundles.PAGE).isNotNull())
+    # Earliest fetch time per resource (one small aggregate): a lower bound of its new load times.
+    earliest_by_resource = {r.resource: r.earliest for r in inputs.pages.groupBy("resource").agg(
+        F.min("fetched_at").alias("earliest")).collect()}
     silver_tables: dict[str, DataFrame] = {}
     done: list[str] = []
     for resource in RESOURCES:
@@ -130,7 +133,7 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
                 stored = stored.unionByName(lake.read("bronze", spec.table))
             # Only stored rows at or after the earliest new load time can repeat a new
             # entry; bronze is appended in load order, so Parquet statistics skip the rest.
-            earliest = fresh.agg(F.min("load_timestamp")).first()[0]
+            earliest = earliest_by_resource.get(resource)
             if earliest is not None:
                 stored = stored.where(F.col("load_timestamp") >= F.lit(earliest))
             new_rows = fresh.join(stored.select("row_hash", "load_timestamp").distinct(),
