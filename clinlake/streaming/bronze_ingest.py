@@ -37,7 +37,11 @@ class IngestReport:
     per_batch: list = field(default_factory=list)
 
 
-def page_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+# Archive files per micro-batch: bounds the size of each batch when catching up on a backlog.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def page_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
                 file_filter: str | None = None) -> DataFrame:
     """Archive pages as a stream over the Parquet files at ``source`` (a folder or a glob)."""
     reader = spark.readStream.schema(PAGE_SCHEMA)
@@ -80,7 +84,7 @@ def ingest_batch(pages: DataFrame, lake: Lakehouse, table: str, report: IngestRe
 
 
 def run_ingest(spark: SparkSession, source: str, lake: Lakehouse, checkpoint: str,
-               table: str = "entries", max_files_per_trigger: int | None = None,
+               table: str = "entries", max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
                file_filter: str | None = None) -> IngestReport:
     """Process every archive file not yet recorded in ``checkpoint``, then stop."""
     report = IngestReport()
