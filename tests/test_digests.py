@@ -136,3 +136,16 @@ def test_bronze_load_counts_unparsable_pages(spark, sf001):
             return False
     assert counts["pages"] == len(frame)
     assert counts["unparsed"] == int((~frame.body.map(parses)).sum())
+
+
+def test_pages_archived_twice_give_equal_digests(spark, sf001):
+    frame = pd.read_parquet(f"{sf001}/bundle_pages.parquet")
+    copies = frame[frame.duplicated("body", keep=False)]
+    assert len(copies) >= 2
+    got = pages.entry_digests(spark, sf001).collect()
+    by_page = {}
+    for r in got:
+        by_page.setdefault(r.page_id, {})[r.entry_index] = r.digest
+    for _, group in copies.groupby("body"):
+        digests = [by_page.get(pid) for pid in group.page_id]
+        assert all(d == digests[0] for d in digests)
