@@ -7,6 +7,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 
 # The first day the initial load asks for (``_lastUpdated=ge2026-07-01``).
@@ -39,6 +40,20 @@ class RunContext:
         return cls(run_ts=ts, run_id=run_id or f"run-{int(ts.timestamp())}")
 
 
+def path_exists(path: str) -> bool | None:
+    """Whether ``path`` exists, asked of the filesystem directly; None when it cannot tell.
+
+    Checking first avoids probing with a read that fails, which Spark would
+    report to every registered query listener.
+    """
+    uri = path if ":" in path.split("/")[0] else f"file://{path}"
+    try:
+        fs, fs_path = pafs.FileSystem.from_uri(uri)
+        return fs.get_file_info(fs_path).type != pafs.FileType.NotFound
+    except Exception:
+        return None
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone so dates and instants do not depend on the host."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinlake.context import INITIAL_LOAD_DATE, RESOURCES, RunContext, shared_work_dir, use_utc
+from clinlake.context import INITIAL_LOAD_DATE, RESOURCES, RunContext, path_exists, shared_work_dir, use_utc
 from clinlake.operators import bundles, chains
 from clinlake.operators import ingest as I
 from clinlake.plans import DEFAULT_RUN_TS, sqlref
@@ -44,6 +44,8 @@ def read_log(spark: SparkSession, source_dir: str) -> DataFrame:
     Only a missing table resets the state; any other read error propagates.
     """
     use_utc(spark)
+    if path_exists(f"{source_dir.rstrip('/')}/{LOG}.parquet") is False:
+        return spark.createDataFrame([], I.LOG_SCHEMA)
     try:
         return read_table(spark, source_dir, LOG)
     except Exception as err:

@@ -7,11 +7,11 @@ existing file is ever replaced or removed.
 
 from __future__ import annotations
 
-import pyarrow.fs as pafs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.context import path_exists
 from clinlake.functions import naming
 
 ARCHIVE_KEY = ("resource", "run_id", "slice_id", "page_number")
@@ -26,19 +26,9 @@ BATCH_SCHEMA = ("page_id bigint, entry_index int, page_number bigint, id string,
                 "row_hash string, resource_name string, extraction_date string")
 
 
-def _path_exists(root: str) -> bool | None:
-    """Whether ``root`` exists, asked of the filesystem directly; None when it cannot tell."""
-    uri = root if ":" in root.split("/")[0] else f"file://{root}"
-    try:
-        fs, path = pafs.FileSystem.from_uri(uri)
-        return fs.get_file_info(path).type != pafs.FileType.NotFound
-    except Exception:
-        return None
-
-
 def _stored(spark: SparkSession, root: str, schema: str | None) -> DataFrame | None:
     """What is stored under ``root``, or None when nothing has been written there yet."""
-    if _path_exists(root) is False:
+    if path_exists(root) is False:
         return None
     reader = spark.read.option("basePath", root)
     if schema:
