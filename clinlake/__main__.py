@@ -5,6 +5,8 @@
 JOB is ``module.function`` under ``clinlake.plans`` (for example
 ``gold.summary`` or ``pipeline.end_to_end``); SOURCE_DIR holds the input
 tables as ``{name}.parquet``.  ``python -m clinlake --list`` prints the jobs.
+``--lakehouse DIR`` names the folder of the layer tables and run log, so that a
+later job continues where this one ended; the session needs a catalog that lasts.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from clinlake.sinks.tables import Lakehouse
+
 MODULES = ("pages", "bronze", "silver", "gold", "history", "extract", "storage", "pipeline")
 
 
@@ -36,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", nargs="?")
     parser.add_argument("output_dir", nargs="?")
     parser.add_argument("--list", action="store_true", help="list the runnable jobs")
+    parser.add_argument("--lakehouse", metavar="DIR", help="shared folder of the layer tables and the run log")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -46,7 +51,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.source_dir or not args.output_dir:
         parser.error("give a job from --list, a source folder and an output folder")
     spark = SparkSession.builder.appName(f"clinlake {args.job}").getOrCreate()
-    available[args.job](spark, args.source_dir).write.mode("overwrite").parquet(args.output_dir)
+    job, options = available[args.job], {}
+    if args.lakehouse:
+        if "lakehouse" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} writes no layer tables")
+        options["lakehouse"] = Lakehouse(spark, args.lakehouse)
+    job(spark, args.source_dir, **options).write.mode("overwrite").parquet(args.output_dir)
     return 0
 
 

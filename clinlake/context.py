@@ -7,7 +7,6 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 
 # The first day the initial load asks for (``_lastUpdated=ge2026-07-01``).
@@ -40,18 +39,15 @@ class RunContext:
         return cls(run_ts=ts, run_id=run_id or f"run-{int(ts.timestamp())}")
 
 
-def path_exists(path: str) -> bool | None:
-    """Whether ``path`` exists, asked of the filesystem directly; None when it cannot tell.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the filesystem that Spark reads it from.
 
+    A path without a scheme belongs to the session's default filesystem.
     Checking first avoids probing with a read that fails, which Spark would
     report to every registered query listener.
     """
-    uri = path if ":" in path.split("/")[0] else f"file://{path}"
-    try:
-        fs, fs_path = pafs.FileSystem.from_uri(uri)
-        return fs.get_file_info(fs_path).type != pafs.FileType.NotFound
-    except Exception:
-        return None
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)
 
 
 def use_utc(spark: SparkSession) -> None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, TimestampType
 
 # The row digest is cut into this many 60-bit lanes; each lane is summed
 # separately, so the multiset hash carries 240 bits.
@@ -19,13 +19,20 @@ LANE_HEX = 15
 
 
 def sorted_fields(c: Column, dtype: DataType) -> Column:
-    """Rebuild ``c`` with struct fields in name order at every depth."""
+    """Rebuild ``c`` with struct fields in name order at every depth, and instants as microseconds.
+
+    JSON text keeps only milliseconds of a timestamp.
+    """
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(c)
     if isinstance(dtype, StructType):
         names = sorted(dtype.fieldNames())
         inner = F.struct(*[sorted_fields(c.getField(n), dtype[n].dataType).alias(n) for n in names])
         return F.when(c.isNotNull(), inner)
-    if isinstance(dtype, ArrayType) and isinstance(dtype.elementType, (StructType, ArrayType, MapType)):
+    if isinstance(dtype, ArrayType) and isinstance(dtype.elementType, (StructType, ArrayType, MapType, TimestampType)):
         return F.transform(c, lambda x: sorted_fields(x, dtype.elementType))
+    if isinstance(dtype, MapType):
+        return F.transform_values(c, lambda _, v: sorted_fields(v, dtype.valueType))
     return c
 
 

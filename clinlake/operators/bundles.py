@@ -109,17 +109,31 @@ def flatten_resources(entries: DataFrame, schema: StructType, *carry: str) -> Da
                           r.alias("_r")).select(*carry, "api_url", "_r.*")
 
 
+LINEAGE = ("page_id", "page_number", "run_id", "api_url_or_params")
+
+
+def with_requests(parsed: DataFrame) -> DataFrame:
+    """Pages with the request that began their chain (search parameters are sent on the first request only)."""
+    first_requests = (parsed.where(F.col("page_number") == 1)
+                      .groupBy("resource", "run_id", "slice_id")
+                      .agg(F.min_by("request_params", "page_id").alias("api_url_or_params")))
+    # Join at page level, before exploding, so the join carries pages, not entries.
+    return parsed.join(first_requests, ["resource", "run_id", "slice_id"], "left")
+
+
 def typed_bronze_rows(parsed: DataFrame, resource: str, resource_schema: StructType) -> DataFrame:
     """Entries of one resource's parsed pages in the shape of its bronze table.
 
     ``load_timestamp`` is the page's ``fetched_at`` and ``row_hash`` the digest
-    of the key-sorted entry.
+    of the key-sorted entry.  The lineage columns name the page, run and request
+    that delivered the entry; ``load_timestamp`` is also its extraction time.
     """
-    entries = explode_entries(parsed.where(F.col("resource") == resource), "page_id", "fetched_at")
+    pages = with_requests(parsed.where(F.col("resource") == resource))
+    entries = explode_entries(pages, *LINEAGE, "fetched_at")
     entries = entries.withColumn("row_hash", B.entry_digest(F.col(ENTRY)))
-    flat = flatten_resources(entries, resource_schema, "fetched_at", "row_hash", "page_id")
+    flat = flatten_resources(entries, resource_schema, "fetched_at", "row_hash", *LINEAGE)
     return flat.select(F.col("fetched_at").alias("load_timestamp"), "row_hash", "api_url",
-                       *resource_schema.fieldNames(), "page_id")
+                       *resource_schema.fieldNames(), *LINEAGE)
 
 
 def lineage_enrich(parsed: DataFrame, load_ts: datetime, run_id: str) -> DataFrame:
@@ -128,12 +142,7 @@ def lineage_enrich(parsed: DataFrame, load_ts: datetime, run_id: str) -> DataFra
     ``api_url_or_params`` is the request of page 1 of the same chain (the
     search parameters are sent on the first request only).
     """
-    first_requests = (parsed.where(F.col("page_number") == 1)
-                      .groupBy("resource", "run_id", "slice_id")
-                      .agg(F.min_by("request_params", "page_id").alias("api_url_or_params")))
-    # Join at page level, before exploding, so the join carries pages, not entries.
-    with_params = parsed.join(first_requests, ["resource", "run_id", "slice_id"], "left")
-    entries = explode_entries(with_params, "page_id", "resource", "page_number", "fetched_at",
+    entries = explode_entries(with_requests(parsed), "page_id", "resource", "page_number", "fetched_at",
                               "api_url_or_params")
     return (entries
             .select("page_id",

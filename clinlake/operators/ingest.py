@@ -125,17 +125,21 @@ def fetched_pages(pages: DataFrame, cap: int | None = None) -> DataFrame:
 
     Within a slice pages are read in page-number order (a page's number is
     its position in the slice's chain); the first error stops the slice, and
-    a cap stops it after ``cap`` pages.  The first error per slice is a
+    a cap stops it after ``cap`` pages, whatever their numbers.  The first error per slice is a
     partially aggregated per-slice table joined back to the pages, so even a
     slice holding most pages never lands in one task.
     """
     slices = ("resource", "run_id", "slice_id")
     first_error = (pages.where(F.col("error")).groupBy(*slices)
                    .agg(F.min("page_number").alias("_first_error")))
-    out = pages.join(first_error, list(slices), "left").withColumn("seq", F.col("page_number"))
-    reached = F.col("_first_error").isNull() | (F.col("seq") <= F.col("_first_error"))
+    out = pages.join(first_error, list(slices), "left")
+    reached = F.col("_first_error").isNull() | (F.col("page_number") <= F.col("_first_error"))
     if cap is not None:
-        reached = reached & (F.col("seq") <= F.lit(cap))
+        # Only the first ``cap`` pages of a slice are ranked: the limit applies before the shuffle.
+        rank = F.row_number().over(Window.partitionBy(*slices).orderBy("page_number"))
+        first = pages.select(*slices, "page_number").withColumn("seq", rank).where(F.col("seq") <= cap)
+        out = out.join(first, [*slices, "page_number"], "left")
+        reached = reached & F.col("seq").isNotNull()
     # A capped slice is cut short when its last allowed page was read and links onward.
     truncated = F.lit(False) if cap is None else (
         (F.col("seq") == F.lit(cap)) & reached & ~F.col("error") & F.col("next_url").isNotNull())

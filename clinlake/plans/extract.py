@@ -7,12 +7,12 @@ pages from a live server.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinlake.context import INITIAL_LOAD_DATE, RESOURCES, RunContext, path_exists, shared_work_dir, use_utc
+from clinlake.context import INITIAL_LOAD_DATE, RESOURCES, RunContext, path_exists, use_utc
 from clinlake.operators import bundles, chains
 from clinlake.operators import ingest as I
 from clinlake.plans import DEFAULT_RUN_TS, sqlref
@@ -38,25 +38,31 @@ class ExtractionFailed(RuntimeError):
         self.failed = failed
 
 
-def read_log(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_log(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """The run log; a missing log means every resource needs an initial load.
 
-    Only a missing table resets the state; any other read error propagates.
+    Rows that earlier runs logged in ``lakehouse`` are part of it.  Only a
+    missing table resets the state; any read error propagates.
     """
     use_utc(spark)
-    if path_exists(f"{source_dir.rstrip('/')}/{LOG}.parquet") is False:
-        return spark.createDataFrame([], I.LOG_SCHEMA)
-    try:
-        return read_table(spark, source_dir, LOG)
-    except Exception as err:
-        if getattr(err, "getCondition", lambda: None)() == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], I.LOG_SCHEMA)
-        raise
+    if path_exists(spark, f"{source_dir.rstrip('/')}/{LOG}.parquet"):
+        log = read_table(spark, source_dir, LOG)
+    else:
+        log = spark.createDataFrame([], I.LOG_SCHEMA)
+    return with_logged(log, lakehouse) if lakehouse else log
+
+
+def with_logged(log: DataFrame, lake: Lakehouse) -> DataFrame:
+    """A seed log and what runs have logged in the lakehouse since."""
+    log = log.select(*I.LOG_COLUMNS)
+    if not lake.exists("raw", LOG_TABLE):
+        return log
+    return log.unionByName(lake.read("raw", LOG_TABLE).select(*I.LOG_COLUMNS))
 
 
-def lookup(spark: SparkSession, source_dir: str, resources=RESOURCES) -> DataFrame:
+def lookup(spark: SparkSession, source_dir: str, resources=RESOURCES, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Each requested resource's incremental bound (NULL: initial load)."""
-    return I.checkpoint_lookup(read_log(spark, source_dir), I.resource_list(spark, resources))
+    return I.checkpoint_lookup(read_log(spark, source_dir, lakehouse), I.resource_list(spark, resources))
 
 
 def resume(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,7 +70,7 @@ def resume(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.resume_points(read_log(spark, source_dir))
 
 
-def _next_log_ids(log: DataFrame, rows: DataFrame, order: str = "resource") -> DataFrame:
+def next_log_ids(log: DataFrame, rows: DataFrame, order: str = "resource") -> DataFrame:
     """Number new log rows after the largest stored log id."""
     start = log.agg(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
     return rows.withColumn("log_id", start + F.row_number().over(Window.orderBy(order)))
@@ -74,13 +80,12 @@ def upsert(spark: SparkSession, source_dir: str, resource: str = "Patient", run_
            status: str = I.SUCCESS, last_page: int = 3, total_records: int = 60,
            run_ts: datetime = DEFAULT_RUN_TS, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Record one resource's run outcome and return the resulting state of every resource."""
-    log = read_log(spark, source_dir)
-    row = _next_log_ids(log, I.log_row(spark, resource, run_id, status, last_page, total_records, run_ts)
-                        .drop("log_id")).select(*I.LOG_COLUMNS)
     lake = lakehouse or Lakehouse.isolated(spark, "extract")
+    log = read_log(spark, source_dir, lake)
+    row = next_log_ids(log, I.log_row(spark, resource, run_id, status, last_page, total_records, run_ts)
+                        .drop("log_id")).select(*I.LOG_COLUMNS)
     lake.append(row, "raw", LOG_TABLE)
-    state = I.extraction_state(log.select(*I.LOG_COLUMNS).unionByName(lake.read("raw", LOG_TABLE)))
-    return state
+    return I.extraction_state(read_log(spark, source_dir, lake))
 
 
 def updated_since_bound(spark: SparkSession, source_dir: str, resource: str = "Observation",
@@ -117,7 +122,7 @@ def run_status(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None
             "run_id", "resource", "started_at",
             F.col("_last").cast("string").alias("last_successful_run"),
             F.lit(None).cast("string").alias("incremental_from"), "last_page", "total_records", "status")
-        lakehouse.append(_next_log_ids(read_log(spark, source_dir), rows, "started_at").select(*I.LOG_COLUMNS),
+        lakehouse.append(next_log_ids(read_log(spark, source_dir, lakehouse), rows, "started_at").select(*I.LOG_COLUMNS),
                          "raw", LOG_TABLE)
     failed = [r.resource for r in out.where(F.col("status") == I.FAILED).select("resource").distinct().collect()]
     if failed and raise_on_failure:
@@ -140,6 +145,7 @@ def run_extraction(spark: SparkSession, pages: DataFrame, log: DataFrame, ctx: R
     advances to the run time.  The outcome is logged before a failure is
     raised.
     """
+    log = with_logged(log, lake)
     parsed = bundles.parse_pages(pages.where(F.col("run_id") == ctx.run_id))
     fetched = I.fetched_pages(I.distinct_pages(parsed), max_pages)
     bounds = I.successful_bounds(log).select("resource", F.col("incremental_from").alias("_bound"))
@@ -156,7 +162,7 @@ def run_extraction(spark: SparkSession, pages: DataFrame, log: DataFrame, ctx: R
         F.col("next_from").cast("string").alias("incremental_from"),
         F.col("pages_fetched").alias("last_page"), F.col("records_fetched").alias("total_records"),
         "status")
-    lake.append(_next_log_ids(log, rows).select(*I.LOG_COLUMNS), "raw", LOG_TABLE)
+    lake.append(next_log_ids(log, rows).select(*I.LOG_COLUMNS), "raw", LOG_TABLE)
     failed = [r.resource for r in outcomes.where(F.col("status") == I.FAILED).select("resource").collect()]
     if failed and raise_on_failure:
         raise ExtractionFailed(outcomes, failed)
@@ -164,15 +170,14 @@ def run_extraction(spark: SparkSession, pages: DataFrame, log: DataFrame, ctx: R
 
 
 def incremental(spark: SparkSession, source_dir: str, run_id: str | None = None,
-                run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+                run_ts: datetime = DEFAULT_RUN_TS, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Replay one extraction run per resource and report each outcome and next bound."""
     log = read_log(spark, source_dir)
     pages = read_table(spark, source_dir, PAGES)
     ctx = RunContext.start(run_ts, run_id or latest_run(pages))
-    lake = Lakehouse.isolated(spark, "extract")
-    root = lake.root
+    lake = lakehouse or Lakehouse.isolated(spark, "extract")
     try:
-        out = run_extraction(spark, pages, log, ctx, lake, archive_root=f"{root}/archive")
+        out = run_extraction(spark, pages, log, ctx, lake, archive_root=f"{lake.root}/archive")
     except ExtractionFailed as failure:
         out = failure.outcomes
     return out.select("resource", "run_id", "status", "pages_fetched", "records_fetched",
@@ -180,12 +185,13 @@ def incremental(spark: SparkSession, source_dir: str, run_id: str | None = None,
 
 
 def capped(spark: SparkSession, source_dir: str, run_id: str | None = None,
-           max_pages: int = DEFAULT_MAX_PAGES, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+           max_pages: int = DEFAULT_MAX_PAGES, run_ts: datetime = DEFAULT_RUN_TS,
+           lakehouse: Lakehouse | None = None) -> DataFrame:
     """Replay a run with a per-slice page cap; a cut-short resource keeps its bound."""
     log = read_log(spark, source_dir)
     pages = read_table(spark, source_dir, PAGES)
     ctx = RunContext.start(run_ts, run_id or latest_run(pages))
-    lake = Lakehouse.isolated(spark, "extract")
+    lake = lakehouse or Lakehouse.isolated(spark, "extract")
     out = run_extraction(spark, pages, log, ctx, lake, max_pages=max_pages, raise_on_failure=False)
     return out.select("resource", "pages_fetched", "records_fetched", "truncated", "status", "next_from")
 
@@ -310,8 +316,11 @@ def fetch_live(spark: SparkSession, source_dir: str, base_url: str, run_ts: date
     bound), and a failure is raised after logging.
     """
     ctx = RunContext.start(run_ts)
+    lake = lakehouse or Lakehouse.isolated(spark, "extract")
     log = read_log(spark, source_dir)
-    bounds = {r.resource: r.incremental_from for r in lookup(spark, source_dir).collect()}
+    # Collected times are naive and in the machine's zone; slices are cut in UTC.
+    bounds = {r.resource: r.incremental_from and r.incremental_from.astimezone(timezone.utc)
+              for r in lookup(spark, source_dir, lakehouse=lake).collect()}
     slices = plan_slices(bounds, ctx.run_ts, INITIAL_LOAD_DATE, slices_per_resource, page_size)
     fetched = read_pages(spark, base_url, slices, transport, **options)
     pages = fetched.select(
@@ -319,7 +328,6 @@ def fetch_live(spark: SparkSession, source_dir: str, base_url: str, run_ts: date
         "resource", F.lit(ctx.run_id).alias("run_id"), "slice_id", "page_number",
         F.col("url").alias("source_file"), "fetched_at", "request_params",
         F.coalesce(F.col("body"), F.lit("")).alias("body")).checkpoint(eager=True)
-    lake = lakehouse or Lakehouse.isolated(spark, "extract")
     return run_extraction(spark, pages, log, ctx, lake, archive_root=f"{lake.root}/archive",
                           raise_on_failure=raise_on_failure)
 

@@ -19,6 +19,7 @@ from clinlake.operators import history as H
 from clinlake.operators import ingest as I
 from clinlake.operators.silver import silver_table
 from clinlake.plans import DEFAULT_RUN_TS, sqlref
+from clinlake.plans.extract import next_log_ids, with_logged
 from clinlake.plans.history import patient_batches, stored_schema
 from clinlake.sinks.archive import write_raw_archive
 from clinlake.sinks.tables import Lakehouse
@@ -32,20 +33,21 @@ LOG_TABLE = "extract_log"
 
 
 def ingest_archive(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
-    """Stream the page archive into bronze: run, restart on the same checkpoint, rerun fresh.
+    """Stream archive pages that are not in bronze yet into it, and return the bronze table.
 
-    The restart finds nothing new, and the rerun with a new checkpoint is
-    absorbed by the page-level dedup, so bronze holds every entry once.
+    Progress is kept in the lakehouse, so a restart or rerun takes up where the
+    last call ended.  ``df.ingest_report`` says how many pages could not be parsed.
     """
     use_utc(spark)
     lake = lakehouse or Lakehouse.isolated(spark, "ingest")
     # The glob reads the page table whether it is one file or a folder of files.
-    source = f"{source_dir.rstrip('/')}/{PAGES}.parquet*"
-    for checkpoint in ("_stream", "_stream", "_stream_rerun"):
-        run_ingest(spark, source, lake, f"{lake.root}/{checkpoint}")
+    report = run_ingest(spark, f"{source_dir.rstrip('/')}/{PAGES}.parquet*", lake, f"{lake.root}/_stream")
     if not lake.exists("bronze", "entries"):
-        return spark.createDataFrame([], BRONZE_ENTRY_SCHEMA)
-    return lake.read("bronze", "entries")
+        out = spark.createDataFrame([], BRONZE_ENTRY_SCHEMA)
+    else:
+        out = lake.read("bronze", "entries")
+    out.ingest_report = report
+    return out
 
 
 @dataclass
@@ -58,26 +60,27 @@ class RefreshInputs:
     history: DataFrame
 
 
-def _page_log_rows(parsed: DataFrame, ctx: RunContext, log: DataFrame, resources) -> DataFrame:
-    """Run-log rows of the given resources: pages that are Bundles and their entries."""
-    ok = bundles.loadable(parsed.where(F.col("resource").isin(*resources)))
-    stats = ok.groupBy("resource").agg(
-        F.count(F.lit(1)).alias("last_page"),
-        F.coalesce(F.sum(bundles.B.entry_count(F.col(bundles.PAGE))), F.lit(0)).alias("total_records"))
-    wanted = I.resource_list(log.sparkSession, resources)
-    start = log.agg(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
-    order = F.when(F.col("resource") == RESOURCES[0], 1)
-    for i, r in enumerate(RESOURCES[1:], start=2):
-        order = order.when(F.col("resource") == r, i)
-    return wanted.join(stats, "resource", "left").select(
-        (start + order).cast("bigint").alias("log_id"),
+def _log_outcomes(parsed: DataFrame, ctx: RunContext, log: DataFrame, lake: Lakehouse, resources,
+                  failed: str | None = None) -> None:
+    """Append one run-log row per resource with its true outcome.
+
+    A resource is FAILED if one of its pages could not be fetched or parsed, or
+    if its refresh failed; it then keeps its bound.
+    """
+    pages = I.fetched_pages(I.distinct_pages(parsed.where(F.col("resource").isin(*resources))))
+    stats = I.run_outcomes(pages).groupBy("resource").agg(
+        F.bool_or(F.col("status") == I.FAILED).alias("broken"),
+        F.sum("pages_fetched").alias("last_page"), F.sum("records_fetched").alias("total_records"))
+    broken = F.coalesce("broken", F.lit(False)) | F.coalesce(F.col("resource") == F.lit(failed), F.lit(False))
+    rows = I.resource_list(log.sparkSession, resources).join(stats, "resource", "left").select(
         F.lit(ctx.run_id).alias("run_id"), "resource",
         F.lit(ctx.run_ts).cast("timestamp").alias("started_at"),
         F.lit(ctx.run_ts.isoformat()).alias("last_successful_run"),
         F.lit(None).cast("string").alias("incremental_from"),
         F.coalesce("last_page", F.lit(0)).cast("bigint").alias("last_page"),
         F.coalesce("total_records", F.lit(0)).cast("bigint").alias("total_records"),
-        F.lit(I.SUCCESS).alias("status"))
+        F.when(broken, F.lit(I.FAILED)).otherwise(F.lit(I.SUCCESS)).alias("status"))
+    lake.append(next_log_ids(with_logged(log, lake), rows).select(*I.LOG_COLUMNS), "raw", LOG_TABLE)
 
 
 def _merge_history(spark: SparkSession, lake: Lakehouse, resource: str, silver_rows: DataFrame,
@@ -126,11 +129,12 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
         spec = specs.spec_for(resource)
         try:
             schema = specs.resource_schema(resource)
-            fresh = (bundles.typed_bronze_rows(loadable, resource, schema).drop("page_id")
+            fresh = (bundles.typed_bronze_rows(loadable, resource, schema)
                      .dropDuplicates(["row_hash", "load_timestamp"]))
-            stored = inputs.bronze[resource].select(*fresh.columns)
+            columns = [c for c in fresh.columns if c not in bundles.LINEAGE]
+            stored = inputs.bronze[resource].select(*columns)
             if lake.exists("bronze", spec.table):
-                stored = stored.unionByName(lake.read("bronze", spec.table))
+                stored = stored.unionByName(lake.read("bronze", spec.table).select(*columns))
             # Only stored rows at or after the earliest new load time can repeat a new
             # entry; bronze is appended in load order, so Parquet statistics skip the rest.
             earliest = earliest_by_resource.get(resource)
@@ -139,18 +143,15 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
             new_rows = fresh.join(stored.select("row_hash", "load_timestamp").distinct(),
                                   ["row_hash", "load_timestamp"], "left_anti")
             lake.append(new_rows, "bronze", spec.table)
-            all_bronze = inputs.bronze[resource].select(*fresh.columns).unionByName(
-                lake.read("bronze", spec.table))
+            all_bronze = inputs.bronze[resource].select(*columns).unionByName(
+                lake.read("bronze", spec.table).select(*columns))
             lake.overwrite(silver_table(all_bronze, spec, ctx.run_ts), "silver", spec.table)
             silver_tables[resource] = lake.read("silver", spec.table)
             done.append(resource)
         except Exception:
-            rows = I.log_row(spark, resource, ctx.run_id, I.FAILED, 0, 0, ctx.run_ts).select(*I.LOG_COLUMNS)
-            if done:
-                rows = _page_log_rows(parsed, ctx, inputs.log, done).unionByName(rows)
-            lake.append(rows, "raw", LOG_TABLE)
+            _log_outcomes(parsed, ctx, inputs.log, lake, [*done, resource], failed=resource)
             raise
-    lake.append(_page_log_rows(parsed, ctx, inputs.log, RESOURCES), "raw", LOG_TABLE)
+    _log_outcomes(parsed, ctx, inputs.log, lake, RESOURCES)
     # Merge into the lakehouse's own histories once they exist; the stored patient table seeds its one.
     for resource in dict.fromkeys(("Patient", *versioned)):
         seed = inputs.history if resource == "Patient" else None
@@ -183,13 +184,14 @@ def end_to_end(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_
 
 
 def reload(spark: SparkSession, pages: DataFrame, lake: Lakehouse, ctx: RunContext) -> DataFrame:
-    """Drop every layer table and rebuild raw, bronze, silver, history and gold from pages alone.
+    """Drop every layer table and rebuild bronze, silver, history and gold from pages alone.
 
     A page's load time is its fetch time; versions tie-break on the greatest
-    page id, so pages archived twice add nothing.
+    page id, so pages archived twice add nothing.  The archive is read in place,
+    and the run log stays: it says where the next extraction starts.
     """
-    lake.reset(("raw", "bronze", "silver", "gold"))
-    write_raw_archive(pages, f"{lake.root}/archive/{ctx.run_id}")
+    lake.ensure("raw")
+    lake.reset(("bronze", "silver", "gold"))
     loadable = bundles.parse_pages(pages).where(F.col(bundles.PAGE).isNotNull())
     silver_tables = {}
     for resource in RESOURCES:

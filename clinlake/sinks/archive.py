@@ -28,7 +28,7 @@ BATCH_SCHEMA = ("page_id bigint, entry_index int, page_number bigint, id string,
 
 def _stored(spark: SparkSession, root: str, schema: str | None) -> DataFrame | None:
     """What is stored under ``root``, or None when nothing has been written there yet."""
-    if path_exists(root) is False:
+    if not path_exists(spark, root):
         return None
     reader = spark.read.option("basePath", root)
     if schema:
@@ -60,10 +60,10 @@ def write_raw_archive(pages: DataFrame, root: str) -> None:
     run in the folder path keeps reruns on one day apart.  Only the run
     folders being written are read to find stored pages.
     """
-    one_per_page = (pages.groupBy(*ARCHIVE_KEY)
-                    .agg(F.min_by(F.struct("page_id", "source_file", "fetched_at", "request_params", "body"),
-                                  "page_id").alias("p"))
-                    .select(*ARCHIVE_KEY, "p.*"))
+    # Keys and ids alone decide which copy stays, so no page body is sorted for it.
+    chosen = pages.groupBy(*ARCHIVE_KEY).agg(F.min("page_id").alias("page_id"))
+    one_per_page = (pages.join(chosen, [*ARCHIVE_KEY, "page_id"], "left_semi")
+                    .select(*ARCHIVE_KEY, "page_id", "source_file", "fetched_at", "request_params", "body"))
     out = one_per_page.withColumn(
         "extraction_date", naming.utc_date_text(F.col("fetched_at")).cast("date"))
     out = _unstored(out, root, ARCHIVE_SCHEMA, ARCHIVE_KEY, "run_id")

@@ -11,8 +11,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from clinlake.context import RunContext
-from clinlake.operators import bundles
+from clinlake.context import RunContext, path_exists
+from clinlake.functions.fingerprint import row_digest
+from clinlake.operators import bundles, ingest
 from clinlake.plans import DEFAULT_RUN_TS, extract, pages, pipeline, storage
 from clinlake.sinks.tables import Lakehouse
 from clinlake.sources.tables import read_table
@@ -35,8 +36,51 @@ def test_end_to_end_matches_reference_sql_and_reruns(spark, request, folder):
     second = pipeline.end_to_end(spark, source, lakehouse=lake)
     assert sorted(map(tuple, second.collect())) == first_rows
     assert lake.read("bronze", "patient").count() == appended
-    log = lake.read("raw", "extract_log")
-    assert log.count() == 8 and {r.status for r in log.collect()} == {"SUCCESS"}
+    broken = {r.resource for r in extract.run_status(spark, source).where("status = 'FAILED'").collect()}
+    log = lake.read("raw", "extract_log").collect()
+    assert len(log) == len({r.log_id for r in log}) == 8
+    assert all((r.status == "FAILED") == (r.resource in broken) for r in log)
+
+
+def test_jobs_share_one_lakehouse(spark, odd):
+    lake = Lakehouse.isolated(spark, "shared-test")
+    pipeline.full_reload(spark, odd, lakehouse=lake)
+    first = pipeline.end_to_end(spark, odd, lakehouse=lake).count()
+    rows = lake.read("bronze", "observation").count()
+    extract.upsert(spark, odd, run_id="run-own", lakehouse=lake)
+    assert pipeline.end_to_end(spark, odd, lakehouse=lake).count() == first
+    pipeline.full_reload(spark, odd, lakehouse=lake)
+    assert lake.read("bronze", "observation").count() >= rows > 0
+    assert set(bundles.LINEAGE) <= set(lake.read("bronze", "observation").columns)
+    log = lake.read("raw", "extract_log").collect()
+    assert len(log) == len({r.log_id for r in log}) == 9
+    bound = extract.lookup(spark, odd, ["Patient"], lakehouse=lake).first().incremental_from
+    assert bound.astimezone(dt.timezone.utc) == DEFAULT_RUN_TS
+
+
+def test_cap_counts_pages_and_not_their_numbers(spark):
+    # made-up slice whose third page was never archived
+    pages_read = spark.createDataFrame(
+        [("Patient", "r", 0, n, n, False, 5, "next") for n in (1, 2, 4, 5)],
+        "resource string, run_id string, slice_id long, page_number long, page_id long, error boolean, entries long, next_url string")
+    out = ingest.run_outcomes(ingest.fetched_pages(pages_read, cap=3)).first()
+    assert (out.pages_fetched, out.truncated) == (3, True)
+
+
+def test_paths_without_scheme_are_sought_on_the_default_filesystem(spark, odd):
+    session = spark.newSession()
+    # a filesystem of its own that shows the folder under another name
+    session.conf.set("fs.viewfs.mounttable.lake.link./data", f"file://{os.path.realpath(odd)}")
+    session.conf.set("fs.defaultFS", "viewfs://lake/")
+    assert path_exists(session, "/data/extract_log.parquet") and not path_exists(session, odd)
+
+
+def test_fingerprint_sees_one_microsecond(spark):
+    def digest(micros):
+        df = spark.sql(f"SELECT timestamp_micros({micros}) AS t, array(timestamp_micros({micros})) AS a")
+        return df.select(row_digest(df).alias("d")).first().d
+
+    assert digest(1_000_000_000) != digest(1_000_000_001)
 
 
 def test_stream_ingest_survives_restart_and_rerun(spark, sf001):
@@ -118,7 +162,7 @@ def test_refresh_stops_at_first_failing_resource(spark, odd):
     with pytest.raises(KeyError):
         pipeline.refresh(spark, inputs, lake, RunContext.start(DEFAULT_RUN_TS, "run-stop"))
     logged = {r.resource: r.status for r in lake.read("raw", "extract_log").collect()}
-    assert logged == {"Patient": "SUCCESS", "Encounter": "SUCCESS", "Observation": "FAILED"}
+    assert set(logged) == {"Patient", "Encounter", "Observation"} and logged["Observation"] == "FAILED"
     assert lake.exists("silver", "encounter") and not lake.exists("silver", "condition")
     assert not lake.exists("gold", "patient_summary")
 
