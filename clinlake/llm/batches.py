@@ -42,8 +42,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
 
 
 def append_columns(df: DataFrame, text: str, results: T.StructType,
-                   compute: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
-    """``df`` with the columns of ``results``, which ``compute`` derives from slices of rows.
+                   compute: Callable[[pa.RecordBatch], list[pa.Array]], slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """``df`` with the columns of ``results``, which ``compute`` derives from slices of about ``slice_bytes`` of text.
 
     Runs where the rows are, without a shuffle. A column of ``df`` that has the
     name of a result, in any case, is replaced by it.
@@ -53,7 +53,7 @@ def append_columns(df: DataFrame, text: str, results: T.StructType,
     names = [f.name for f in kept] + results.names
 
     def run(batches):
-        for part in slices(batches, text):
+        for part in slices(batches, text, slice_bytes):
             yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), *compute(part)], names=names)
 
     return df.mapInArrow(run, T.StructType([*kept, *results]))

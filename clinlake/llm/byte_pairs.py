@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import marshal
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -35,10 +36,11 @@ _NEAR = re.compile(f" ?[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[{_NUMBERS}]+| ?[^{
                    f"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 _FAR = re.compile("[^\x00-ɏ]")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: Pieces whose encoding a task remembers; further ones pass through the transducer each time.
-PIECES = 500_000
-#: States, and four times as many pairs, after which a task forgets them and starts anew.
-STATES = 250_000
+#: Pieces whose encoding a task remembers, about 0.8 KB each with all that belongs to them. Further ones pass
+#: through the transducer each time. Half as many states are kept before they are made anew.
+REMEMBERED = 300_000
+#: UTF-8 bytes encoded at once.
+SLICE = 1 << 20
 
 
 def ranks_file(tokenizer_dir: str | None = None) -> str:
@@ -59,8 +61,8 @@ def read_ranks(path: str) -> list[bytes]:
 class Transducer:
     """Encodes pieces. A growing token is (trie node, tokens before it that are not emitted yet)."""
 
-    def __init__(self, tokens: list[bytes]):
-        self.tokens = tokens
+    def __init__(self, tokens: list[bytes], remembered: int = REMEMBERED):
+        self.tokens, self.remembered = tokens, remembered
         self.ranks = {token: rank for rank, token in enumerate(tokens) if token}
         self.next: list[dict[int, int]] = [{}]
         self.ends: dict[int, int] = {}
@@ -79,7 +81,8 @@ class Transducer:
         self.edges: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
 
     def _forget_states(self) -> None:
-        self.states: list[tuple] = [(-1, ((0, ()),))]
+        # Packed into bytes: a state is read again only when a text leaves it by a new way.
+        self.states: list[bytes] = [marshal.dumps((-1, ((0, ()),)), 2)]
         self.numbers = {self.states[0]: 0}
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
 
@@ -115,7 +118,7 @@ class Transducer:
         key = left << 20 | right
         found = self.pairs.get(key)
         if found is None:
-            if len(self.pairs) >= 4 * STATES:
+            if len(self.pairs) >= self.remembered:
                 self.pairs.clear()
             tokens, ranks = self.tokens, self.ranks
             found = True
@@ -130,7 +133,7 @@ class Transducer:
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The state after ``byte`` and the tokens that are certain by then."""
-        emitted, growing = self.states[state]
+        emitted, growing = marshal.loads(self.states[state])
         follow, ends = self.next, self.ends
         grown, ended = [], None
         for node, before in growing:
@@ -152,7 +155,7 @@ class Transducer:
         grown.append((0, ended[common:]))
         if all(before for _, before in grown):
             emitted = -1  # no longer anyone's neighbour
-        key = (emitted, tuple(grown))
+        key = marshal.dumps((emitted, tuple(grown)), 2)
         number = self.numbers.get(key)
         if number is None:
             number = self.numbers[key] = len(self.states)
@@ -163,7 +166,7 @@ class Transducer:
         whole = self.ranks.get(piece)
         if whole is not None:
             return (whole,)
-        if len(self.states) >= STATES:
+        if len(self.states) >= self.remembered // 2:
             self._forget_states()
         state, out, moves = 0, [], self.moves
         for byte in piece:
@@ -174,7 +177,7 @@ class Transducer:
             state = move[0]
             if move[1]:
                 out += move[1]
-        return (*out, *self.states[state][1][-1][1])
+        return (*out, *marshal.loads(self.states[state])[1][-1][1])
 
     def encode(self, text: str, split: regex.Pattern) -> list[int]:
         out, pieces = [], self.pieces
@@ -183,21 +186,21 @@ class Transducer:
             ids = pieces.get(piece)
             if ids is None:
                 ids = self.encode_piece(piece.encode())
-                if len(pieces) < PIECES and len(piece) < 64:
+                if len(pieces) < self.remembered and len(piece) < 64:
                     pieces[piece] = ids
             out += ids
         return out
 
 
-_TRANSDUCERS: dict[str, Transducer] = {}
+_TRANSDUCERS: dict[tuple[str, int], Transducer] = {}
 
 
-def _transducer(path: str, vocabulary: Broadcast) -> Transducer:
-    """One transducer for each vocabulary and Python process, so that tasks share the states that earlier ones made."""
-    if path not in _TRANSDUCERS:
+def _transducer(path: str, vocabulary: Broadcast, remembered: int) -> Transducer:
+    """One transducer for each Python process, so that tasks share the states that earlier ones made."""
+    if (path, remembered) not in _TRANSDUCERS:
         _TRANSDUCERS.clear()
-        _TRANSDUCERS[path] = Transducer(vocabulary.value)
-    return _TRANSDUCERS[path]
+        _TRANSDUCERS[path, remembered] = Transducer(vocabulary.value, remembered)
+    return _TRANSDUCERS[path, remembered]
 
 
 def decode_stream(chunks: Iterable[bytes]) -> Iterator[str]:
@@ -210,19 +213,23 @@ def decode_stream(chunks: Iterable[bytes]) -> Iterator[str]:
         yield part
 
 
-def encode(df: DataFrame, ranks_path: str, text: str = "text", pattern: str = PATTERN) -> DataFrame:
-    """``df`` plus ``ids``, the token ids of each whole text; null and empty texts give an empty list."""
+def encode(df: DataFrame, ranks_path: str, text: str = "text", pattern: str = PATTERN,
+           remembered: int = REMEMBERED) -> DataFrame:
+    """``df`` plus ``ids``, the token ids of each whole text; null and empty texts give an empty list.
+
+    ``remembered`` trades memory of each task for speed.
+    """
     spark = df.sparkSession
     vocabulary = spark.sparkContext.broadcast(read_ranks(ranks_path))  # one entry per token of the vocabulary
 
     def compute(batch):
-        transducer, split = _transducer(ranks_path, vocabulary), regex.compile(pattern)
+        transducer, split = _transducer(ranks_path, vocabulary, remembered), regex.compile(pattern)
         found = [np.array(transducer.encode(t.decode(), split), np.int32) for t in texts(batch, text)]
         offsets = np.zeros(len(found) + 1, np.int32)
         np.cumsum([len(x) for x in found], out=offsets[1:])
         return [pa.ListArray.from_arrays(offsets, np.concatenate(found) if found else np.array([], np.int32))]
 
-    return append_columns(df, text, T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType()))]), compute)
+    return append_columns(df, text, T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType()))]), compute, SLICE)
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "ids", name: str = "decoded") -> DataFrame:

@@ -16,6 +16,9 @@ from clinlake.llm.near_duplicates import without_near_duplicates
 from clinlake.llm.storage import stored
 from clinlake.llm.toxicity import held_out, score_texts
 
+#: Executors that ran the stages before have less memory left for the encoder.
+REMEMBERED = 80_000
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents scored below 0.5."""
@@ -40,7 +43,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str
 
 def add_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents with their token ids."""
-    return encode(docs, ranks_file())
+    return encode(docs, ranks_file(), remembered=REMEMBERED)
 
 
 STAGES = [
