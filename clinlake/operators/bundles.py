@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clinlake.functions import bundle as B
-from clinlake.functions import naming
+from clinlake.functions import clean_trim, naming, parse_instant
 
 PAGE = "page"
 ENTRY = "entry"
@@ -112,13 +112,37 @@ def flatten_resources(entries: DataFrame, schema: StructType, *carry: str) -> Da
 LINEAGE = ("page_id", "page_number", "run_id", "api_url_or_params")
 
 
+def first_requests(pages: DataFrame) -> DataFrame:
+    """The request that began each chain of pages (search parameters are sent on the first request only)."""
+    return (pages.where((F.col("page_number") == 1) & F.col("request_params").isNotNull())
+            .groupBy("resource", "run_id", "slice_id")
+            .agg(F.min_by("request_params", "page_id").alias("api_url_or_params")))
+
+
 def with_requests(parsed: DataFrame) -> DataFrame:
-    """Pages with the request that began their chain (search parameters are sent on the first request only)."""
-    first_requests = (parsed.where(F.col("page_number") == 1)
-                      .groupBy("resource", "run_id", "slice_id")
-                      .agg(F.min_by("request_params", "page_id").alias("api_url_or_params")))
+    """Pages with the request that began their chain."""
     # Join at page level, before exploding, so the join carries pages, not entries.
-    return parsed.join(first_requests, ["resource", "run_id", "slice_id"], "left")
+    return parsed.join(first_requests(parsed), ["resource", "run_id", "slice_id"], "left")
+
+
+def provenance(pages: DataFrame) -> DataFrame:
+    """Per record: the page, run and request that delivered its newest version, and when it was first seen.
+
+    Newest is the latest lastUpdated instant, then fetch time, then page id.  Entries are reduced to one row per
+    record before requests are joined, and page bodies are never shuffled.
+    """
+    entry = F.col(ENTRY)
+    page = ("page_id", "run_id", "slice_id", "page_number", "source_file")
+    seen = explode_entries(parse_pages(pages), "resource", "fetched_at", *page).select(
+        "resource", clean_trim(B.entry_text(entry, "$.resource.id")).alias("record_id"), "fetched_at",
+        F.struct(parse_instant(B.entry_text(entry, "$.resource.meta.lastUpdated")).alias("last_updated"),
+                 F.col("fetched_at").alias("extraction_timestamp"), *page).alias("_delivery"))
+    newest = (seen.where(F.col("record_id").isNotNull()).groupBy("resource", "record_id")
+              .agg(F.max("_delivery").alias("_delivery"), F.min("fetched_at").alias("first_extracted")))
+    return (newest.select("resource", "record_id", "_delivery.*", "first_extracted")
+            .join(first_requests(pages), ["resource", "run_id", "slice_id"], "left")
+            .select("resource", "record_id", "last_updated", "page_id", "run_id", "page_number", "source_file",
+                    "api_url_or_params", "extraction_timestamp", "first_extracted"))
 
 
 def typed_bronze_rows(parsed: DataFrame, resource: str, resource_schema: StructType) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions import fill_zero, reference_to_id
@@ -95,3 +95,76 @@ def encounter_links(encounters: DataFrame, rows_by_resource: dict[str, DataFrame
                     reference: str = "encounter_reference") -> DataFrame:
     """Rows per resource whose encounter reference is NULL, matches no encounter, or matches one."""
     return reference_matches(encounters, rows_by_resource, reference, "Encounter/", "encounter_id")
+
+
+def encounter_summary(encounters: DataFrame, patients: DataFrame, observations: DataFrame,
+                      conditions: DataFrame, load_ts: datetime) -> DataFrame:
+    """Per encounter: its known patient, class, status, dates and what was recorded during it.
+
+    Observations and conditions are counted per encounter before they are joined.
+    """
+    def counts(rows: DataFrame, name: str) -> DataFrame:
+        return (rows.select(reference_to_id(F.col("encounter_reference"), "Encounter/").alias("encounter_id"))
+                .where(F.col("encounter_id").isNotNull())
+                .groupBy("encounter_id").agg(F.count(F.lit(1)).alias(name)))
+
+    visits = encounters.withColumn("_patient", reference_to_id(F.col("patient_reference")))
+    known = patients.select("patient_id")
+    return (visits.join(known, visits["_patient"] == known["patient_id"], "left")
+            .join(counts(observations, "observation_count"), "encounter_id", "left")
+            .join(counts(conditions, "condition_count"), "encounter_id", "left")
+            .select("encounter_id", "patient_id", "status", "class", "start_date", "end_date",
+                    fill_zero(F.col("observation_count")).alias("observation_count"),
+                    fill_zero(F.col("condition_count")).alias("condition_count"),
+                    F.lit(load_ts).cast("timestamp").alias("load_timestamp")))
+
+
+def _winners(rows: DataFrame, key: str, *values: str) -> DataFrame:
+    """``values`` of each key's newest version as known at every load that brought the key.
+
+    ``rows`` carry the version order (``instant``, ``load_timestamp``, ``row_hash``).  They are first
+    reduced to one row per key and load, so a key stored very often does not fill a window.
+    """
+    version = F.struct("instant", "load_timestamp", "row_hash", *values)
+    by_load = rows.groupBy(key, "load_timestamp").agg(F.max(version).alias("_newest"))
+    so_far = Window.partitionBy(key).orderBy("load_timestamp")
+    return (by_load.withColumn("_newest", F.max("_newest").over(so_far))
+            .select(key, "load_timestamp", *(F.col(f"_newest.{v}").alias(v) for v in values)))
+
+
+def _count_changes(rows: DataFrame, key: str, count_name: str) -> DataFrame:
+    """How much each load adds to or takes from the number of records that refer to a patient."""
+    history = Window.partitionBy(key).orderBy("load_timestamp")
+    moved = (_winners(rows, key, "patient_id").withColumn("_before", F.lag("patient_id").over(history))
+             .where(~F.col("patient_id").eqNullSafe(F.col("_before"))))
+    steps = F.array(F.struct(F.col("patient_id").alias("patient_id"), F.lit(1).alias("_step")),
+                    F.struct(F.col("_before").alias("patient_id"), F.lit(-1).alias("_step")))
+    return (moved.select("load_timestamp", F.inline(steps)).where(F.col("patient_id").isNotNull())
+            .groupBy("patient_id", "load_timestamp").agg(F.sum("_step").alias(count_name)))
+
+
+def summary_history(patients: DataFrame, records: dict[str, tuple[DataFrame, str]],
+                    attributes=("gender", "birth_date", "country")) -> DataFrame:
+    """Every state of the per-patient summary with the loads between which it held.
+
+    ``patients`` and each of ``records`` (count column: rows and their key) are all stored versions with their
+    version order; records name their ``patient_id``.  Loads are never replayed: each record yields a step up or
+    down only where its patient changes, and running sums of these steps are the counts.
+    """
+    known = (_winners(patients, "patient_id", *attributes)
+             .select("patient_id", "load_timestamp", F.struct(*attributes).alias("_known")))
+    events = known
+    for name, (rows, key) in records.items():
+        events = events.unionByName(_count_changes(rows, key, name), allowMissingColumns=True)
+    loads = events.groupBy("patient_id", "load_timestamp").agg(
+        F.max("_known").alias("_known"), *(F.sum(n).alias(n) for n in records))
+    timeline = Window.partitionBy("patient_id").orderBy("load_timestamp")
+    states = (loads.select("patient_id", F.col("load_timestamp").alias("valid_from"),
+                           F.last("_known", ignorenulls=True).over(timeline).alias("_known"),
+                           *(fill_zero(F.sum(n).over(timeline)).alias(n) for n in records))
+              .where(F.col("_known").isNotNull())
+              .select("patient_id", "valid_from", F.struct("_known.*", *records).alias("_state")))
+    timeline = Window.partitionBy("patient_id").orderBy("valid_from")
+    return (states.withColumn("_before", F.lag("_state").over(timeline))
+            .where(~F.col("_state").eqNullSafe(F.col("_before")))
+            .select("patient_id", "_state.*", "valid_from", F.lead("valid_from").over(timeline).alias("valid_to")))

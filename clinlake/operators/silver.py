@@ -18,6 +18,7 @@ from clinlake.functions import (
     parse_instant,
     standardize_gender,
 )
+from clinlake.functions.text import UNKNOWN_GENDER
 
 # Hidden column carrying the version order of a bronze row.
 ORDER_INSTANT = "_last_updated_instant"
@@ -124,3 +125,28 @@ def silver_table(bronze: DataFrame, spec: specs.EntitySpec, run_ts: datetime | N
             raise ValueError(f"{spec.resource} rows are versioned: pass run_ts")
         out = open_version(out, run_ts)
     return out
+
+
+def cleaning_losses(latest: DataFrame, spec: specs.EntitySpec) -> DataFrame:
+    """Per typed column of ``latest`` (uncleaned, one row per key): values missing, lost to cleaning, and kept.
+
+    A NULL or blank text is missing.  It is lost when its rule leaves only the
+    value that stands for "nothing usable" and the text did not say just that.
+    """
+    nothing = {specs.DATE: (None, None), specs.INSTANT: (None, None),
+               specs.GENDER: (UNKNOWN_GENDER, "unknown"), specs.FLAG: (False, "false")}
+    typed = [c for c in spec.columns if c.rule in nothing]
+    aggregates = [F.count(F.lit(1)).alias("rows")]
+    for c in typed:
+        source = F.lower(clean_trim(F.col(c.target)))
+        value, meant = nothing[c.rule]
+        missing = F.coalesce(source == "", F.lit(True))
+        lost = ~missing & apply_rule(F.col(c.target), c.rule).eqNullSafe(F.lit(value))
+        if meant is not None:
+            lost = lost & (source != meant)
+        aggregates += [F.count_if(missing).alias(f"{c.target}_missing"), F.count_if(lost).alias(f"{c.target}_lost")]
+    counts = F.array(*(F.struct(F.lit(c.target).alias("silver_column"), F.col(f"{c.target}_missing").alias("missing"),
+                                F.col(f"{c.target}_lost").alias("lost")) for c in typed))
+    return (latest.agg(*aggregates).select("rows", F.inline(counts))
+            .select(F.lit(spec.resource).alias("resource"), "silver_column", "rows", "missing", "lost",
+                    (F.col("rows") - F.col("missing") - F.col("lost")).alias("kept")))

@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 
 from clinlake import specs
 from clinlake.context import use_utc
-from clinlake.functions import standardize_gender
+from clinlake.functions import reference_to_id, standardize_gender
 from clinlake.operators import gold
-from clinlake.operators.silver import latest_bronze, silver_table
+from clinlake.operators.silver import (
+    ORDER_INSTANT,
+    apply_rule,
+    filter_null_key,
+    latest_bronze,
+    map_columns,
+    silver_table,
+)
 from clinlake.plans import DEFAULT_RUN_TS, sqlref
 from clinlake.sinks.tables import Lakehouse
 from clinlake.sources.tables import bronze_table
 
 GOLD_TABLE = "patient_summary"
+ENCOUNTER_TABLE = "encounter_summary"
 
 
 def _silver(spark: SparkSession, source_dir: str, spec: specs.EntitySpec,
@@ -155,3 +163,70 @@ SELECT resource,
        count(*)::BIGINT AS rows
 FROM refs LEFT JOIN ids ON replace(r, 'Encounter/', '') = ids.encounter_id
 GROUP BY 1, 2"""
+
+
+def publish_encounters(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
+                       lakehouse: Lakehouse | None = None) -> DataFrame:
+    """Overwrite the gold table of visits and return its rows: patient, class, status, dates and record counts."""
+    visits = gold.encounter_summary(*(_silver(spark, source_dir, s, run_ts if s.versioned else None) for s in
+                                      (specs.ENCOUNTER, specs.PATIENT, specs.OBSERVATION, specs.CONDITION)), run_ts)
+    lake = lakehouse or Lakehouse.isolated(spark, "gold")
+    lake.overwrite(visits, "gold", ENCOUNTER_TABLE)
+    return lake.read("gold", ENCOUNTER_TABLE)
+
+
+ENCOUNTER_SUMMARY_SQL = f"""WITH {sqlref.silver_ctes()},
+o AS (SELECT replace(encounter_reference, 'Encounter/', '') AS encounter_id, count(*) AS n FROM so GROUP BY 1),
+c AS (SELECT replace(encounter_reference, 'Encounter/', '') AS encounter_id, count(*) AS n FROM sc GROUP BY 1)
+SELECT se.encounter_id, sp.patient_id, se.status, se."class", se.start_date, se.end_date,
+       coalesce(o.n, 0)::BIGINT AS observation_count, coalesce(c.n, 0)::BIGINT AS condition_count,
+       {sqlref.RUN_TS} AS load_timestamp
+FROM se LEFT JOIN sp ON {sqlref.strip_patient('se.patient_reference')} = sp.patient_id
+LEFT JOIN o ON o.encounter_id = se.encounter_id LEFT JOIN c ON c.encounter_id = se.encounter_id"""
+
+
+def summary_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state of the per-patient summary, load by load, so that past reports can be reproduced."""
+    use_utc(spark)
+
+    def versions(spec: specs.EntitySpec) -> DataFrame:
+        mapped = map_columns(bronze_table(spark, source_dir, spec.resource), spec, keep_order=True)
+        return filter_null_key(mapped, spec.key).withColumnRenamed(ORDER_INSTANT, "instant")
+
+    rules = {c.target: c.rule for c in specs.PATIENT.columns}
+    patients = versions(specs.PATIENT).withColumns(
+        {a: apply_rule(F.col(a), rules[a]) for a in ("gender", "birth_date", "country")})
+    records = {f"{s.table}_count": (versions(s).withColumn("patient_id", reference_to_id(F.col("patient_reference"))),
+                                    s.key)
+               for s in (specs.ENCOUNTER, specs.OBSERVATION, specs.CONDITION)}
+    return gold.summary_history(patients, records)
+
+
+def _at_each_load(table: str) -> str:
+    """The version of every key of ``table`` that was newest at each load."""
+    return (f"SELECT * FROM loads JOIN {table} ON {table}.load_timestamp <= loads.l QUALIFY row_number() OVER ("
+            f"PARTITION BY l, k ORDER BY lu DESC NULLS LAST, load_timestamp DESC, row_hash DESC NULLS LAST) = 1")
+
+
+def _counts_at_each_load(table: str) -> str:
+    return (f"SELECT l, {sqlref.strip_patient('subject.reference')} AS patient_id, count(*) AS n "
+            f"FROM ({_at_each_load(table)}) GROUP BY 1, 2")
+
+
+# The whole summary at every load, then only the rows that differ from the load before.
+SUMMARY_HISTORY_SQL = f"""WITH {sqlref.silver_ctes()},
+loads AS (SELECT load_timestamp AS l FROM bronze_patient UNION SELECT load_timestamp FROM bronze_encounter
+          UNION SELECT load_timestamp FROM bronze_observation UNION SELECT load_timestamp FROM bronze_condition),
+p AS ({_at_each_load('bp')}), e AS ({_counts_at_each_load('be')}),
+o AS ({_counts_at_each_load('bo')}), c AS ({_counts_at_each_load('bc')}),
+s AS (SELECT p.l, p.k AS patient_id, {{'gender': {sqlref.gender('gender')}, 'birth_date': {sqlref.date('birthDate')},
+             'country': {sqlref.blank_null('address[1].country')}, 'encounter_count': coalesce(e.n, 0)::BIGINT,
+             'observation_count': coalesce(o.n, 0)::BIGINT, 'condition_count': coalesce(c.n, 0)::BIGINT}} AS v
+      FROM p LEFT JOIN e ON e.l = p.l AND e.patient_id = p.k LEFT JOIN o ON o.l = p.l AND o.patient_id = p.k
+      LEFT JOIN c ON c.l = p.l AND c.patient_id = p.k),
+d AS (SELECT * FROM s QUALIFY v IS DISTINCT FROM lag(v) OVER (PARTITION BY patient_id ORDER BY l))
+SELECT patient_id, v.gender AS gender, v.birth_date AS birth_date, v.country AS country,
+       v.encounter_count AS encounter_count, v.observation_count AS observation_count,
+       v.condition_count AS condition_count, l AS valid_from,
+       lead(l) OVER (PARTITION BY patient_id ORDER BY l) AS valid_to
+FROM d"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +60,17 @@ def condition_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
     return build(spark, source_dir, specs.CONDITION_STATUS)
 
 
+def cleaning_loss_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per typed silver column: source values that are missing, lost to cleaning, or kept.
+
+    A rising loss points at a feed that changed its format or a rule that is too strict.
+    """
+    use_utc(spark)
+    parts = [silver.cleaning_losses(silver.latest_bronze(bronze_table(spark, source_dir, s.resource), s), s)
+             for s in specs.SPECS.values()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Reference SQL (DuckDB) stating what each job returns, over the bronze tables.
 SILVER_PATIENT_SQL = f"""WITH {sqlref.silver_ctes()}
 SELECT sp.*, {sqlref.RUN_TS} AS effective_from, NULL::TIMESTAMPTZ AS effective_to, true AS is_current FROM sp"""
@@ -83,3 +95,20 @@ SELECT row_hash, api_url, load_timestamp, k AS condition_id, subject.reference A
        {sqlref.trim('clinicalStatus.text')} AS clinical_status,
        {sqlref.trim('verificationStatus.text')} AS verification_status, resourceType
 FROM sc0"""
+
+CLEANING_LOSS_SQL = f"""WITH {sqlref.silver_ctes()},
+v AS (SELECT 'Patient' AS resource, 'gender' AS silver_column, gender AS t,
+             {sqlref.gender('gender')} = 'Unknown' AND lower(trim(gender, ' ')) <> 'unknown' AS gone FROM sp0
+      UNION ALL SELECT 'Patient', 'active', active,
+             NOT {sqlref.flag('active')} AND lower(trim(active, ' ')) <> 'false' FROM sp0
+      UNION ALL SELECT 'Patient', 'birth_date', birthDate, ({sqlref.date('birthDate')}) IS NULL FROM sp0
+      UNION ALL SELECT 'Encounter', 'start_date', period.start, ({sqlref.date('period.start')}) IS NULL FROM se0
+      UNION ALL SELECT 'Encounter', 'end_date', period."end", ({sqlref.date('period."end"')}) IS NULL FROM se0
+      UNION ALL SELECT 'Observation', 'effective_datetime', effectiveDateTime,
+             ({sqlref.instant('effectiveDateTime')}) IS NULL FROM so0
+      UNION ALL SELECT 'Condition', 'onset_datetime', onsetDateTime,
+             ({sqlref.instant('onsetDateTime')}) IS NULL FROM sc0),
+m AS (SELECT *, coalesce(trim(t, ' ') = '', true) AS missing FROM v)
+SELECT resource, silver_column, count(*)::BIGINT AS rows, count_if(missing)::BIGINT AS missing,
+       count_if(NOT missing AND gone)::BIGINT AS lost, count_if(NOT missing AND NOT gone)::BIGINT AS kept
+FROM m GROUP BY 1, 2"""
