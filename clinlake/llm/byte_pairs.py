@@ -4,9 +4,9 @@ A token sequence is the encoding of its bytes exactly when each pair of
 neighbours is, so the encoder needs no merge loop: it walks the bytes of a piece
 with every token that may still be growing, and at each position exactly one
 token can end there whose predecessor allows it. Sets of growing tokens become
-states of a deterministic transducer when a text first reaches them. What all
-members of a set have in common is emitted at once, so the lookahead never
-exceeds the longest token.
+states of a deterministic transducer when a text first reaches them, and each
+move names the token that can end there. Where no earlier token is still growing,
+all tokens up to that byte are certain, and long pieces emit them at once.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces whose encoding a task remembers, about 0.8 KB each with all that belongs to them. Further ones pass
 #: through the transducer each time. Half as many states are kept before they are made anew.
 REMEMBERED = 300_000
+#: Bytes of a piece from which on its tokens are emitted before its end.
+LONG = 256
 #: UTF-8 bytes encoded at once.
 SLICE = 1 << 20
 
@@ -59,10 +61,11 @@ def read_ranks(path: str) -> list[bytes]:
 
 
 class Transducer:
-    """Encodes pieces. A growing token is (trie node, tokens before it that are not emitted yet)."""
+    """Encodes pieces. A growing token is its trie node, followed in a state by the token before it (-1: none)."""
 
     def __init__(self, tokens: list[bytes], remembered: int = REMEMBERED):
         self.tokens, self.remembered = tokens, remembered
+        self.lengths = [len(token) for token in tokens]
         self.ranks = {token: rank for rank, token in enumerate(tokens) if token}
         self.next: list[dict[int, int]] = [{}]
         self.ends: dict[int, int] = {}
@@ -82,9 +85,10 @@ class Transducer:
 
     def _forget_states(self) -> None:
         # Packed into bytes: a state is read again only when a text leaves it by a new way.
-        self.states: list[bytes] = [marshal.dumps((-1, ((0, ()),)), 2)]
+        self.states: list[bytes] = [marshal.dumps((0, -1), 2)]
         self.numbers = {self.states[0]: 0}
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.settled: set[int] = set()  # states in which only the next token grows
+        self.moves: dict[int, tuple[int, int]] = {}
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``: what merging its bytes gives just before the last merge."""
@@ -131,36 +135,36 @@ class Transducer:
             self.pairs[key] = found
         return found
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The state after ``byte`` and the tokens that are certain by then."""
-        emitted, growing = marshal.loads(self.states[state])
+    def _move(self, state: int, byte: int) -> tuple[int, int]:
+        """The state after ``byte``, and the token that ends with it if a token does."""
+        growing = iter(marshal.loads(self.states[state]))
         follow, ends = self.next, self.ends
-        grown, ended = [], None
-        for node, before in growing:
+        grown, ended = [], -1
+        for node, before in zip(growing, growing):
             node = follow[node].get(byte)
             if node is None:
                 continue
-            if ended is None and node in ends and self.allowed(before[-1] if before else emitted, ends[node]):
-                ended = (*before, ends[node])
+            if ended < 0 and node in ends and self.allowed(before, ends[node]):
+                ended = ends[node]
             if follow[node]:
-                grown.append((node, before))
-        common = len(ended)
-        for _, before in grown:
-            common = min(common, len(before))
-            while before[:common] != ended[:common]:
-                common -= 1
-        if common:
-            emitted = ended[common - 1]
-            grown = [(node, before[common:]) for node, before in grown]
-        grown.append((0, ended[common:]))
-        if all(before for _, before in grown):
-            emitted = -1  # no longer anyone's neighbour
-        key = marshal.dumps((emitted, tuple(grown)), 2)
+                grown += (node, before)
+        grown += (0, ended)
+        key = marshal.dumps(tuple(grown), 2)
         number = self.numbers.get(key)
         if number is None:
             number = self.numbers[key] = len(self.states)
             self.states.append(key)
-        return number, ended[:common]
+            if len(grown) == 2:
+                self.settled.add(number)
+        return number, ended
+
+    def _emitted(self, ended: list[int]) -> list[int]:
+        """The tokens that lead to the last byte, from the token that can end at each byte."""
+        out, at = [], len(ended)
+        while at:
+            out.append(ended[at - 1])
+            at -= self.lengths[out[-1]]
+        return out[::-1]
 
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         whole = self.ranks.get(piece)
@@ -168,16 +172,18 @@ class Transducer:
             return (whole,)
         if len(self.states) >= self.remembered // 2:
             self._forget_states()
-        state, out, moves = 0, [], self.moves
+        state, out, ended, moves = 0, [], [], self.moves
         for byte in piece:
             key = state << 8 | byte
             move = moves.get(key)
             if move is None:
                 move = moves[key] = self._move(state, byte)
             state = move[0]
-            if move[1]:
-                out += move[1]
-        return (*out, *marshal.loads(self.states[state])[1][-1][1])
+            ended.append(move[1])
+            if len(ended) > LONG and state in self.settled:
+                out += self._emitted(ended)
+                ended.clear()
+        return (*out, *self._emitted(ended))
 
     def encode(self, text: str, split: regex.Pattern) -> list[int]:
         out, pieces = [], self.pieces
