@@ -107,6 +107,20 @@ def incremental_filter(rows: DataFrame, bound: Column, run_ts: datetime,
     return rows.where(lower & (ts <= F.lit(run_ts).cast("timestamp")))
 
 
+def answered_pages(exchange: DataFrame) -> DataFrame:
+    """Recorded requests as archive pages, numbered along their slice's chain.
+
+    A request without a proper answer (timeout, error status) has an empty body and so counts as a broken page.
+    A request recorded twice gives copies of one page.  Each chain was fetched one request at a time by one task.
+    """
+    chain = Window.partitionBy("run_id", "resource", "slice_id").orderBy("requested_at", "request_url")
+    numbers = exchange.select("exchange_id", F.dense_rank().over(chain).cast("bigint").alias("page_number"))
+    return exchange.join(numbers, "exchange_id").select(
+        F.col("exchange_id").alias("page_id"), "resource", "run_id", "slice_id", "page_number",
+        F.col("request_url").alias("source_file"), F.col("requested_at").alias("fetched_at"), "request_params",
+        F.coalesce(F.when(F.col("status") == 200, F.col("body")), F.lit("")).alias("body"))
+
+
 def distinct_pages(parsed: DataFrame) -> DataFrame:
     """Page metadata, one row per (resource, run, slice, page number); copies are one page."""
     meta = parsed.select(

@@ -303,6 +303,24 @@ SELECT w.resource, w.run_id, w.slice_id, w.position, w.page_id, n.entries, n.err
 FROM walk w JOIN n USING (page_id)"""
 
 
+def live_pages(spark: SparkSession, log: DataFrame, base_url: str, ctx: RunContext, slices_per_resource: int = 4,
+               page_size: int = 500, transport: str = "http", **options) -> DataFrame:
+    """Pages that a live server returns for everything changed since each resource's bound in ``log``.
+
+    They are checkpointed, so the server is read exactly once however many steps use them.
+    """
+    stored = I.resource_list(spark, RESOURCES).join(I.successful_bounds(log), "resource", "left")
+    # Collected times are naive and in the machine's zone; slices are cut in UTC.
+    bounds = {r.resource: r.incremental_from and r.incremental_from.astimezone(timezone.utc) for r in stored.collect()}
+    slices = plan_slices(bounds, ctx.run_ts, INITIAL_LOAD_DATE, slices_per_resource, page_size)
+    fetched = read_pages(spark, base_url, slices, transport, **options)
+    return fetched.select(
+        F.xxhash64(F.lit(ctx.run_id), "resource", "slice_id", "page_number").alias("page_id"),
+        "resource", F.lit(ctx.run_id).alias("run_id"), "slice_id", "page_number",
+        F.col("url").alias("source_file"), "fetched_at", "request_params",
+        F.coalesce(F.col("body"), F.lit("")).alias("body")).checkpoint(eager=True)
+
+
 def fetch_live(spark: SparkSession, source_dir: str, base_url: str, run_ts: datetime | None = None,
                slices_per_resource: int = 4, page_size: int = 500, transport: str = "http",
                lakehouse: Lakehouse | None = None, raise_on_failure: bool = True, **options) -> DataFrame:
@@ -318,16 +336,7 @@ def fetch_live(spark: SparkSession, source_dir: str, base_url: str, run_ts: date
     ctx = RunContext.start(run_ts)
     lake = lakehouse or Lakehouse.isolated(spark, "extract")
     log = read_log(spark, source_dir)
-    # Collected times are naive and in the machine's zone; slices are cut in UTC.
-    bounds = {r.resource: r.incremental_from and r.incremental_from.astimezone(timezone.utc)
-              for r in lookup(spark, source_dir, lakehouse=lake).collect()}
-    slices = plan_slices(bounds, ctx.run_ts, INITIAL_LOAD_DATE, slices_per_resource, page_size)
-    fetched = read_pages(spark, base_url, slices, transport, **options)
-    pages = fetched.select(
-        F.xxhash64(F.lit(ctx.run_id), "resource", "slice_id", "page_number").alias("page_id"),
-        "resource", F.lit(ctx.run_id).alias("run_id"), "slice_id", "page_number",
-        F.col("url").alias("source_file"), "fetched_at", "request_params",
-        F.coalesce(F.col("body"), F.lit("")).alias("body")).checkpoint(eager=True)
+    pages = live_pages(spark, with_logged(log, lake), base_url, ctx, slices_per_resource, page_size, transport, **options)
     return run_extraction(spark, pages, log, ctx, lake, archive_root=f"{lake.root}/archive",
                           raise_on_failure=raise_on_failure)
 

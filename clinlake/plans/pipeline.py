@@ -7,10 +7,11 @@ it, so a lost executor only recomputes from the last written layer.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clinlake import specs
 from clinlake.context import RESOURCES, RunContext, shared_work_dir, use_utc
@@ -19,7 +20,7 @@ from clinlake.operators import history as H
 from clinlake.operators import ingest as I
 from clinlake.operators.silver import silver_table
 from clinlake.plans import DEFAULT_RUN_TS, sqlref
-from clinlake.plans.extract import next_log_ids, with_logged
+from clinlake.plans.extract import live_pages, next_log_ids, with_logged
 from clinlake.plans.history import patient_batches, stored_schema
 from clinlake.sinks.archive import write_raw_archive
 from clinlake.sinks.tables import Lakehouse
@@ -27,6 +28,7 @@ from clinlake.sources.tables import bronze_table, read_table
 from clinlake.streaming.bronze_ingest import BRONZE_ENTRY_SCHEMA, run_ingest
 
 PAGES = "bundle_pages"
+EXCHANGE = "server_exchange"
 GOLD_TABLE = "patient_summary"
 HISTORY_TABLE = "patient_history"
 LOG_TABLE = "extract_log"
@@ -62,25 +64,29 @@ class RefreshInputs:
 
 def _log_outcomes(parsed: DataFrame, ctx: RunContext, log: DataFrame, lake: Lakehouse, resources,
                   failed: str | None = None) -> None:
-    """Append one run-log row per resource with its true outcome.
+    """Append one run-log row per resource with the bound it started from and its true outcome.
 
     A resource is FAILED if one of its pages could not be fetched or parsed, or
-    if its refresh failed; it then keeps its bound.
+    if its refresh failed; it then keeps its bound.  A repeated run is not logged again.
     """
+    log = with_logged(log, lake)
+    bounds = I.successful_bounds(log).select("resource", F.col("incremental_from").cast("string"))
+    logged = log.where(F.col("run_id") == ctx.run_id).select("resource")
     pages = I.fetched_pages(I.distinct_pages(parsed.where(F.col("resource").isin(*resources))))
     stats = I.run_outcomes(pages).groupBy("resource").agg(
         F.bool_or(F.col("status") == I.FAILED).alias("broken"),
         F.sum("pages_fetched").alias("last_page"), F.sum("records_fetched").alias("total_records"))
     broken = F.coalesce("broken", F.lit(False)) | F.coalesce(F.col("resource") == F.lit(failed), F.lit(False))
-    rows = I.resource_list(log.sparkSession, resources).join(stats, "resource", "left").select(
+    rows = (I.resource_list(log.sparkSession, resources).join(logged, "resource", "left_anti")
+            .join(stats, "resource", "left").join(bounds, "resource", "left")).select(
         F.lit(ctx.run_id).alias("run_id"), "resource",
         F.lit(ctx.run_ts).cast("timestamp").alias("started_at"),
         F.lit(ctx.run_ts.isoformat()).alias("last_successful_run"),
-        F.lit(None).cast("string").alias("incremental_from"),
+        "incremental_from",
         F.coalesce("last_page", F.lit(0)).cast("bigint").alias("last_page"),
         F.coalesce("total_records", F.lit(0)).cast("bigint").alias("total_records"),
         F.when(broken, F.lit(I.FAILED)).otherwise(F.lit(I.SUCCESS)).alias("status"))
-    lake.append(next_log_ids(with_logged(log, lake), rows).select(*I.LOG_COLUMNS), "raw", LOG_TABLE)
+    lake.append(next_log_ids(log, rows).select(*I.LOG_COLUMNS), "raw", LOG_TABLE)
 
 
 def _merge_history(spark: SparkSession, lake: Lakehouse, resource: str, silver_rows: DataFrame,
@@ -105,7 +111,7 @@ def _merge_history(spark: SparkSession, lake: Lakehouse, resource: str, silver_r
 
 
 def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: RunContext,
-            versioned: tuple[str, ...] = ("Patient",)) -> DataFrame:
+            versioned: tuple[str, ...] = ("Patient",), load_ts: datetime | None = None) -> DataFrame:
     """Extraction bookkeeping, bronze, silver, history and gold for all resources in turn.
 
     The fetched pages are archived by resource, date and run in one write;
@@ -115,7 +121,7 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
     time (``versioned`` names further entities whose history is kept the
     same way) and the gold table is overwritten.  The run log gets one row
     per resource; the first failing resource is logged as FAILED and stops
-    the run.
+    the run.  ``load_ts`` stamps the gold rows, by default with the run time.
     """
     parsed = bundles.parse_pages(inputs.pages)
     write_raw_archive(inputs.pages, f"{lake.root}/archive")
@@ -157,11 +163,58 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
         seed = inputs.history if resource == "Patient" else None
         _merge_history(spark, lake, resource, silver_tables[resource], seed, ctx)
     summary = gold.patient_summary(silver_tables["Patient"], silver_tables["Encounter"],
-                                   silver_tables["Observation"], silver_tables["Condition"], ctx.run_ts)
+                                   silver_tables["Observation"], silver_tables["Condition"],
+                                   load_ts or ctx.run_ts)
     lake.overwrite(summary, "gold", GOLD_TABLE)
     return lake.read("gold", GOLD_TABLE)
 
 
+def _empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows of ``schema``, in a form that the optimizer removes from unions and joins."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).where(F.lit(False)).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+
+
+def _first_load(spark: SparkSession, pages: DataFrame) -> RefreshInputs:
+    """Pages to refresh from when no tables are stored outside the lakehouse."""
+    return RefreshInputs(pages, _empty(spark, I.LOG_SCHEMA),
+                         {r: _empty(spark, specs.bronze_schema(r)) for r in RESOURCES}, _empty(spark, stored_schema()))
+
+
+def fetch_and_refresh(spark: SparkSession, base_url: str, lake: Lakehouse, run_ts: datetime | None = None,
+                      **fetching) -> DataFrame:
+    """Fetch what the live server has changed since each resource's bound, refresh every layer, return gold.
+
+    The first call on a lakehouse is an initial load; later ones are incremental.  ``fetching`` goes to
+    :func:`clinlake.plans.extract.live_pages`.
+    """
+    use_utc(spark)
+    ctx = RunContext.start(run_ts)
+    log = with_logged(_empty(spark, I.LOG_SCHEMA), lake)
+    return refresh(spark, _first_load(spark, live_pages(spark, log, base_url, ctx, **fetching)), lake, ctx)
+
+
+def replay_exchange(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
+                    lakehouse: Lakehouse | None = None) -> DataFrame:
+    """Build a lake from recorded server answers: a first load, then each incremental run, from fetch to gold.
+
+    A run that failed for a resource leaves its bound, so the next run asks again; pages that were answered
+    are loaded all the same.  ``run_ts`` stamps the gold rows.  Repeating the job on its lakehouse adds nothing.
+    """
+    use_utc(spark)
+    lake = lakehouse or Lakehouse.isolated(spark, "exchange")
+    shared_work_dir(spark, "exchange")  # makes sure that there is a checkpoint folder
+    exchange = read_table(spark, source_dir, EXCHANGE)
+    pages = I.answered_pages(exchange)
+    starts = exchange.groupBy("run_id").agg(F.min(F.unix_micros("requested_at")).alias("start")).orderBy("start", "run_id")
+    out = None
+    for run in starts.collect():  # runs depend on the one before
+        ctx = RunContext.start(datetime.fromtimestamp(run.start / 1e6, timezone.utc), run.run_id)
+        inputs = _first_load(spark, pages.where(F.col("run_id") == run.run_id).checkpoint(eager=True))
+        out = refresh(spark, inputs, lake, ctx, load_ts=run_ts)
+    return out if out is not None else refresh(spark, _first_load(spark, pages), lake, RunContext.start(run_ts))
+
+
 def end_to_end(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
                lakehouse: Lakehouse | None = None, full_refresh: bool = False,
                versioned: tuple[str, ...] = ("Patient",)) -> DataFrame:
@@ -264,3 +317,7 @@ all_rows AS ({_STORED_ROWS}
     UNION ALL SELECT resource, NULL AS row_hash, load_timestamp, id, lu, gender, birth_text, country_text,
                      subject_ref FROM page_rows),
 {_gold_from('all_rows', 'row_hash')}"""
+
+EXCHANGE_SQL = f"""WITH bundle_pages AS (SELECT exchange_id AS page_id, resource, requested_at AS fetched_at,
+       CASE WHEN status = 200 THEN body END AS body FROM server_exchange),
+{_page_entity_rows()}, {_gold_from('page_rows', 'page_id')}"""

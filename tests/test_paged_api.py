@@ -8,11 +8,15 @@ import os
 import tempfile
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from clinlake.context import INITIAL_LOAD_DATE
-from clinlake.plans import extract
+from clinlake.plans import extract, pipeline
 from clinlake.sinks.tables import Lakehouse
 from clinlake.sources.paged_api import full_url, plan_slices, read_pages, url_key
+from tests.conftest import assert_matches_sql
 
 BASE = "https://records.example.test/api"
 
@@ -94,3 +98,34 @@ def test_live_fetch_archives_and_logs_each_resource(spark):
                    "Observation": ("SUCCESS", 1, 0), "Condition": ("SUCCESS", 1, 0)}
     assert lake.read("raw", "extract_log").count() == 4
     assert spark.read.parquet(f"{lake.root}/archive").count() == 5
+
+
+def test_live_fetch_reaches_gold_and_continues_from_its_bound(spark):
+    # made-up server answers for the test: a first load, then one changed patient
+    folder = tempfile.mkdtemp(prefix="server-")
+    first = dt.datetime(2026, 8, 6, tzinfo=dt.timezone.utc)
+    lake = Lakehouse.isolated(spark, "live-gold")
+    for bound, run_ts, gender in ((None, first, "male"), (first, first + dt.timedelta(days=1), "female")):
+        for resource in ("Patient", "Encounter", "Observation", "Condition"):
+            params = plan_slices({resource: bound}, run_ts, INITIAL_LOAD_DATE, 1, 20)[0]["params"]
+            entry = ('{"resource": {"resourceType": "Patient", "id": "p1", "gender": "%s", "meta": {"lastUpdated": "%s"}}}'
+                     % (gender, run_ts.isoformat())) if resource == "Patient" else ""
+            save(folder, full_url(f"{BASE}/{resource}", params), '{"resourceType": "Bundle", "entry": [%s]}' % entry)
+        gold = pipeline.fetch_and_refresh(spark, BASE, lake, run_ts, slices_per_resource=1, page_size=20,
+                                          transport="files", folder=folder)
+        assert [(r.patient_id, r.gender.lower()) for r in gold.collect()] == [("p1", gender)]
+    assert {r.status for r in lake.read("raw", "extract_log").collect()} == {"SUCCESS"}
+
+
+def test_recorded_runs_build_a_lake_once(spark, sf001, tmp_path):
+    exchange = pq.read_table(f"{sf001}/server_exchange.parquet")
+    runs = sorted(set(exchange["run_id"].to_pylist()))[:2]
+    pq.write_table(exchange.filter(pc.is_in(exchange["run_id"], pa.array(runs))), tmp_path / "server_exchange.parquet")
+    lake = Lakehouse.isolated(spark, "exchange")
+    stored = []
+    for _ in range(2):
+        gold = pipeline.replay_exchange(spark, str(tmp_path), lakehouse=lake)
+        assert_matches_sql(gold, str(tmp_path), pipeline.EXCHANGE_SQL)
+        stored.append([lake.read("bronze", "patient").count(), lake.read("silver", "patient_history").count(),
+                       lake.read("raw", "extract_log").count()])
+    assert stored[0] == stored[1] and stored[0][2] == 8
