@@ -63,15 +63,16 @@ class RefreshInputs:
 
 
 def _log_outcomes(parsed: DataFrame, ctx: RunContext, log: DataFrame, lake: Lakehouse, resources,
-                  failed: str | None = None) -> None:
+                  failed: str | None = None, log_repeats: bool = True) -> None:
     """Append one run-log row per resource with the bound it started from and its true outcome.
 
     A resource is FAILED if one of its pages could not be fetched or parsed, or
-    if its refresh failed; it then keeps its bound.  A repeated run is not logged again.
+    if its refresh failed; it then keeps its bound.  Without
+    ``log_repeats`` a run id that is already logged is not logged again.
     """
     log = with_logged(log, lake)
     bounds = I.successful_bounds(log).select("resource", F.col("incremental_from").cast("string"))
-    logged = log.where(F.col("run_id") == ctx.run_id).select("resource")
+    logged = log.where((F.col("run_id") == ctx.run_id) & F.lit(not log_repeats)).select("resource")
     pages = I.fetched_pages(I.distinct_pages(parsed.where(F.col("resource").isin(*resources))))
     stats = I.run_outcomes(pages).groupBy("resource").agg(
         F.bool_or(F.col("status") == I.FAILED).alias("broken"),
@@ -111,7 +112,8 @@ def _merge_history(spark: SparkSession, lake: Lakehouse, resource: str, silver_r
 
 
 def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: RunContext,
-            versioned: tuple[str, ...] = ("Patient",), load_ts: datetime | None = None) -> DataFrame:
+            versioned: tuple[str, ...] = ("Patient",), load_ts: datetime | None = None,
+            log_repeats: bool = True) -> DataFrame:
     """Extraction bookkeeping, bronze, silver, history and gold for all resources in turn.
 
     The fetched pages are archived by resource, date and run in one write;
@@ -121,7 +123,8 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
     time (``versioned`` names further entities whose history is kept the
     same way) and the gold table is overwritten.  The run log gets one row
     per resource; the first failing resource is logged as FAILED and stops
-    the run.  ``load_ts`` stamps the gold rows, by default with the run time.
+    the run.  ``load_ts`` stamps the gold rows, by default with the run time;
+    without ``log_repeats`` a repeated run keeps its first log rows.
     """
     parsed = bundles.parse_pages(inputs.pages)
     write_raw_archive(inputs.pages, f"{lake.root}/archive")
@@ -155,9 +158,9 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
             silver_tables[resource] = lake.read("silver", spec.table)
             done.append(resource)
         except Exception:
-            _log_outcomes(parsed, ctx, inputs.log, lake, [*done, resource], failed=resource)
+            _log_outcomes(parsed, ctx, inputs.log, lake, [*done, resource], resource, log_repeats)
             raise
-    _log_outcomes(parsed, ctx, inputs.log, lake, RESOURCES)
+    _log_outcomes(parsed, ctx, inputs.log, lake, RESOURCES, log_repeats=log_repeats)
     # Merge into the lakehouse's own histories once they exist; the stored patient table seeds its one.
     for resource in dict.fromkeys(("Patient", *versioned)):
         seed = inputs.history if resource == "Patient" else None
@@ -211,7 +214,7 @@ def replay_exchange(spark: SparkSession, source_dir: str, run_ts: datetime = DEF
     for run in starts.collect():  # runs depend on the one before
         ctx = RunContext.start(datetime.fromtimestamp(run.start / 1e6, timezone.utc), run.run_id)
         inputs = _first_load(spark, pages.where(F.col("run_id") == run.run_id).checkpoint(eager=True))
-        out = refresh(spark, inputs, lake, ctx, load_ts=run_ts)
+        out = refresh(spark, inputs, lake, ctx, load_ts=run_ts, log_repeats=False)
     return out if out is not None else refresh(spark, _first_load(spark, pages), lake, RunContext.start(run_ts))
 
 
