@@ -2,20 +2,20 @@
 
 A token sequence is the encoding of its bytes exactly when each pair of
 neighbours is, so the encoder needs no merge loop: it walks the bytes of a piece
-with every token that may still be growing, and at each position exactly one
-token can end there whose predecessor allows it. Sets of growing tokens become
-states of a deterministic transducer when a text first reaches them, and each
-move names the token that can end there. Where no earlier token is still growing,
-all tokens up to that byte are certain, and long pieces emit them at once.
+with every token that may still be growing. Sets of growing tokens become states
+of a deterministic transducer when a text first reaches them, and each state names
+the tokens that can end there; the token before allows exactly one of them. Where
+no earlier token is still growing, all tokens up to that byte are certain, and long
+pieces emit them at once.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
-import marshal
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -36,9 +36,9 @@ _NEAR = re.compile(f" ?[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[{_NUMBERS}]+| ?[^{
                    f"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 _FAR = re.compile("[^\x00-ɏ]")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: Pieces whose encoding a task remembers, about 0.8 KB each with all that belongs to them. Further ones pass
-#: through the transducer each time. Half as many states are kept before they are made anew.
-REMEMBERED = 300_000
+#: Pieces whose encoding a task remembers, about 0.3 KB each with all that belongs to them. Further ones pass
+#: through the transducer each time.
+REMEMBERED = 800_000
 #: Bytes of a piece from which on its tokens are emitted before its end.
 LONG = 256
 #: UTF-8 bytes encoded at once.
@@ -60,8 +60,21 @@ def read_ranks(path: str) -> list[bytes]:
     return tokens
 
 
+class Pieces(dict[str, bytes]):
+    """Packed token ids by piece. A piece that is not remembered is encoded when it is looked up."""
+
+    def __init__(self, transducer: Transducer):
+        self.transducer = transducer
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("i", self.transducer.encode_piece(piece.encode())).tobytes()
+        if len(self) < self.transducer.remembered and len(piece) < 64:
+            self[piece] = ids
+        return ids
+
+
 class Transducer:
-    """Encodes pieces. A growing token is its trie node, followed in a state by the token before it (-1: none)."""
+    """Encodes pieces. A growing token is its trie node, and a state the longest of them, which implies the others."""
 
     def __init__(self, tokens: list[bytes], remembered: int = REMEMBERED):
         self.tokens, self.remembered = tokens, remembered
@@ -77,18 +90,12 @@ class Transducer:
                     self.next.append({})
                 node = self.next[node][byte]
             self.ends[node] = rank
-        self.pieces: dict[str, tuple[int, ...]] = {}
-        self._forget_states()
+        self.pieces = Pieces(self)
+        self.growing: dict[int, tuple[int, ...]] = {0: ()}  # by state, longest first; those that no byte continues are left out
+        self.ending: dict[int, tuple[int, ...]] = {}
+        self.moves: dict[int, int] = {}
         self.pairs: dict[int, bool] = {}
         self.parts: dict[int, tuple[int, int] | None] = {}
-        self.edges: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-
-    def _forget_states(self) -> None:
-        # Packed into bytes: a state is read again only when a text leaves it by a new way.
-        self.states: list[bytes] = [marshal.dumps((0, -1), 2)]
-        self.numbers = {self.states[0]: 0}
-        self.settled: set[int] = set()  # states in which only the next token grows
-        self.moves: dict[int, tuple[int, int]] = {}
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``: what merging its bytes gives just before the last merge."""
@@ -101,101 +108,68 @@ class Transducer:
             self.parts[token] = (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
         return self.parts[token]
 
-    def _edge(self, token: int, side: int) -> list[tuple[int, int, int]]:
-        """(token, made, used up) for each token that stands at one side of ``token`` while its bytes merge."""
-        key = (token, side)
-        if key not in self.edges:
-            out, used = [], 1 << 60
-            while True:
-                halves = self._halves(token)
-                out.append((token, token if halves else -1, used))
-                if not halves:
-                    break
-                token, used = halves[side], token
-            self.edges[key] = out
-        return self.edges[key]
-
     def allowed(self, left: int, right: int) -> bool:
-        """Whether ``right`` can follow ``left``: while both merge, no merge of lower rank reaches across; -1 starts a piece."""
-        if left < 0:
-            return True
-        key = left << 20 | right
-        found = self.pairs.get(key)
-        if found is None:
-            if len(self.pairs) >= self.remembered:
-                self.pairs.clear()
-            tokens, ranks = self.tokens, self.ranks
-            found = True
-            for a, a_made, a_used in self._edge(left, 1):
-                for b, b_made, b_used in self._edge(right, 0):
-                    if a_made < b_used and b_made < a_used:  # they stand side by side for a while
-                        across = ranks.get(tokens[a] + tokens[b])
-                        if across is not None and across < a_used and across <= b_used:
-                            found = False
-            self.pairs[key] = found
-        return found
-
-    def _move(self, state: int, byte: int) -> tuple[int, int]:
-        """The state after ``byte``, and the token that ends with it if a token does."""
-        growing = iter(marshal.loads(self.states[state]))
+        """Whether ``right`` can follow ``left``: while both merge, no merge of lower rank reaches across."""
+        if len(self.pairs) >= self.remembered:
+            self.pairs.clear()
+        key, used = left << 20 | right, 1 << 60
+        while True:  # takes the merges back, the latest first; of two equal ones the left one was earlier
+            across = self.ranks.get(self.tokens[left] + self.tokens[right], used)
+            inner, outer = self._halves(left), self._halves(right)
+            if across < used or not (inner or outer):
+                break
+            if outer and (right >= left or not inner):
+                used, right = right + 1, outer[0]
+            else:
+                used, left = left, inner[1]
+        self.pairs[key] = across >= used
+        return across >= used
+
+    def _move(self, state: int, byte: int) -> int:
+        """The state after ``byte``."""
         follow, ends = self.next, self.ends
-        grown, ended = [], -1
-        for node, before in zip(growing, growing):
-            node = follow[node].get(byte)
-            if node is None:
-                continue
-            if ended < 0 and node in ends and self.allowed(before, ends[node]):
-                ended = ends[node]
-            if follow[node]:
-                grown += (node, before)
-        grown += (0, ended)
-        key = marshal.dumps(tuple(grown), 2)
-        number = self.numbers.get(key)
-        if number is None:
-            number = self.numbers[key] = len(self.states)
-            self.states.append(key)
-            if len(grown) == 2:
-                self.settled.add(number)
-        return number, ended
+        nodes = [follow[node][byte] for node in (*self.growing[state], 0) if byte in follow[node]]
+        if nodes[0] not in self.growing:
+            self.growing[nodes[0]] = tuple(node for node in nodes if follow[node])
+            self.ending[nodes[0]] = tuple(ends[node] for node in nodes if node in ends)
+        if len(self.moves) >= self.remembered:
+            self.moves.clear()
+        self.moves[state << 8 | byte] = nodes[0]
+        return nodes[0]
 
     def _emitted(self, ended: list[int]) -> list[int]:
-        """The tokens that lead to the last byte, from the token that can end at each byte."""
-        out, at = [], len(ended)
+        """The tokens that lead to the last byte, from the token that can end at each byte; the first was emitted before."""
+        out, at = [], len(ended) - 1
         while at:
-            out.append(ended[at - 1])
+            out.append(ended[at])
             at -= self.lengths[out[-1]]
         return out[::-1]
 
-    def encode_piece(self, piece: bytes) -> tuple[int, ...]:
+    def encode_piece(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
         if whole is not None:
-            return (whole,)
-        if len(self.states) >= self.remembered // 2:
-            self._forget_states()
-        state, out, ended, moves = 0, [], [], self.moves
+            return [whole]
+        moves, pairs, ending, lengths = self.moves, self.pairs, self.ending, self.lengths
+        state, out, ended = 0, [], [-1]
         for byte in piece:
-            key = state << 8 | byte
-            move = moves.get(key)
-            if move is None:
-                move = moves[key] = self._move(state, byte)
-            state = move[0]
-            ended.append(move[1])
-            if len(ended) > LONG and state in self.settled:
+            state = moves.get(state << 8 | byte) or self._move(state, byte)
+            for token in ending[state]:
+                before = ended[-lengths[token]]
+                if before < 0:
+                    break
+                fits = pairs.get(before << 20 | token)
+                if fits or fits is None and self.allowed(before, token):
+                    break
+            ended.append(token)
+            if len(ended) > LONG and not self.growing[state]:
                 out += self._emitted(ended)
-                ended.clear()
-        return (*out, *self._emitted(ended))
+                ended = [token]
+        return out + self._emitted(ended)
 
-    def encode(self, text: str, split: regex.Pattern) -> list[int]:
-        out, pieces = [], self.pieces
+    def encode(self, text: str, split: regex.Pattern) -> np.ndarray:
         near = split.pattern == PATTERN and not _FAR.search(text)
-        for piece in (_NEAR if near else split).findall(text):
-            ids = pieces.get(piece)
-            if ids is None:
-                ids = self.encode_piece(piece.encode())
-                if len(pieces) < self.remembered and len(piece) < 64:
-                    pieces[piece] = ids
-            out += ids
-        return out
+        found = (_NEAR if near else split).findall(text)
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, found)), np.int32)
 
 
 _TRANSDUCERS: dict[tuple[str, int], Transducer] = {}
@@ -230,7 +204,7 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", pattern: str = PA
 
     def compute(batch):
         transducer, split = _transducer(ranks_path, vocabulary, remembered), regex.compile(pattern)
-        found = [np.array(transducer.encode(t.decode(), split), np.int32) for t in texts(batch, text)]
+        found = [transducer.encode(t.decode(), split) for t in texts(batch, text)]
         offsets = np.zeros(len(found) + 1, np.int32)
         np.cumsum([len(x) for x in found], out=offsets[1:])
         return [pa.ListArray.from_arrays(offsets, np.concatenate(found) if found else np.array([], np.int32))]
