@@ -145,21 +145,28 @@ def stored_schema() -> str:
 
 
 def incremental(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
-    """Apply only the bronze loads newer than the history's latest version start.
+    """Apply only the bronze loads that the patient history has not absorbed yet; return the whole history.
 
-    A rerun on its own output finds no pending load newer than what it
-    applied, so it adds nothing.  The applied loads are recorded in their
-    own table next to the history.
+    The lakehouse's own history is continued once it exists; the stored one
+    seeds it.  Applied loads are recorded in a table next to it, after the
+    history: a run that is lost in between applies its loads again, which
+    changes nothing.  Without pending loads nothing is written.
     """
-    hist = stored_history(spark, source_dir).select(*H.HISTORY_COLUMNS).distinct()
-    watermark = hist.agg(F.max("effective_from")).scalar()
-    batches = patient_batches(bronze_table(spark, source_dir, "Patient"))
-    pending = batches.where(watermark.isNull() | (F.col("batch_ts") > watermark))
-    out = H.apply_batches(hist, pending)
+    stored = stored_history(spark, source_dir)
     lake = lakehouse or Lakehouse.isolated(spark, "history")
-    lake.overwrite(out, "silver", HISTORY_TABLE)
-    lake.append(pending.select(F.col("batch_ts").alias("load_timestamp")).distinct(),
-                "silver", APPLIED_LOADS_TABLE)
+    started = lake.exists("silver", HISTORY_TABLE)
+    hist = (lake.read("silver", HISTORY_TABLE) if started else stored).select(*H.HISTORY_COLUMNS).distinct()
+    absorbed = hist.select("effective_from")
+    if lake.exists("silver", APPLIED_LOADS_TABLE):
+        absorbed = absorbed.union(lake.read("silver", APPLIED_LOADS_TABLE).select("load_timestamp"))
+    last = absorbed.agg(F.max(F.unix_micros("effective_from")).alias("last")).first().last
+    pending = bronze_table(spark, source_dir, "Patient")
+    if last is not None:
+        pending = pending.where(F.col("load_timestamp") > F.timestamp_micros(F.lit(last)))
+    loads = pending.select("load_timestamp").distinct()
+    if not (started and loads.isEmpty()):
+        lake.overwrite(H.apply_batches(hist, patient_batches(pending)), "silver", HISTORY_TABLE)
+        lake.append(loads, "silver", APPLIED_LOADS_TABLE)
     return lake.read("silver", HISTORY_TABLE)
 
 

@@ -8,17 +8,20 @@ import os
 import tempfile
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from clinlake.context import RunContext, path_exists
 from clinlake.functions.fingerprint import row_digest
 from clinlake.operators import bundles, ingest
-from clinlake.plans import DEFAULT_RUN_TS, extract, pages, pipeline, storage
+from clinlake.plans import DEFAULT_RUN_TS, extract, history, pages, pipeline, storage
 from clinlake.sinks.tables import Lakehouse
 from clinlake.sources.tables import read_table
 from clinlake.streaming.bronze_ingest import run_ingest
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, spark_rows
 
 
 def test_full_reload_matches_reference_sql(spark, sf001):
@@ -58,6 +61,22 @@ def test_jobs_share_one_lakehouse(spark, odd):
     assert bound.astimezone(dt.timezone.utc) == DEFAULT_RUN_TS
 
 
+def test_incremental_history_resumes_after_the_last_applied_load(spark, odd, tmp_path):
+    bronze = pq.read_table(os.path.join(odd, "bronze_patient.parquet"))
+    early = dt.datetime(2026, 7, 20, tzinfo=dt.timezone.utc)
+    pq.write_table(bronze.filter(pc.less(bronze["load_timestamp"], pa.scalar(early, bronze.schema.field("load_timestamp").type))),
+                   tmp_path / "bronze_patient.parquet")
+    os.symlink(os.path.join(odd, "patient_history.parquet"), tmp_path / "patient_history.parquet")
+    lake = Lakehouse.isolated(spark, "resume-test")
+    first = spark_rows(history.incremental(spark, str(tmp_path), lakehouse=lake))
+    early_loads = lake.read("silver", history.APPLIED_LOADS_TABLE).count()
+    whole = spark_rows(history.incremental(spark, odd, lakehouse=lake))
+    assert whole == spark_rows(history.incremental(spark, odd)) != first
+    assert spark_rows(history.incremental(spark, odd, lakehouse=lake)) == whole
+    loads = [r[0] for r in lake.read("silver", history.APPLIED_LOADS_TABLE).collect()]
+    assert len(loads) == len(set(loads)) > early_loads > 0
+
+
 def test_cap_counts_pages_and_not_their_numbers(spark):
     # made-up slice whose third page was never archived
     pages_read = spark.createDataFrame(
