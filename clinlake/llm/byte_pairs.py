@@ -38,7 +38,7 @@ _FAR = re.compile("[^\x00-ɏ]")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces whose encoding a task remembers, about 0.3 KB each with all that belongs to them. Further ones pass
 #: through the transducer each time.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 #: Bytes of a piece from which on its tokens are emitted before its end.
 LONG = 256
 #: UTF-8 bytes encoded at once.
