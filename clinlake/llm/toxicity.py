@@ -185,8 +185,8 @@ def learn_markers(docs: DataFrame, labels: DataFrame, model, id_column: str = "d
     spark = docs.sparkSession
     order = [F.xxhash64(id_column), F.col(id_column)]
     labels = labels.filter(F.col(id_column).isNotNull() & F.col("toxic").isin(0, 1)).select(id_column, "toxic")
-    clean = labels.filter("toxic = 0")
-    chosen = labels.filter("toxic = 1").orderBy(*order).limit(TOXIC_ROWS).unionByName(clean.orderBy(*order).limit(CLEAN_ROWS))
+    toxic, clean = labels.filter("toxic = 1"), labels.filter("toxic = 0")
+    chosen = toxic.orderBy(*order).limit(TOXIC_ROWS).unionByName(clean.orderBy(*order).limit(CLEAN_ROWS))
     rows = docs.select(id_column, text).join(F.broadcast(chosen), id_column)  # TOXIC_ROWS + CLEAN_ROWS at most
     result = T.StructType([T.StructField("markers", T.ArrayType(T.StringType()))])
 
@@ -199,7 +199,8 @@ def learn_markers(docs: DataFrame, labels: DataFrame, model, id_column: str = "d
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if not sizes.get(1):
         return {}
-    weight = max(1.0, clean.count() / CLEAN_ROWS)  # each clean row stands for so many
+    # each row stands for so many labels; a clean one counts as much as ``weight`` toxic ones
+    weight = max(1.0, clean.count() / CLEAN_ROWS) / max(1.0, toxic.count() / TOXIC_ROWS)
     counts = (rows.select("toxic", F.explode("markers").alias("marker")).groupBy("marker")
               .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
               .filter((F.col("toxic") >= 2) & (F.col("toxic") > 4 * weight * F.col("clean")))

@@ -212,6 +212,16 @@ def test_disguised_insults_are_restored_and_scored(spark, empty):
     assert {r.score for r in toxicity.score_texts(df, none).collect()} == {0.0}
 
 
+def test_markers_do_not_depend_on_how_many_labels_are_sampled(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TOXIC_ROWS", 40)
+    monkeypatch.setattr(toxicity, "CLEAN_ROWS", 40)
+    # made-up texts: all toxic ones and a tenth of the clean ones hold the insult
+    rows = [(i, f"river stone {i} " + ("idiot" if i % 2 or i % 20 == 0 else "garden"), i % 2) for i in range(800)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity.score_texts(df.select("doc_id", "text"), df.select("doc_id", "toxic"))
+    assert all((r.score >= 0.5) == ("idiot" in r.text) for r in got.collect())
+
+
 def test_held_out_labels_are_predicted(spark, odd):
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{odd}/labels.parquet").collect()}
     rows = [r for r in toxicity.toxicity_report(spark, odd).collect() if r.held_out and labels.get(r.doc_id) is not None]
