@@ -3,8 +3,10 @@
 Characters that stand for letters, letters set apart and letters repeated turn a word
 into a lattice of possible originals. A Viterbi search takes the path that a
 character language model of the corpus and the costs of each disguise make likeliest.
-The restored text is then scored by word beginnings that mark toxic texts, learned
-from labelled rows.
+Slighter signs, such as a doubled letter or a break within a word, are common in plain
+texts too; there the likelier reading is added to the text and replaces nothing. The
+restored text is then scored by word beginnings that mark toxic texts, learned from
+labelled rows.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from dataclasses import dataclass, field
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +38,12 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "gb", "7":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
 #: Log probabilities of a lookalike, of a separator between letters, and of one more repetition.
 SWAPPED, APART, REPEATED, KEPT = -1.0, -0.5, -1.5, -3.0
+#: The same for a letter merely doubled, and for a single separator within a word.
+SLIGHT = -3.0
 
 _LIKE = "A-Za-z" + re.escape("".join(LOOKALIKES))
 _APART = re.compile(rf"(?:[{_LIKE}][ .*_-])+[{_LIKE}](?![^\W_])")
+_LIKES = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]+")
 _SPACE = re.compile(r"\s")
 _WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of word beginnings that can be markers; a whole word ends with a space.
@@ -58,6 +64,7 @@ FOLD = _fold()
 #: Bits for each character: letter, lookalike, separator, white space.
 _KINDS = np.array([(FOLD[c] > 0) | (chr(c) in LOOKALIKES) << 1 | (chr(c) in " .*_-") << 2 | chr(c).isspace() << 3
                    for c in range(len(FOLD))] + [0], np.uint8)
+_CODES = np.append(FOLD, np.uint8(0))
 
 
 def _codes(text: str) -> np.ndarray:
@@ -139,9 +146,50 @@ def decode(disguised: str, model: np.ndarray) -> str:
     return max((score + float(model[history * LETTERS]), text) for history, (score, text) in best.items())[1]
 
 
+def slight_disguises(text: str, model: np.ndarray) -> tuple[list[str], list[str]]:
+    """Words that end in lookalikes; and words that are likelier without a doubled letter or a break inside, written without it."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    if len(points) < 2:
+        return [], []
+    near = np.minimum(points, len(FOLD))
+    kinds, codes = _KINDS[near], np.zeros(len(points) + 2 * ORDER - 2, np.int32)  # as if spaces stood around the text
+    codes[ORDER - 1 : 1 - ORDER] = _CODES[near]
+    own = codes[ORDER - 1 : 1 - ORDER]
+    letter = own > 0
+    doubled = np.flatnonzero((own[1:] == own[:-1]) & letter[1:]) + 1
+    breaks = np.flatnonzero(letter[:-2] & (kinds[1:-1] >> 2 & 1).astype(bool) & letter[2:]) + 1
+    at = np.concatenate([doubled, breaks])
+    # only the characters right after it are more or less likely without it
+    around = [codes[at + k] for k in range(2 * ORDER - 1)]
+    gain = np.full(len(at), SLIGHT, np.float32)
+    for sign, run in ((-1, around), (1, around[: ORDER - 1] + around[ORDER:])):
+        gram = run[0] * LETTERS**2 + run[1] * LETTERS + run[2]
+        for code in run[ORDER - 1 :]:
+            gram = gram % LETTERS ** (ORDER - 1) * LETTERS + code
+            gain += sign * model[gram]
+    out = at[gain > 0]
+    tails = np.flatnonzero(letter[:-1] & (kinds[1:] >> 1 & 1).astype(bool) & ~np.append(letter[2:], False)) + 1
+    if not len(out) and not len(tails):
+        return [], []
+    starts = np.append(-1, np.flatnonzero(~letter)) + 1
+    begins = starts[np.searchsorted(starts, tails, "right") - 1]
+    ended = [text[a : _LIKES.match(text, i).end()] for a, i in zip(begins.tolist(), tails.tolist(), strict=True)]
+    letter[out] = True  # a break left out ends no word
+    ends = np.append(np.flatnonzero(~letter), len(points))
+    words = np.unique(np.searchsorted(ends, out))
+    left = np.ones(len(points), bool)
+    left[out] = False
+    closed = ["".join(compress(text[a:b], left[a:b].tolist()))
+              for a, b in zip(np.where(words > 0, ends[words - 1] + 1, 0).tolist(), ends[words].tolist(), strict=True)]
+    return ended, closed
+
+
 @dataclass
 class Restorer:
-    """Puts the likeliest originals in place of disguised words; remembers those that it has decoded."""
+    """Puts the likeliest originals in place of disguised words; remembers those that it has decoded.
+
+    Words that are only slightly odd stay, and their likelier readings follow the text.
+    """
 
     model: np.ndarray
     known: dict[str, str] = field(default_factory=dict)
@@ -159,14 +207,19 @@ class Restorer:
                 while start > at and not text[start - 1].isspace():
                     start -= 1
                 end = space.start() if space else len(text)
-            word = text[start:end]
-            if word not in self.known:
-                if len(self.known) > 50_000:
-                    self.known.clear()
-                self.known[word] = decode(word, self.model)
-            out += [text[at:start], self.known[word]]
+            out += [text[at:start], self._original(text[start:end])]
             at = end
-        return "".join([*out, text[at:]])
+        restored = "".join([*out, text[at:]])
+        ended, closed = slight_disguises(restored, self.model)
+        originals = [original for word in ended if (original := self._original(word)) != word.lower()]
+        return " ".join([restored, *originals, *closed])
+
+    def _original(self, word: str) -> str:
+        if word not in self.known:
+            if len(self.known) > 50_000:
+                self.known.clear()
+            self.known[word] = decode(word, self.model)
+        return self.known[word]
 
 
 def markers_of(text: str) -> set[str]:

@@ -212,6 +212,25 @@ def test_disguised_insults_are_restored_and_scored(spark, empty):
     assert {r.score for r in toxicity.score_texts(df, none).collect()} == {0.0}
 
 
+def test_slightly_disguised_insults_are_scored(spark):
+    rng = random.Random(5)
+    plain = ["river", "stone", "light", "under", "garden", "window", "morning", "letter", "audio"]
+    rows = []
+    for i in range(300):  # made-up texts, a third of them with a mild insult
+        words = [rng.choice(plain) for _ in range(30)]
+        if i % 3 == 0:
+            words[rng.randrange(30)] = rng.choice(["idiot", "stupid"])
+        rows.append((i, " ".join(words), int(i % 3 == 0)))
+    disguised = ["idio7", "such an idio7.", "stuupid", "idiott river", "river st upid stone", "id iot", "stu-pid", "st up1d"]
+    clean = ["audio7", "letter!", "a letter under stone", "river light", "window-garden", "\U0001f600 a", "a!"]
+    rows += [(1000 + i, t, None) for i, t in enumerate(disguised)] + [(2000 + i, t, None) for i, t in enumerate(clean)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = {r.text: r.score for r in toxicity.score_texts(df.select("doc_id", "text"), df.select("doc_id", "toxic")).collect()}
+    assert all((got[text] >= 0.5) == bool(toxic) for _, text, toxic in rows[:300])
+    assert [t for t in disguised if got[t] < 0.5] == []
+    assert [t for t in clean if got[t] > 0] == []
+
+
 def test_markers_do_not_depend_on_how_many_labels_are_sampled(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "TOXIC_ROWS", 40)
     monkeypatch.setattr(toxicity, "CLEAN_ROWS", 40)
