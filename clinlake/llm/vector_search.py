@@ -29,21 +29,28 @@ SCALE = 1024
 FOUND = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("vec_id", T.LongType()), T.StructField("score", T.LongType())])
 
 
-def whole_vectors(df: DataFrame, id_column: str = "vec_id", vector: str = "embedding", scale: int = SCALE) -> DataFrame:
-    """(vec_id, v): floor(scale * x) of each component.
+def whole_vectors(df: DataFrame, id_column: str = "vec_id", vector: str = "embedding", scale: int = SCALE,
+                  length: int | None = None) -> DataFrame:
+    """(vec_id, v): floor(scale * x) of each component, for vectors of one length, by default the most frequent one.
 
-    Null ids and vectors, empty ones, those with null or non-finite components
-    and those shorter than the table's longest vector take no part. Scores are
-    exact while they stay below 2^53.
+    Null ids and vectors, empty ones and those with null or non-finite components
+    take no part. Scores are exact while they stay below 2^53.
     """
     x = F.transform(F.col(vector), lambda c: c.cast("double"))
-    good = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < math.inf))
-    rows = df.filter(F.col(id_column).isNotNull() & (F.size(vector) > 0) & good)
-    longest = rows.agg(F.max(F.size(vector))).first()[0] or 0
-    return rows.filter(F.size(vector) == longest).select(
+    rows = _finite(df, id_column, vector)
+    if length is None:
+        most = rows.groupBy(F.size(vector).alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+        length = most.length if most else 0
+    return rows.filter(F.size(vector) == length).select(
         F.col(id_column).cast("long").alias("vec_id"), F.transform(x, lambda c: F.floor(c * scale).cast("double")).alias("v"))
 
 
+def _finite(df: DataFrame, id_column: str, vector: str) -> DataFrame:
+    x = F.transform(F.col(vector), lambda c: c.cast("double"))
+    good = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < math.inf))
+    return df.filter(F.col(id_column).isNotNull() & (F.size(vector) > 0) & good)
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
@@ -141,6 +148,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, source_dir: str, every: int = 100) -> DataFrame:
-    """For each embedding whose id is divisible by ``every``: the ten others with the highest inner products."""
-    vectors = whole_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
-    return top_k(vectors, vectors.filter(F.col("vec_id") % every == 0))
+    """For each embedding whose id is divisible by ``every``: the ten others of its length with the highest inner products."""
+    table = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    asked = F.col("vec_id") % every == 0
+    lengths = (_finite(table, "vec_id", "embedding").groupBy(F.size("embedding").alias("length"))
+               .agg(F.count("*").alias("n"), F.count_if(asked).alias("asked")).filter("n > 1 and asked > 0").orderBy("length").collect())
+    found = None
+    for row in lengths:
+        vectors = whole_vectors(table, length=row.length)
+        part = top_k(vectors, vectors.filter(asked))
+        found = part if found is None else found.unionByName(part)
+    return found if found is not None else top_k(none := whole_vectors(table, length=0), none)
