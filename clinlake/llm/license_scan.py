@@ -24,12 +24,37 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 TEMPLATES = {
     "mit-notice": "[[this {4} is]] [[released]] [[licensed]] [[distributed]] under the [[terms of the]] mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-                 "associated documentation files the {1} to deal in the {1} without restriction",
+                 "associated documentation files the software to deal in the software without restriction including "
+                 "without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies "
+                 "of the software and to permit persons to whom the software is furnished to do so subject to the "
+                 "following conditions the above copyright notice and this permission notice [[including the next "
+                 "paragraph]] shall be included in all copies or substantial portions of the software the software is "
+                 "provided as is without warranty of any kind express or implied including but not limited to the "
+                 "warranties of merchantability fitness for a particular purpose and noninfringement in no event shall "
+                 "{12} be liable for any claim damages or other liability whether in an action of contract tort or "
+                 "otherwise arising from out of or in connection with the software or the use or other dealings in the "
+                 "software",
     "apache-2.0-notice": "licensed under the apache license version 2 0 [[the license]]",
     "gpl-notice": "[[released]] [[licensed]] [[distributed]] under the [[terms of the]] [[gnu]] general public license "
                   "[[as published by the free software foundation]] [[either]] [[version {1}]]",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted "
-                 "provided that the following conditions are met",
+                 "provided that the following conditions are met {1} redistributions of source code must retain the above "
+                 "copyright notice this list of conditions and the following disclaimer {1} redistributions in binary form "
+                 "must reproduce the above copyright notice this list of conditions and the following disclaimer in the "
+                 "documentation and or other materials provided with the distribution [[{1} neither the name of {12} nor "
+                 "the names of {3} contributors may be used to endorse or promote products derived from this software "
+                 "without specific prior written permission]] this software is provided by {12} as is and any express or "
+                 "implied warranties including but not limited to the implied warranties of merchantability and fitness "
+                 "for a particular purpose are disclaimed in no event shall {12} be liable for any direct indirect "
+                 "incidental special exemplary or consequential damages including but not limited to procurement of "
+                 "substitute goods or services loss of use data or profits or business interruption however caused and on "
+                 "any theory of liability whether in contract strict liability or tort including negligence or otherwise "
+                 "arising in any way out of the use of this software even if advised of the possibility of such damage",
+    "cc-notice": "licensed under [[a]] [[the]] cc by [[nc]] [[sa]] [[nd]] [[4 0]] [[3 0]] [[2 5]] [[2 0]] [[1 0]] "
+                 "[[international]] [[unported]] [[license]]",
+    "cc-long-notice": "licensed under [[a]] [[the]] creative commons attribution [[noncommercial]] [[non commercial]] "
+                      "[[sharealike]] [[share alike]] [[noderivatives]] [[noderivs]] [[no derivatives]] [[4 0]] [[3 0]] "
+                      "[[2 5]] [[2 0]] [[1 0]] [[international]] [[unported]] [[public]] [[license]]",
 }
 
 RESULTS = T.StructType([

@@ -183,6 +183,21 @@ def test_license_phrases_and_templates(spark, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_creative_commons_notices_and_whole_grants():
+    automata = {name: license_scan.TemplateAutomaton(markup) for name, markup in license_scan.TEMPLATES.items()}
+
+    def found(text):
+        return {name: end for name, automaton in automata.items() for _, end in automaton.matches(plain_words(text.encode()))}
+
+    assert found("Licensed under CC BY-NC 4.0.") == {"cc-notice": 7}
+    assert found("licensed under a Creative Commons Attribution-ShareAlike 4.0 International License") == {"cc-long-notice": 11}
+    for name in ("mit-grant", "bsd-grant"):
+        whole = re.sub(r"\{\d+\}", "holder", license_scan.TEMPLATES[name]).replace("[[", "").replace("]]", "")
+        assert name in found(whole)
+        assert name not in found(whole.replace("above copyright notice", "above notice"))
+        assert name not in found(" ".join(whole.split()[:40]))
+
+
 def test_template_regions():
     automaton = license_scan.TemplateAutomaton("copyright {2} all [[of the]] rights")
     for text, ends in (("copyright all rights", 3), ("copyright a b all rights", 5), ("copyright a b c all rights", None),
