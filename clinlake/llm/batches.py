@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import gc
+from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,25 @@ def texts(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return pc.fill_null(batch.column(column).cast(pa.binary()), b"").to_pylist()
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that a slice holds about ``limit`` bytes of ``column``, and one row at least."""
+_SHARED: dict[Hashable, object] = {}
+
+
+def shared(key: Hashable, make: Callable[[], object]) -> object:
+    """An object that tasks in one Python process share, until a task with another key or none cuts its first slice."""
+    if key not in _SHARED:
+        _SHARED[key] = make()
+    return _SHARED[key]
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES, key: Hashable = None) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that a slice holds about ``limit`` bytes of ``column``, and one row at least.
+
+    Python processes outlive their tasks. What earlier ones shared under other keys than ``key`` is freed here.
+    """
+    if others := _SHARED.keys() - {key}:
+        for other in others:
+            del _SHARED[other]
+        gc.collect()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column).cast(pa.binary())), 0).to_numpy(zero_copy_only=False)
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
@@ -42,18 +60,20 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
 
 
 def append_columns(df: DataFrame, text: str, results: T.StructType,
-                   compute: Callable[[pa.RecordBatch], list[pa.Array]], slice_bytes: int = SLICE_BYTES) -> DataFrame:
+                   compute: Callable[[pa.RecordBatch], list[pa.Array]], slice_bytes: int = SLICE_BYTES,
+                   key: Hashable = None) -> DataFrame:
     """``df`` with the columns of ``results``, which ``compute`` derives from slices of about ``slice_bytes`` of text.
 
     Runs where the rows are, without a shuffle. A column of ``df`` that has the
-    name of a result, in any case, is replaced by it.
+    name of a result, in any case, is replaced by it. ``key`` is that of the
+    object that ``compute`` shares between tasks, if any.
     """
     taken = {f.name.lower() for f in results}
     kept = [f for f in df.schema if f.name.lower() not in taken]
     names = [f.name for f in kept] + results.names
 
     def run(batches):
-        for part in slices(batches, text, slice_bytes):
+        for part in slices(batches, text, slice_bytes, key):
             yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), *compute(part)], names=names)
 
     return df.mapInArrow(run, T.StructType([*kept, *results]))

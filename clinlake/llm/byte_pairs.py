@@ -21,12 +21,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.llm.batches import append_columns, texts
+from clinlake.llm.batches import append_columns, shared, texts
 
 #: How the rank files' vocabularies split a text into pieces.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -172,17 +171,6 @@ class Transducer:
         return np.frombuffer(b"".join(map(self.pieces.__getitem__, found)), np.int32)
 
 
-_TRANSDUCERS: dict[tuple[str, int], Transducer] = {}
-
-
-def _transducer(path: str, vocabulary: Broadcast, remembered: int) -> Transducer:
-    """One transducer for each Python process, so that tasks share the states that earlier ones made."""
-    if (path, remembered) not in _TRANSDUCERS:
-        _TRANSDUCERS.clear()
-        _TRANSDUCERS[path, remembered] = Transducer(vocabulary.value, remembered)
-    return _TRANSDUCERS[path, remembered]
-
-
 def decode_stream(chunks: Iterable[bytes]) -> Iterator[str]:
     """Text of token bytes as they arrive. Characters cut by a token's end wait for the rest; broken ones become U+FFFD."""
     machine = codecs.getincrementaldecoder("utf-8")(errors="replace")
@@ -201,15 +189,16 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", pattern: str = PA
     """
     spark = df.sparkSession
     vocabulary = spark.sparkContext.broadcast(read_ranks(ranks_path))  # one entry per token of the vocabulary
+    key = ("transducer", ranks_path, remembered)  # later tasks go on with the states that earlier ones made
 
     def compute(batch):
-        transducer, split = _transducer(ranks_path, vocabulary, remembered), regex.compile(pattern)
+        transducer, split = shared(key, lambda: Transducer(vocabulary.value, remembered)), regex.compile(pattern)
         found = [transducer.encode(t.decode(), split) for t in texts(batch, text)]
         offsets = np.zeros(len(found) + 1, np.int32)
         np.cumsum([len(x) for x in found], out=offsets[1:])
         return [pa.ListArray.from_arrays(offsets, np.concatenate(found) if found else np.array([], np.int32))]
 
-    return append_columns(df, text, T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType()))]), compute, SLICE)
+    return append_columns(df, text, T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType()))]), compute, SLICE, key)
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "ids", name: str = "decoded") -> DataFrame:

@@ -11,6 +11,7 @@ labelled rows.
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
 from dataclasses import dataclass, field
@@ -27,8 +28,12 @@ from clinlake.llm.storage import stored
 
 #: Labelled rows of each kind that the markers are learned from, at most.
 TOXIC_ROWS, CLEAN_ROWS = 4000, 12000
-#: Candidate markers that the choice is made among.
-CANDIDATES = 5000
+#: Chance that any marker at all is one by accident.
+ACCIDENT = 0.05
+#: Text bytes whose characters are counted at once.
+SLICE = 1 << 20
+#: Characters of decoded words that a task remembers.
+REMEMBERED = 4 << 20
 
 #: The model's alphabet: a to z without accents, and 0 for all else.
 LETTERS = 27
@@ -76,7 +81,7 @@ def character_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """(gram, n): how often each run of ``ORDER`` folded characters stands in all texts. Tasks add up before the shuffle."""
     def run(batches):
         total = np.zeros(LETTERS**ORDER, np.int64)
-        for part in slices(batches, text):
+        for part in slices(batches, text, SLICE):
             codes = _codes(" ".join(t.decode() for t in texts(part, text))).astype(np.int32)
             grams = codes[: len(codes) - ORDER + 1].copy() if len(codes) >= ORDER else np.empty(0, np.int32)
             for k in range(1, ORDER if len(grams) else 0):
@@ -122,8 +127,8 @@ def disguises(text: str) -> np.ndarray:
 def decode(disguised: str, model: np.ndarray) -> str:
     """The likeliest original of a disguised word or run of single letters."""
     apart = bool(_APART.fullmatch(disguised))
-    # a state is the last three letters; it holds its best score and text
-    best = {0: (0.0, "")}
+    # a state is the last three letters; it holds its best score and the letters so far, each linked to the one before
+    best: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
     run, last = 0, ""
     for char in disguised.lower():
         run = run + 1 if char == last else 1
@@ -132,18 +137,25 @@ def decode(disguised: str, model: np.ndarray) -> str:
         ways = [(char, code, 0.0 if code else KEPT)]
         ways += [(x, ord(x) - 96, SWAPPED) for x in LOOKALIKES.get(char, "")]
         skip = APART if apart and char in " .*_-" else REPEATED if run > 1 else None
-        new: dict[int, tuple[float, str]] = {}
-        for history, (score, text) in best.items():
+        new: dict[int, tuple[float, tuple | None]] = {}
+        for history, (score, path) in best.items():
             for out, letter, cost in ways:
                 value = score + cost + float(model[history * LETTERS + letter])
                 key = (history * LETTERS + letter) % LETTERS ** (ORDER - 1)
                 if key not in new or value > new[key][0]:
-                    new[key] = (value, text + out)
+                    new[key] = (value, (out, path))
             if skip is not None and (history not in new or score + skip > new[history][0]):
-                new[history] = (score + skip, text)
+                new[history] = (score + skip, path)
         top = max(value for value, _ in new.values())
         best = {key: x for key, x in new.items() if x[0] > top - 25}
-    return max((score + float(model[history * LETTERS]), text) for history, (score, text) in best.items())[1]
+    # the word ends here; of equal scores the later state wins
+    history = max(best, key=lambda history: (best[history][0] + float(model[history * LETTERS]), history))
+    path = best[history][1]
+    letters = []
+    while path:
+        letter, path = path
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def slight_disguises(text: str, model: np.ndarray) -> tuple[list[str], list[str]]:
@@ -193,6 +205,7 @@ class Restorer:
 
     model: np.ndarray
     known: dict[str, str] = field(default_factory=dict)
+    held: int = 0  # characters of the words in ``known``
 
     def __call__(self, text: str) -> str:
         out, at = [], 0
@@ -216,8 +229,10 @@ class Restorer:
 
     def _original(self, word: str) -> str:
         if word not in self.known:
-            if len(self.known) > 50_000:
+            self.held += len(word) + 50
+            if self.held > REMEMBERED:
                 self.known.clear()
+                self.held = len(word) + 50
             self.known[word] = decode(word, self.model)
         return self.known[word]
 
@@ -232,10 +247,11 @@ def learn_markers(docs: DataFrame, labels: DataFrame, model, id_column: str = "d
     """Markers with the share of texts holding them that are toxic.
 
     ``labels``: id and toxic. At most ``TOXIC_ROWS`` and ``CLEAN_ROWS`` rows serve,
-    those with the least hashed ids; equal texts count once. Markers are taken one
-    by one, each for the toxic texts that no earlier one explains.
+    those with the least hashed ids; equal texts count once. A marker's texts are
+    toxic four times as often as clean, and so much more often than others that
+    chance does not explain it, however many markers are looked at. So the words
+    of a rare language count as much as those of a common one.
     """
-    spark = docs.sparkSession
     order = [F.xxhash64(id_column), F.col(id_column)]
     labels = labels.filter(F.col(id_column).isNotNull() & F.col("toxic").isin(0, 1)).select(id_column, "toxic")
     toxic, clean = labels.filter("toxic = 1"), labels.filter("toxic = 0")
@@ -254,42 +270,30 @@ def learn_markers(docs: DataFrame, labels: DataFrame, model, id_column: str = "d
         return {}
     # each row stands for so many labels; a clean one counts as much as ``weight`` toxic ones
     weight = max(1.0, clean.count() / CLEAN_ROWS) / max(1.0, toxic.count() / TOXIC_ROWS)
-    counts = (rows.select("toxic", F.explode("markers").alias("marker")).groupBy("marker")
-              .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-              .filter((F.col("toxic") >= 2) & (F.col("toxic") > 4 * weight * F.col("clean")))
-              .orderBy(F.desc("toxic"), F.desc(F.length("marker")), "marker").limit(CANDIDATES))
-    share = {r.marker: (r.toxic, r.clean, r.toxic / (r.toxic + weight * r.clean + 0.3)) for r in counts.collect()}
-    held = (rows.filter("toxic = 1").select("h", F.explode("markers").alias("marker"))
-            .join(F.broadcast(spark.createDataFrame([(m,) for m in share], "marker string")), "marker"))  # CANDIDATES at most
-    texts_with: dict[str, set[int]] = {}
-    for row in held.groupBy("marker").agg(F.collect_set("h").alias("texts")).toLocalIterator():
-        texts_with[row.marker] = set(row.texts)
-    chosen_markers: dict[str, float] = {}
-    least = max(2, sizes[1] // 1000)
-    while texts_with:
-        marker = max(texts_with, key=lambda m: (len(texts_with[m]) * share[m][2], len(m), m))
-        explained = texts_with.pop(marker)
-        if len(explained) < least:
-            break
-        chosen_markers[marker] = share[marker][2]
-        texts_with = {m: left for m, x in texts_with.items() if (left := x - explained)}
-    common = max(8, sizes[1] // 20)  # what many toxic texts and no clean ones hold is a marker beside others too
-    strong = {m: x for m, x in share.items() if x[0] >= common and not x[1]}
-    for marker in sorted(strong, key=len):
-        # a beginning says no more than a longer one that nearly all of its texts hold
-        if any(m != marker and m.startswith(marker) and x[0] >= 0.95 * strong[marker][0] for m, x in strong.items()):
-            del strong[marker]
-    return chosen_markers | {m: x[2] for m, x in strong.items()}
+    counts = stored(rows.select("toxic", F.explode("markers").alias("marker")).groupBy("marker")
+                    .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).filter("toxic >= 2"), "marker-counts")
+    usual = sizes[1] / (sizes[1] + sizes.get(0, 0) + 1)
+    n, share = F.col("toxic") + F.col("clean"), F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    # log of a bound on the chance that so many of n texts are toxic by accident
+    rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0)
+    surprise = n * (share * F.log(share / usual) + rest)
+    tests = counts.filter("toxic >= 4").count()
+    certain = (counts.filter((share > usual) & (surprise > math.log(max(1, tests) / ACCIDENT))
+                             & (F.col("toxic") > 4 * weight * F.col("clean"))))
+    found = {r.marker: (r.toxic, r.clean) for r in certain.collect()}  # from the words of a bounded number of labelled texts
+    return {marker: t / (t + weight * c + 0.3) for marker, (t, c) in found.items()
+            # a beginning says no more than a longer one that nearly all of its texts hold
+            if not any(longer in found and found[longer][0] >= 0.95 * t for longer in _longer(marker, found))}
+
+
+def _longer(marker: str, found: dict[str, tuple[int, int]]) -> list[str]:
+    return [other for other in found if other != marker and other.startswith(marker)]
 
 
 def markers_in(text: str, markers: dict[str, float]) -> list[str]:
     """The markers that begin a word of ``text``, or are one."""
-    lower = text.lower()
-    found = []
-    for marker in markers:
-        if marker.rstrip() in lower and re.search(rf"(?<![^\W\d_]){marker.rstrip()}" + r"(?![^\W\d_])" * marker.endswith(" "), lower):
-            found.append(marker)
-    return found
+    words = set(_WORD.findall(text.lower()))
+    return [m for w in words for m in (w + " ", *(w[:n] for n in BEGINNINGS if n <= len(w))) if m in markers]
 
 
 def score_texts(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -308,7 +312,7 @@ def score_texts(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
         restore = Restorer(model.value)
         scores, reasons = [], []
         for raw in texts(batch, text):
-            found = markers_in(restore(raw.decode()), markers)
+            found = set(markers_in(restore(raw.decode()), markers))
             scores.append(1 - float(np.prod([1 - markers[m] for m in found])))
             reasons.append(sorted(found))
         return [pa.array(scores, pa.float64()), pa.array(reasons, pa.list_(pa.string()))]
