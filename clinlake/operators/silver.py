@@ -83,11 +83,11 @@ def apply_rule(c: Column, rule: str) -> Column:
     raise ValueError(f"unknown cleaning rule {rule!r}")
 
 
-def clean_columns(mapped: DataFrame, spec: specs.EntitySpec) -> DataFrame:
-    """Apply each column's cleaning rule, keeping audit columns first."""
+def clean_columns(mapped: DataFrame, spec: specs.EntitySpec, *carry: str) -> DataFrame:
+    """Apply each column's cleaning rule, keeping audit columns first and carried ones last."""
     cols = [F.col(a) for a in spec.audit]
     cols += [apply_rule(F.col(c.target), c.rule).alias(c.target) for c in spec.columns]
-    return mapped.select(*cols)
+    return mapped.select(*cols, *carry)
 
 
 def open_version(df: DataFrame, run_ts: datetime) -> DataFrame:
@@ -99,27 +99,31 @@ def open_version(df: DataFrame, run_ts: datetime) -> DataFrame:
     })
 
 
-def latest_bronze(bronze: DataFrame, spec: specs.EntitySpec, tie_break: str = "row_hash") -> DataFrame:
+def latest_bronze(bronze: DataFrame, spec: specs.EntitySpec, tie_break: str = "row_hash", keep_order: bool = False) -> DataFrame:
     """Mapped rows, one per trimmed non-NULL key, newest version winning.
 
     Versions are ordered by lastUpdated instant, then load time, then the
-    greatest ``tie_break`` column (the digest by default).
+    greatest ``tie_break`` column (the digest by default).  With ``keep_order``
+    the lastUpdated instant stays.
     """
     audit = spec.audit if tie_break in spec.audit else (*spec.audit, tie_break)
     spec = replace(spec, audit=audit)
     mapped = map_columns(bronze, spec, keep_order=True)
     keyed = filter_null_key(mapped, spec.key)
-    latest = latest_per_key(keyed, spec.key, version_order(digest=tie_break)).drop(ORDER_INSTANT)
-    return latest
+    latest = latest_per_key(keyed, spec.key, version_order(digest=tie_break))
+    return latest if keep_order else latest.drop(ORDER_INSTANT)
 
 
 def silver_table(bronze: DataFrame, spec: specs.EntitySpec, run_ts: datetime | None = None,
-                 tie_break: str = "row_hash") -> DataFrame:
+                 tie_break: str = "row_hash", keep_order: bool = False) -> DataFrame:
     """Map, clean and deduplicate one bronze table into its silver shape.
 
     Versioned entities (patients) get validity columns opened at ``run_ts``.
+    With ``keep_order`` the lastUpdated instant stays, so that later versions can
+    be merged in.
     """
-    out = clean_columns(latest_bronze(bronze, spec, tie_break), spec)
+    carry = (ORDER_INSTANT,) if keep_order else ()
+    out = clean_columns(latest_bronze(bronze, spec, tie_break, keep_order), spec, *carry)
     if spec.versioned:
         if run_ts is None:
             raise ValueError(f"{spec.resource} rows are versioned: pass run_ts")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from clinlake import specs
 from clinlake.context import use_utc
 from clinlake.operators import history as H
+from clinlake.operators import merge as M
 from clinlake.operators import silver
 from clinlake.plans import DEFAULT_RUN_TS, sqlref
 from clinlake.sinks.tables import Lakehouse
@@ -122,13 +124,30 @@ def expired(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN
     return H.expire(hist, keys, run_ts)
 
 
+def extend_history(lake: Lakehouse, seed: DataFrame, merge: Callable[[DataFrame], DataFrame], table: str = HISTORY_TABLE,
+                   columns=H.HISTORY_COLUMNS) -> DataFrame:
+    """Merge new versions into a stored history and return all of it; ``seed`` is the history of a missing table.
+
+    ``merge`` gets the open versions and returns them as they are afterwards,
+    with the new ones.  Open versions are written anew and closed ones added;
+    versions that were closed before are neither read nor written.
+    """
+    if not lake.exists("silver", table):
+        lake.replace_parts(M.in_parts(merge(seed.select(*columns).distinct()), "closed"), "silver", table, M.PART)
+    else:
+        # Named after the open versions that it comes from: a merge that was lost halfway writes the same part again.
+        closed = f"closed-{lake.part_version('silver', table, M.PART, M.OPEN)}"
+        current = lake.read("silver", table).where(F.col(M.PART) == M.OPEN).select(*columns)
+        lake.replace_parts(M.in_parts(merge(current), closed), "silver", table, M.PART)
+    return lake.read("silver", table).select(*columns)
+
+
 def merged(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
            lakehouse: Lakehouse | None = None) -> DataFrame:
-    """Whole history after merging the cleaned patients at ``run_ts``, written in one commit."""
-    out = H.apply_batch(stored_history(spark, source_dir), incoming_patients(spark, source_dir), run_ts)
-    lake = lakehouse or Lakehouse.isolated(spark, "history")
-    lake.overwrite(out, "silver", HISTORY_TABLE)
-    return lake.read("silver", HISTORY_TABLE)
+    """Whole history after merging the cleaned patients at ``run_ts``; a lakehouse's own history is continued."""
+    incoming = incoming_patients(spark, source_dir)
+    return extend_history(lakehouse or Lakehouse.isolated(spark, "history"), stored_history(spark, source_dir),
+                          lambda current: H.apply_batch(current, incoming, run_ts))
 
 
 def replayed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -165,9 +184,9 @@ def incremental(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | Non
         pending = pending.where(F.col("load_timestamp") > F.timestamp_micros(F.lit(last)))
     loads = pending.select("load_timestamp").distinct()
     if not (started and loads.isEmpty()):
-        lake.overwrite(H.apply_batches(hist, patient_batches(pending)), "silver", HISTORY_TABLE)
+        extend_history(lake, stored, lambda current: H.apply_batches(current, patient_batches(pending)))
         lake.append(loads, "silver", APPLIED_LOADS_TABLE)
-    return lake.read("silver", HISTORY_TABLE)
+    return lake.read("silver", HISTORY_TABLE).select(*H.HISTORY_COLUMNS)
 
 
 def as_of(spark: SparkSession, source_dir: str, instant: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -18,10 +18,11 @@ from clinlake.context import RESOURCES, RunContext, shared_work_dir, use_utc
 from clinlake.operators import bundles, gold
 from clinlake.operators import history as H
 from clinlake.operators import ingest as I
-from clinlake.operators.silver import silver_table
+from clinlake.operators import merge as M
+from clinlake.operators.silver import ORDER_INSTANT
 from clinlake.plans import DEFAULT_RUN_TS, sqlref
 from clinlake.plans.extract import live_pages, next_log_ids, with_logged
-from clinlake.plans.history import patient_batches, stored_schema
+from clinlake.plans.history import extend_history, patient_batches, stored_schema
 from clinlake.sinks.archive import write_raw_archive
 from clinlake.sinks.tables import Lakehouse
 from clinlake.sources.tables import bronze_table, read_table
@@ -32,6 +33,8 @@ EXCHANGE = "server_exchange"
 GOLD_TABLE = "patient_summary"
 HISTORY_TABLE = "patient_history"
 LOG_TABLE = "extract_log"
+# Key buckets of a new silver table.
+KEY_BUCKETS = 16
 
 
 def ingest_archive(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
@@ -63,7 +66,7 @@ class RefreshInputs:
 
 
 def _log_outcomes(parsed: DataFrame, ctx: RunContext, log: DataFrame, lake: Lakehouse, resources,
-                  failed: str | None = None, log_repeats: bool = True) -> None:
+                  failed: tuple[str, ...] = (), log_repeats: bool = True) -> None:
     """Append one run-log row per resource with the bound it started from and its true outcome.
 
     A resource is FAILED if one of its pages could not be fetched or parsed, or
@@ -77,7 +80,7 @@ def _log_outcomes(parsed: DataFrame, ctx: RunContext, log: DataFrame, lake: Lake
     stats = I.run_outcomes(pages).groupBy("resource").agg(
         F.bool_or(F.col("status") == I.FAILED).alias("broken"),
         F.sum("pages_fetched").alias("last_page"), F.sum("records_fetched").alias("total_records"))
-    broken = F.coalesce("broken", F.lit(False)) | F.coalesce(F.col("resource") == F.lit(failed), F.lit(False))
+    broken = F.coalesce("broken", F.lit(False)) | F.col("resource").isin(*failed)
     rows = (I.resource_list(log.sparkSession, resources).join(logged, "resource", "left_anti")
             .join(stats, "resource", "left").join(bounds, "resource", "left")).select(
         F.lit(ctx.run_id).alias("run_id"), "resource",
@@ -90,9 +93,64 @@ def _log_outcomes(parsed: DataFrame, ctx: RunContext, log: DataFrame, lake: Lake
     lake.append(next_log_ids(log, rows).select(*I.LOG_COLUMNS), "raw", LOG_TABLE)
 
 
+BUCKETS_NOTE = "clinlake.key_buckets"
+LOADS_TABLE = "silver_loads"
+
+
+def build_silver(lake: Lakehouse, spec: specs.EntitySpec, bronze: DataFrame, ctx: RunContext, buckets: int = KEY_BUCKETS,
+                 tie_break: str = "row_hash") -> None:
+    """Write one entity's silver table anew, cut into key buckets.  Large tables want one bucket per few million keys."""
+    lake.drop("silver", spec.table)
+    lake.replace_parts(M.silver_versions(bronze, spec, ctx.run_ts, buckets, tie_break), "silver", spec.table, M.BUCKET)
+    lake.note("silver", spec.table, BUCKETS_NOTE, str(buckets))
+
+
+def merge_silver(lake: Lakehouse, spec: specs.EntitySpec, bronze: DataFrame, ctx: RunContext) -> list[str]:
+    """Merge bronze rows into one entity's silver table; return the key buckets written.
+
+    Only buckets that hold keys of ``bronze`` are read, and only those in which
+    a row is new or newer are written.  The table equals one built anew from all
+    bronze rows, except that unchanged patients keep their ``effective_from``.
+    """
+    buckets = int(lake.note("silver", spec.table, BUCKETS_NOTE))
+    fresh = M.silver_versions(bronze, spec, ctx.run_ts, buckets).checkpoint(eager=True)
+    stored = lake.read("silver", spec.table)
+
+    def within(rows: DataFrame) -> DataFrame:
+        return stored.where(F.col(M.BUCKET).isin([r[0] for r in rows.select(M.BUCKET).distinct().collect()]))
+
+    newer = M.newer_rows(within(fresh), fresh, spec.key).checkpoint(eager=True)
+    if newer.isEmpty():
+        return []
+    return lake.replace_parts(M.replaced(within(newer), newer, spec.key), "silver", spec.table, M.BUCKET)
+
+
+def _refresh_silver(lake: Lakehouse, spec: specs.EntitySpec, seed: DataFrame, pages: DataFrame, ctx: RunContext) -> DataFrame:
+    """Bring one entity's silver table up to date with its stored bronze rows and the entries of new pages.
+
+    Loads of the stored bronze table that silver has absorbed are skipped.
+    """
+    loads = seed.select(F.lit(spec.resource).alias("resource"), "load_timestamp").distinct()
+    if lake.exists("silver", LOADS_TABLE):
+        loads = loads.join(lake.read("silver", LOADS_TABLE), ["resource", "load_timestamp"], "left_anti")
+    loads = loads.checkpoint(eager=True)
+    if not lake.exists("silver", spec.table) or lake.note("silver", spec.table, BUCKETS_NOTE) is None:
+        columns = [c for c in pages.columns if c not in bundles.LINEAGE]
+        build_silver(lake, spec, seed.select(*columns).unionByName(lake.read("bronze", spec.table).select(*columns)), ctx)
+    else:
+        new = seed.join(loads.select("load_timestamp"), "load_timestamp", "left_semi")
+        merge_silver(lake, spec, pages.select(*seed.columns).unionByName(new), ctx)
+    if not loads.isEmpty():
+        lake.append(loads, "silver", LOADS_TABLE)
+    return lake.read("silver", spec.table).drop(M.BUCKET, ORDER_INSTANT)
+
+
 def _merge_history(spark: SparkSession, lake: Lakehouse, resource: str, silver_rows: DataFrame,
                    seed: DataFrame | None, ctx: RunContext) -> None:
-    """Merge one entity's silver rows into its history table at the run time, in one commit."""
+    """Merge one entity's silver rows into its history table at the run time.
+
+    Versions closed by earlier batches are neither read nor written.
+    """
     spec = specs.spec_for(resource)
     if resource == "Patient":
         attributes, table = H.ATTRIBUTES, HISTORY_TABLE
@@ -101,14 +159,8 @@ def _merge_history(spark: SparkSession, lake: Lakehouse, resource: str, silver_r
         table = f"{spec.table}_history"
     incoming = silver_rows.select(spec.key, H.DIGEST, *attributes)
     columns = (spec.key, H.DIGEST, *attributes, *H.VALIDITY)
-    if lake.exists("silver", table):
-        current = lake.read("silver", table)
-    elif seed is not None:
-        current = seed
-    else:
-        current = spark.createDataFrame([], H.open_versions(incoming, ctx.run_ts).schema)
-    lake.overwrite(H.apply_batch(current, incoming, ctx.run_ts, key=spec.key, columns=columns),
-                   "silver", table)
+    first = seed if seed is not None else _empty(spark, H.open_versions(incoming, ctx.run_ts).schema)
+    extend_history(lake, first, lambda current: H.apply_batch(current, incoming, ctx.run_ts, spec.key, columns), table, columns)
 
 
 def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: RunContext,
@@ -118,60 +170,65 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
 
     The fetched pages are archived by resource, date and run in one write;
     each resource's entries are then appended to bronze once (a rerun
-    appends nothing) and its silver table is rebuilt from the stored bronze
-    plus the appended rows; patients are merged into the history at the run
+    appends nothing) and merged into the key buckets of its silver table that
+    they change; patients are merged into the history at the run
     time (``versioned`` names further entities whose history is kept the
     same way) and the gold table is overwritten.  The run log gets one row
-    per resource; the first failing resource is logged as FAILED and stops
-    the run.  ``load_ts`` stamps the gold rows, by default with the run time;
+    per resource once gold is written; the first failing resource is logged as FAILED
+    and stops the run, and if gold fails, all are.  ``load_ts`` stamps the gold rows, by default with the run time;
     without ``log_repeats`` a repeated run keeps its first log rows.
     """
+    shared_work_dir(spark, "refresh")  # makes sure that there is a checkpoint folder
     parsed = bundles.parse_pages(inputs.pages)
-    write_raw_archive(inputs.pages, f"{lake.root}/archive")
-    loadable = parsed.where(F.col(bundles.PAGE).isNotNull())
-    # Earliest fetch time per resource (one small aggregate): a lower bound of its new load times.
-    earliest_by_resource = {r.resource: r.earliest for r in inputs.pages.groupBy("resource").agg(
-        F.min("fetched_at").alias("earliest")).collect()}
-    silver_tables: dict[str, DataFrame] = {}
     done: list[str] = []
-    for resource in RESOURCES:
-        spec = specs.spec_for(resource)
-        try:
-            schema = specs.resource_schema(resource)
-            fresh = (bundles.typed_bronze_rows(loadable, resource, schema)
-                     .dropDuplicates(["row_hash", "load_timestamp"]))
-            columns = [c for c in fresh.columns if c not in bundles.LINEAGE]
-            stored = inputs.bronze[resource].select(*columns)
-            if lake.exists("bronze", spec.table):
-                stored = stored.unionByName(lake.read("bronze", spec.table).select(*columns))
-            # Only stored rows at or after the earliest new load time can repeat a new
-            # entry; bronze is appended in load order, so Parquet statistics skip the rest.
-            earliest = earliest_by_resource.get(resource)
-            if earliest is not None:
-                stored = stored.where(F.col("load_timestamp") >= F.lit(earliest))
-            new_rows = fresh.join(stored.select("row_hash", "load_timestamp").distinct(),
-                                  ["row_hash", "load_timestamp"], "left_anti")
-            lake.append(new_rows, "bronze", spec.table)
-            all_bronze = inputs.bronze[resource].select(*columns).unionByName(
-                lake.read("bronze", spec.table).select(*columns))
-            lake.overwrite(silver_table(all_bronze, spec, ctx.run_ts), "silver", spec.table)
-            silver_tables[resource] = lake.read("silver", spec.table)
+    resource = RESOURCES[0]
+    try:
+        write_raw_archive(inputs.pages, f"{lake.root}/archive")
+        loadable = parsed.where(F.col(bundles.PAGE).isNotNull())
+        # Earliest fetch time per resource (one small aggregate): a lower bound of its new load times.
+        earliest_by_resource = {r.resource: r.earliest for r in inputs.pages.groupBy("resource").agg(
+            F.min("fetched_at").alias("earliest")).collect()}
+        silver_tables: dict[str, DataFrame] = {}
+        for resource in RESOURCES:
+            silver_tables[resource] = _refresh_entity(lake, resource, inputs.bronze[resource], loadable,
+                                                      earliest_by_resource.get(resource), ctx)
             done.append(resource)
-        except Exception:
-            _log_outcomes(parsed, ctx, inputs.log, lake, [*done, resource], resource, log_repeats)
-            raise
+        # Merge into the lakehouse's own histories once they exist; the stored patient table seeds its one.
+        for resource in dict.fromkeys(("Patient", *versioned)):
+            seed = inputs.history if resource == "Patient" else None
+            _merge_history(spark, lake, resource, silver_tables[resource], seed, ctx)
+        resource = None  # gold stands on all resources
+        summary = gold.patient_summary(silver_tables["Patient"], silver_tables["Encounter"],
+                                       silver_tables["Observation"], silver_tables["Condition"],
+                                       load_ts or ctx.run_ts)
+        lake.overwrite(summary, "gold", GOLD_TABLE)
+    except Exception:
+        failed = RESOURCES if resource is None else (resource,)
+        _log_outcomes(parsed, ctx, inputs.log, lake, tuple(dict.fromkeys((*done, *failed))), failed, log_repeats)
+        raise
     _log_outcomes(parsed, ctx, inputs.log, lake, RESOURCES, log_repeats=log_repeats)
-    # Merge into the lakehouse's own histories once they exist; the stored patient table seeds its one.
-    for resource in dict.fromkeys(("Patient", *versioned)):
-        seed = inputs.history if resource == "Patient" else None
-        _merge_history(spark, lake, resource, silver_tables[resource], seed, ctx)
-    summary = gold.patient_summary(silver_tables["Patient"], silver_tables["Encounter"],
-                                   silver_tables["Observation"], silver_tables["Condition"],
-                                   load_ts or ctx.run_ts)
-    lake.overwrite(summary, "gold", GOLD_TABLE)
     return lake.read("gold", GOLD_TABLE)
 
 
+def _refresh_entity(lake: Lakehouse, resource: str, seed: DataFrame, loadable: DataFrame, earliest: datetime | None,
+                    ctx: RunContext) -> DataFrame:
+    """Append one resource's entries to bronze and merge them into silver; return the silver rows."""
+    spec = specs.spec_for(resource)
+    fresh = (bundles.typed_bronze_rows(loadable, resource, specs.resource_schema(resource))
+             .dropDuplicates(["row_hash", "load_timestamp"]))
+    columns = [c for c in fresh.columns if c not in bundles.LINEAGE]
+    stored = seed.select(*columns)
+    if lake.exists("bronze", spec.table):
+        stored = stored.unionByName(lake.read("bronze", spec.table).select(*columns))
+    # Only stored rows at or after the earliest new load time can repeat a new
+    # entry; bronze is appended in load order, so Parquet statistics skip the rest.
+    if earliest is not None:
+        stored = stored.where(F.col("load_timestamp") >= F.lit(earliest))
+    new_rows = fresh.join(stored.select("row_hash", "load_timestamp").distinct(), ["row_hash", "load_timestamp"], "left_anti")
+    lake.append(new_rows, "bronze", spec.table)
+    return _refresh_silver(lake, spec, seed.select(*columns), fresh, ctx)
+
+
 def _empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows of ``schema``, in a form that the optimizer removes from unions and joins."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -255,11 +312,11 @@ def reload(spark: SparkSession, pages: DataFrame, lake: Lakehouse, ctx: RunConte
         rows = bundles.typed_bronze_rows(loadable, resource, specs.resource_schema(resource))
         lake.overwrite(rows, "bronze", spec.table)
         bronze = lake.read("bronze", spec.table)
-        lake.overwrite(silver_table(bronze, spec, ctx.run_ts, tie_break="page_id"), "silver", spec.table)
+        build_silver(lake, spec, bronze, ctx, tie_break="page_id")
         silver_tables[resource] = lake.read("silver", spec.table)
     batches = patient_batches(lake.read("bronze", "patient"))
     empty = spark.createDataFrame([], stored_schema())
-    lake.overwrite(H.apply_batches(empty, batches), "silver", HISTORY_TABLE)
+    extend_history(lake, empty, lambda current: H.apply_batches(current, batches))
     summary = gold.patient_summary(silver_tables["Patient"], silver_tables["Encounter"],
                                    silver_tables["Observation"], silver_tables["Condition"], ctx.run_ts)
     lake.overwrite(summary, "gold", GOLD_TABLE)

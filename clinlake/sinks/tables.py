@@ -85,6 +85,52 @@ class Lakehouse:
             self.spark.sql(f"DROP TABLE {self._quoted(layer, table)}")
         self.spark.catalog.createTable(name, path=target, source=self.fmt, schema=df.schema)
 
+    def replace_parts(self, df: DataFrame, layer: str, table: str, by: str) -> list[str]:
+        """Write rows into the parts of a table that their value of ``by`` names; return these values.
+
+        A part that occurs in ``df`` holds just these rows afterwards, and every
+        other part keeps its files.  As in :meth:`overwrite`, parts are pointed at
+        the new files only once all of them are written; old files stay.  ``by``
+        must have few values, such as a bucket number.
+        """
+        self.ensure(layer)
+        target = self._new_version(layer, table)
+        df.hint("rebalance", by).write.format(self.fmt).partitionBy(by).save(target)
+        if not self.exists(layer, table):
+            (df.limit(0).write.format(self.fmt).partitionBy(by).option("path", self._new_version(layer, table))
+             .saveAsTable(self.name(layer, table)))
+        written = self.spark.read.schema(df.schema).format(self.fmt).load(target).select(by).distinct()
+        parts = sorted(str(row[0]) for row in written.collect())
+        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._quoted(layer, table)}").collect()}
+        alter = f"ALTER TABLE {self._quoted(layer, table)}"
+        added = [f"PARTITION ({by} = '{p}') LOCATION '{target}/{by}={p}'" for p in parts if f"{by}={p}" not in known]
+        if added:
+            self.spark.sql(f"{alter} ADD {' '.join(added)}")
+        for part in parts:
+            if f"{by}={part}" in known:
+                self.spark.sql(f"{alter} PARTITION ({by} = '{part}') SET LOCATION '{target}/{by}={part}'")
+        self.spark.catalog.refreshTable(self.name(layer, table))
+        return parts
+
+    def part_version(self, layer: str, table: str, by: str, part: str) -> str | None:
+        """Name of the write that a part's rows come from, None without such a part."""
+        if (f"{by}={part}",) not in self.spark.sql(f"SHOW PARTITIONS {self._quoted(layer, table)}").collect():
+            return None
+        rows = self.spark.sql(f"DESCRIBE EXTENDED {self._quoted(layer, table)} PARTITION ({by} = '{part}')").collect()
+        return next(r.data_type for r in rows if r.col_name == "Location").rstrip("/").split("/")[-2]
+
+    def drop(self, layer: str, table: str) -> None:
+        """Unregister a table; its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._quoted(layer, table)}")
+
+    def note(self, layer: str, table: str, key: str, value: str | None = None) -> str | None:
+        """Store a property with a table, or read it: None if the table has no such property."""
+        if value is not None:
+            self.spark.sql(f"ALTER TABLE {self._quoted(layer, table)} SET TBLPROPERTIES ('{key}' = '{value}')")
+            return value
+        notes = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self._quoted(layer, table)}").collect()}
+        return notes.get(key)
+
     def _new_version(self, layer: str, table: str) -> str:
         return f"{self.path(layer, table)}/v-{uuid.uuid4().hex[:12]}"
 
