@@ -107,6 +107,12 @@ def incremental_filter(rows: DataFrame, bound: Column, run_ts: datetime,
     return rows.where(lower & (ts <= F.lit(run_ts).cast("timestamp")))
 
 
+def unseen_entries(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """One row for each entry digest of ``rows`` that ``known`` lacks: the one loaded first."""
+    first = rows.groupBy("row_hash").agg(F.min_by(F.struct(*rows.columns), "load_timestamp").alias("_row"))
+    return first.join(known.select("row_hash"), "row_hash", "left_anti").select("_row.*")
+
+
 def answered_pages(exchange: DataFrame) -> DataFrame:
     """Recorded requests as archive pages, numbered along their slice's chain.
 

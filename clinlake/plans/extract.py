@@ -7,7 +7,7 @@ pages from a live server.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from clinlake.operators import ingest as I
 from clinlake.plans import DEFAULT_RUN_TS, sqlref
 from clinlake.sinks.archive import write_raw_archive
 from clinlake.sinks.tables import Lakehouse
-from clinlake.sources.paged_api import plan_slices, read_pages
+from clinlake.sources.paged_api import count_on_server, plan_even_slices, plan_slices, read_pages
 from clinlake.sources.tables import bronze_table, read_table
 
 LOG = "extract_log"
@@ -89,11 +89,20 @@ def upsert(spark: SparkSession, source_dir: str, resource: str = "Patient", run_
 
 
 def updated_since_bound(spark: SparkSession, source_dir: str, resource: str = "Observation",
-                        run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Bronze rows a run at ``run_ts`` must fetch for ``resource``, given the stored bound."""
+                        run_ts: datetime = DEFAULT_RUN_TS, overlap: timedelta = timedelta()) -> DataFrame:
+    """Bronze rows a run at ``run_ts`` must fetch for ``resource``, given the stored bound.
+
+    Records can arrive after the bound with an earlier update time.  With an
+    ``overlap`` the window starts that much earlier, and entries that were loaded
+    up to the bound are left out, so late ones come once.
+    """
     bound = lookup(spark, source_dir, [resource]).select("incremental_from").scalar()
     rows = bronze_table(spark, source_dir, resource)
     last_updated = F.col("meta.lastUpdated")
+    if overlap:
+        known = rows.where(F.col("load_timestamp") <= bound)
+        rows = I.unseen_entries(I.incremental_filter(rows, bound - F.lit(overlap), run_ts, last_updated), known)
+        return rows.select("load_timestamp", "row_hash", "id", last_updated.alias("last_updated"))
     return I.incremental_filter(rows, bound, run_ts, last_updated).select(
         "load_timestamp", "row_hash", "id", last_updated.alias("last_updated"))
 
@@ -102,28 +111,25 @@ def run_status(spark: SparkSession, source_dir: str, lakehouse: Lakehouse | None
                raise_on_failure: bool = False) -> DataFrame:
     """Per extraction run and resource: status, completed pages and records before any failure.
 
-    With a lakehouse the outcomes are recorded in its run log; with
-    ``raise_on_failure`` a failed run raises ``ExtractionFailed`` after it is
-    recorded.
+    The outcomes are recorded in the lakehouse's run log.  With
+    ``raise_on_failure`` a failed run then raises ``ExtractionFailed``, which holds
+    all outcomes.
     """
+    lake = lakehouse or Lakehouse.isolated(spark, "extract")
     use_utc(spark)
     pages = I.distinct_pages(bundles.parse_pages(read_table(spark, source_dir, PAGES)))
     out = I.run_outcomes(I.fetched_pages(pages)).select(
         "resource", "run_id", "status",
         F.col("pages_fetched").alias("last_page"),
         F.col("records_fetched").alias("total_records"))
-    if lakehouse is None and not raise_on_failure:
-        return out
     out = out.checkpoint(eager=True)
-    if lakehouse is not None:
-        started = read_table(spark, source_dir, PAGES).groupBy("resource", "run_id").agg(
-            F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("_last"))
-        rows = out.join(started, ["resource", "run_id"], "left").select(
-            "run_id", "resource", "started_at",
-            F.col("_last").cast("string").alias("last_successful_run"),
-            F.lit(None).cast("string").alias("incremental_from"), "last_page", "total_records", "status")
-        lakehouse.append(next_log_ids(read_log(spark, source_dir, lakehouse), rows, "started_at").select(*I.LOG_COLUMNS),
-                         "raw", LOG_TABLE)
+    started = read_table(spark, source_dir, PAGES).groupBy("resource", "run_id").agg(
+        F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("_last"))
+    rows = out.join(started, ["resource", "run_id"], "left").select(
+        "run_id", "resource", "started_at",
+        F.col("_last").cast("string").alias("last_successful_run"),
+        F.lit(None).cast("string").alias("incremental_from"), "last_page", "total_records", "status")
+    lake.append(next_log_ids(read_log(spark, source_dir, lake), rows, "started_at").select(*I.LOG_COLUMNS), "raw", LOG_TABLE)
     failed = [r.resource for r in out.where(F.col("status") == I.FAILED).select("resource").distinct().collect()]
     if failed and raise_on_failure:
         raise ExtractionFailed(out, failed)
@@ -304,15 +310,21 @@ FROM walk w JOIN n USING (page_id)"""
 
 
 def live_pages(spark: SparkSession, log: DataFrame, base_url: str, ctx: RunContext, slices_per_resource: int = 4,
-               page_size: int = 500, transport: str = "http", **options) -> DataFrame:
+               page_size: int = 500, transport: str = "http", records_per_slice: int | None = None, **options) -> DataFrame:
     """Pages that a live server returns for everything changed since each resource's bound in ``log``.
 
+    Slices are equal in time; with ``records_per_slice`` the server's record
+    counts decide instead, so that a busy day is spread over several tasks.
     They are checkpointed, so the server is read exactly once however many steps use them.
     """
     stored = I.resource_list(spark, RESOURCES).join(I.successful_bounds(log), "resource", "left")
     # Collected times are naive and in the machine's zone; slices are cut in UTC.
     bounds = {r.resource: r.incremental_from and r.incremental_from.astimezone(timezone.utc) for r in stored.collect()}
-    slices = plan_slices(bounds, ctx.run_ts, INITIAL_LOAD_DATE, slices_per_resource, page_size)
+    if records_per_slice:
+        count = count_on_server(base_url, {"transport": transport, **options})
+        slices = plan_even_slices(bounds, ctx.run_ts, INITIAL_LOAD_DATE, count, records_per_slice, page_size)
+    else:
+        slices = plan_slices(bounds, ctx.run_ts, INITIAL_LOAD_DATE, slices_per_resource, page_size)
     fetched = read_pages(spark, base_url, slices, transport, **options)
     return fetched.select(
         F.xxhash64(F.lit(ctx.run_id), "resource", "slice_id", "page_number").alias("page_id"),

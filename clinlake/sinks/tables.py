@@ -60,6 +60,8 @@ class Lakehouse:
         self.ensure(layer)
         if self.exists(layer, table):
             df.write.format(self.fmt).mode("append").saveAsTable(self.name(layer, table))
+            # Rows of a stream's batch are written by a session of their own; this one may remember the old files.
+            self.spark.catalog.refreshTable(self.name(layer, table))
             return
         w = df.write.format(self.fmt).mode("append").option("path", self._new_version(layer, table))
         if partition_by:
