@@ -7,7 +7,6 @@ existing file is ever replaced or removed.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,29 +25,38 @@ BATCH_SCHEMA = ("page_id bigint, entry_index int, page_number bigint, id string,
                 "row_hash string, resource_name string, extraction_date string")
 
 
-def _stored(spark: SparkSession, root: str, schema: str | None) -> DataFrame | None:
-    """What is stored under ``root``, or None when nothing has been written there yet."""
-    if not path_exists(spark, root):
-        return None
-    reader = spark.read.option("basePath", root)
-    if schema:
-        reader = reader.schema(schema)
-    try:
-        return reader.parquet(root)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
-def _unstored(rows: DataFrame, root: str, schema: str | None, key: tuple[str, ...],
-              partition: str) -> DataFrame:
-    """``rows`` minus those whose key is already stored, reading only the touched partitions."""
-    stored = _stored(rows.sparkSession, root, schema)
-    if stored is None:
+# Notes on written folders, one small set per run or day; readers of the archive skip names with an underscore.
+FOLDER_NOTES = "_folders"
+
+
+def _folder(spark: SparkSession, **values) -> str:
+    """The folder that Spark gives to rows with these partition values."""
+    name = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    return "/".join(name(column, str(value)) for column, value in values.items())
+
+
+def _unstored(rows: DataFrame, root: str, schema: str, key: tuple[str, ...], partitions: tuple[str, ...],
+              group: str) -> DataFrame:
+    """``rows`` minus those whose key is stored in a folder of the same ``group`` (a run or a day).
+
+    Notes beside the data name the folders of each group, so neither the
+    archive nor other groups are listed, however large they grow.  The new
+    folders are noted before anything is written into them.
+    """
+    spark = rows.sparkSession
+    target = {}
+    for row in rows.select(*partitions).distinct().collect():
+        target.setdefault(row[group], set()).add(_folder(spark, **{c: row[c] for c in partitions}))
+    noted = {value: f"{root}/{FOLDER_NOTES}/{_folder(spark, **{group: value})}" for value in target}
+    read = [path for path in noted.values() if path_exists(spark, path)]
+    known = {r.folder for r in spark.read.schema("folder string").parquet(*read).collect()} if read else set()
+    if new := [(value, folder) for value, folders in target.items() for folder in sorted(folders - known)]:
+        (spark.createDataFrame([(str(value), folder) for value, folder in new], f"{group} string, folder string").coalesce(1)
+         .write.mode("append").partitionBy(group).parquet(f"{root}/{FOLDER_NOTES}"))
+    stored = [f"{root}/{folder}" for folder in sorted(known) if path_exists(spark, f"{root}/{folder}")]
+    if not stored:
         return rows
-    touched = [r[0] for r in rows.select(partition).distinct().collect()]
-    keys = stored.where(F.col(partition).isin(touched)).select(*key).distinct()
+    keys = spark.read.option("basePath", root).schema(schema).parquet(*stored).select(*key).distinct()
     return rows.join(keys, list(key), "left_anti")
 
 
@@ -66,7 +74,7 @@ def write_raw_archive(pages: DataFrame, root: str) -> None:
                     .select(*ARCHIVE_KEY, "page_id", "source_file", "fetched_at", "request_params", "body"))
     out = one_per_page.withColumn(
         "extraction_date", naming.utc_date_text(F.col("fetched_at")).cast("date"))
-    out = _unstored(out, root, ARCHIVE_SCHEMA, ARCHIVE_KEY, "run_id")
+    out = _unstored(out, root, ARCHIVE_SCHEMA, ARCHIVE_KEY, ARCHIVE_PARTITIONS, "run_id")
     # Rebalance (not repartition) by the folder columns: AQE packs small folders
     # into few files and splits a hot run's folder across several tasks.
     (out.hint("rebalance", *ARCHIVE_PARTITIONS)
@@ -84,7 +92,7 @@ def write_batches(rows: DataFrame, root: str) -> None:
     making one tiny file per page; pages without entries write nothing, and
     entries already stored are skipped.
     """
-    rows = _unstored(rows, root, BATCH_SCHEMA, BATCH_KEY, "extraction_date")
+    rows = _unstored(rows, root, BATCH_SCHEMA, BATCH_KEY, BATCH_PARTITIONS, "extraction_date")
     (rows.hint("rebalance", *BATCH_PARTITIONS)
      .write.mode("append").partitionBy(*BATCH_PARTITIONS).parquet(root))
 

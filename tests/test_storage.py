@@ -6,9 +6,13 @@ import json
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 
+from clinlake.context import path_exists
 from clinlake.plans import storage
+from clinlake.sinks import archive
 from clinlake.sinks.tables import Lakehouse
+from clinlake.sources.tables import read_table
 
 
 def entries_per_page(folder: str) -> dict:
@@ -54,3 +58,20 @@ def test_archive_writes_never_replace_files(spark, sf001):
     after = {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
              for d, _, fs in os.walk(local) for f in fs if f.endswith(".parquet")}
     assert all(after.get(path) == stamp for path, stamp in before.items())
+
+
+def test_a_write_reads_only_folders_of_its_own_runs(spark, odd, monkeypatch):
+    root = Lakehouse.isolated(spark, "folders-test").root + "/raw"
+    pages = read_table(spark, odd, "bundle_pages").select("page_id", *archive.ARCHIVE_KEY, "source_file", "fetched_at",
+                                                          "request_params", "body")
+    runs = [r.run_id for r in pages.select("run_id").distinct().orderBy("run_id").collect()]
+    archive.write_raw_archive(pages.where(F.col("run_id") != runs[0]), root)
+    # made-up copy of a run's page that was fetched a day later
+    later = pages.where(F.col("run_id") == runs[1]).withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY"))
+    asked = []
+    monkeypatch.setattr(archive, "path_exists", lambda session, path: asked.append(path) or path_exists(session, path))
+    archive.write_raw_archive(pages.where(F.col("run_id") == runs[0]).unionByName(later), root)
+    others = [run for run in runs[2:] if any(run in path for path in asked)]
+    assert asked and not others
+    stored = archive.read_raw_archive(spark, root)
+    assert stored.count() == stored.select(*archive.ARCHIVE_KEY).distinct().count() == pages.select(*archive.ARCHIVE_KEY).distinct().count()
