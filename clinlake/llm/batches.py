@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Text bytes that an operator works on at once; longer texts get a slice of their own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
+#: Bytes of a batch that Spark hands to Python; each task holds a few at a time, in both processes.
+BATCH_BYTES = 8 << 20
 
 _SEPARATORS = bytes(range(0x30)) + bytes(range(0x3A, 0x41)) + bytes(range(0x5B, 0x61)) + bytes(range(0x7B, 0x80))
 _UPPER, _LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
@@ -51,6 +53,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
         for other in others:
             del _SHARED[other]
         gc.collect()
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column).cast(pa.binary())), 0).to_numpy(zero_copy_only=False)
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
@@ -66,8 +69,10 @@ def append_columns(df: DataFrame, text: str, results: T.StructType,
 
     Runs where the rows are, without a shuffle. A column of ``df`` that has the
     name of a result, in any case, is replaced by it. ``key`` is that of the
-    object that ``compute`` shares between tasks, if any.
+    object that ``compute`` shares between tasks, if any. The session's Arrow
+    batches are limited to ``BATCH_BYTES``.
     """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     taken = {f.name.lower() for f in results}
     kept = [f for f in df.schema if f.name.lower() not in taken]
     names = [f.name for f in kept] + results.names
