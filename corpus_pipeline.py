@@ -17,7 +17,7 @@ from clinlake.llm.storage import stored
 from clinlake.llm.toxicity import held_out, score_texts
 
 #: Executors that ran the stages before have less memory left for the encoder.
-REMEMBERED = 200_000
+REMEMBERED = 40_000
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
