@@ -101,13 +101,46 @@ def tiles(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     return rarest.join(sets.select("doc", "n", "bitmap"), "doc")
 
 
+def differing_bits():
+    """In how many bits the bitmaps of members x and y differ."""
+    return sum(F.bit_count(F.col("x.bitmap")[i].bitwiseXOR(F.col("y.bitmap")[i])) for i in range(BITS // 64))
+
+
 def may_link(percent: int):
     """Whether sizes and bitmaps of members x and y leave room for a link."""
-    differ = F.aggregate(F.zip_with("x.bitmap", "y.bitmap", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
     total = F.col("x.n") + F.col("y.n")
     # differing bits <= differing shingles <= (1 - s) / (1 + s) of both sizes together
     return ((100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-            & (differ * (100 + percent) <= total * (100 - percent)))
+            & (differing_bits() * (100 + percent) <= total * (100 - percent)))
+
+
+def mixed_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of tiles that still hold several groups, with their own ``component`` and the largest of the tile, ``main``."""
+    placed = stored(members.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+                    .withColumn("component", F.coalesce("component", "doc")), "placed")
+    sizes = placed.groupBy("level", "token", "component").count()
+    main = (sizes.groupBy("level", "token").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
+            .filter("parts > 1").drop("parts"))
+    return placed.join(main, ["level", "token"])
+
+
+def hub_pairs(mixed: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each member outside its tile's main group with one member inside (a, b), as far as one may link.
+
+    Every tile offers one hub, another in each turn; of the hubs in all its tiles,
+    a member takes that with the most similar bitmap.
+    """
+    hubs = (mixed.filter("component = main").groupBy("level", "token")
+            .agg(F.min_by(F.struct("doc", "n", "bitmap"), F.xxhash64("doc", "token", F.lit(turn))).alias("y")))
+    return (mixed.filter("component <> main").alias("x").join(hubs, ["level", "token"]).filter(may_link(percent))
+            .groupBy(F.col("x.doc").alias("doc")).agg(F.min_by("y.doc", differing_bits()).alias("hub"))
+            .select(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")).distinct())
+
+
+def with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after further ``links`` (a, b) have joined some of them."""
+    stars = groups.filter("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return stored(components(stars.unionByName(links)), "groups")
 
 
 def confirmed(pairs: DataFrame, bodies: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -150,21 +183,26 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     links = stored(confirmed(near.select(F.col("doc").alias("a"), F.col("hub").alias("b")), bodies, percent), "first-links")
     groups = stored(components(links), "first-groups")
 
+    # near copies of one text may miss their first hub: others are tried as long as a tenth of the tries succeeds
+    mixed, turn = mixed_tiles(members, groups), 0
+    while True:
+        tried = stored(hub_pairs(mixed, turn, percent), "hub-pairs")
+        links = stored(confirmed(tried, bodies, percent), "hub-links")
+        found = links.count()
+        if found:
+            groups = with_links(groups, links)
+            mixed = mixed_tiles(mixed.select(members.columns), groups)
+        if 10 * found <= tried.count():
+            break
+        turn += 1
+
     # then whatever still stands apart in a tile, against all of the tile
-    placed = stored(members.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-                    .withColumn("component", F.coalesce("component", "doc")), "placed")
-    sizes = placed.groupBy("level", "token", "component").count()
-    main = (sizes.groupBy("level", "token").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-            .filter("parts > 1").drop("parts"))
-    mixed = placed.join(main, ["level", "token"])
-    apart = mixed.filter("component <> main")
-    pairs = (apart.alias("x").join(mixed.alias("y"), ["level", "token"])
+    pairs = (mixed.filter("component <> main").alias("x").join(mixed.alias("y"), ["level", "token"])
              .filter((F.col("x.component") != F.col("y.component")) & may_link(percent))
              .select(F.greatest("x.doc", "y.doc").alias("a"), F.least("x.doc", "y.doc").alias("b")).distinct())
     more = stored(confirmed(pairs, bodies, percent), "more-links")
     if not more.isEmpty():
-        stars = groups.filter("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = components(stars.unionByName(more))
+        groups = with_links(groups, more)
 
     named = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").select("h1", "h2", F.coalesce("component", "class").alias("component"))
     return (sets.select("doc", "n", "h1", "h2").join(named, ["h1", "h2"], "left")
