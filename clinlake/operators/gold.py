@@ -56,6 +56,17 @@ def patient_summary(patients: DataFrame, encounters: DataFrame, observations: Da
         count_by_patient(conditions, "condition_count", reference),
         key=key,
     )
+    return _summary_columns(joined, load_ts, attributes, key)
+
+
+def tallied_summary(patients: DataFrame, tally: DataFrame, load_ts: datetime,
+                    attributes=("gender", "birth_date", "country"), key: str = "patient_id") -> DataFrame:
+    """The same summary from stored counts per patient, without reading the records."""
+    joined = patients.select(key, *attributes).join(tally.select(key, *COUNT_COLUMNS), key, "left")
+    return _summary_columns(joined, load_ts, attributes, key)
+
+
+def _summary_columns(joined: DataFrame, load_ts: datetime, attributes, key: str) -> DataFrame:
     return (fill_zero_counts(joined)
             .withColumn("load_timestamp", F.lit(load_ts).cast("timestamp"))
             .select(key, *attributes, *COUNT_COLUMNS, "load_timestamp"))

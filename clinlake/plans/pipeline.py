@@ -19,6 +19,7 @@ from clinlake.operators import bundles, gold
 from clinlake.operators import history as H
 from clinlake.operators import ingest as I
 from clinlake.operators import merge as M
+from clinlake.operators import tallies as T
 from clinlake.operators.silver import ORDER_INSTANT
 from clinlake.plans import DEFAULT_RUN_TS, sqlref
 from clinlake.plans.extract import live_pages, next_log_ids, with_logged
@@ -95,6 +96,10 @@ def _log_outcomes(parsed: DataFrame, ctx: RunContext, log: DataFrame, lake: Lake
 
 BUCKETS_NOTE = "clinlake.key_buckets"
 LOADS_TABLE = "silver_loads"
+TALLY_TABLE = "patient_tally"
+# Whether the stored tally counts just what the silver tables hold.
+TALLY_NOTE = "clinlake.tally_complete"
+COUNTED = {"Encounter": "encounter_count", "Observation": "observation_count", "Condition": "condition_count"}
 
 
 def build_silver(lake: Lakehouse, spec: specs.EntitySpec, bronze: DataFrame, ctx: RunContext, buckets: int = KEY_BUCKETS,
@@ -105,12 +110,14 @@ def build_silver(lake: Lakehouse, spec: specs.EntitySpec, bronze: DataFrame, ctx
     lake.note("silver", spec.table, BUCKETS_NOTE, str(buckets))
 
 
-def merge_silver(lake: Lakehouse, spec: specs.EntitySpec, bronze: DataFrame, ctx: RunContext) -> list[str]:
+def merge_silver(lake: Lakehouse, spec: specs.EntitySpec, bronze: DataFrame, ctx: RunContext,
+                 changes: list[DataFrame] | None = None) -> list[str]:
     """Merge bronze rows into one entity's silver table; return the key buckets written.
 
     Only buckets that hold keys of ``bronze`` are read, and only those in which
     a row is new or newer are written.  The table equals one built anew from all
-    bronze rows, except that unchanged patients keep their ``effective_from``.
+    bronze rows, except that unchanged patients keep their ``effective_from``.  What the
+    merge changes in the number of records per patient is added to ``changes``.
     """
     buckets = int(lake.note("silver", spec.table, BUCKETS_NOTE))
     fresh = M.silver_versions(bronze, spec, ctx.run_ts, buckets).checkpoint(eager=True)
@@ -122,10 +129,54 @@ def merge_silver(lake: Lakehouse, spec: specs.EntitySpec, bronze: DataFrame, ctx
     newer = M.newer_rows(within(fresh), fresh, spec.key).checkpoint(eager=True)
     if newer.isEmpty():
         return []
+    if changes is not None and spec.resource in COUNTED:
+        changes.append(T.changes(within(newer), newer, spec.key, COUNTED[spec.resource]).checkpoint(eager=True))
     return lake.replace_parts(M.replaced(within(newer), newer, spec.key), "silver", spec.table, M.BUCKET)
 
 
-def _refresh_silver(lake: Lakehouse, spec: specs.EntitySpec, seed: DataFrame, pages: DataFrame, ctx: RunContext) -> DataFrame:
+def update_tally(lake: Lakehouse, changes: list[DataFrame] | None) -> DataFrame:
+    """Bring the stored counts per patient up to date with the silver tables and return them.
+
+    Only key buckets of patients whose counts change are written.  Without
+    ``changes``, or if a run stopped between silver and here, all records are counted anew.
+    """
+    if changes is None:
+        lake.drop("silver", TALLY_TABLE)
+        counts = [T.steps(lake.read("silver", specs.spec_for(r).table), name) for r, name in COUNTED.items()]
+        lake.replace_parts(T.summed(counts, KEY_BUCKETS), "silver", TALLY_TABLE, M.BUCKET)
+        lake.note("silver", TALLY_TABLE, BUCKETS_NOTE, str(KEY_BUCKETS))
+    elif changes:
+        moved = T.moved(T.summed(changes, int(lake.note("silver", TALLY_TABLE, BUCKETS_NOTE)))).checkpoint(eager=True)
+        touched = [r[0] for r in moved.select(M.BUCKET).distinct().collect()]
+        if touched:
+            stored = lake.read("silver", TALLY_TABLE).where(F.col(M.BUCKET).isin(touched))
+            sums = stored.unionByName(moved).groupBy(T.KEY, M.BUCKET).agg(*(F.sum(c).alias(c) for c in gold.COUNT_COLUMNS))
+            lake.replace_parts(sums.select(*stored.columns), "silver", TALLY_TABLE, M.BUCKET)
+    lake.note("silver", TALLY_TABLE, TALLY_NOTE, "yes")
+    return lake.read("silver", TALLY_TABLE)
+
+
+def _in_buckets(lake: Lakehouse, spec: specs.EntitySpec) -> bool:
+    """Whether an entity's silver table exists in a form that batches can be merged into."""
+    return lake.exists("silver", spec.table) and lake.note("silver", spec.table, BUCKETS_NOTE) is not None
+
+
+def _open_tally(lake: Lakehouse) -> list[DataFrame] | None:
+    """An empty list for changes to the stored tally, or None if it must be counted anew.
+
+    From here on the tally counts as incomplete, until it is updated: a run that
+    stops in between leaves a tally that the next one doesn't trust.
+    """
+    if not lake.exists("silver", TALLY_TABLE):
+        return None
+    complete = lake.note("silver", TALLY_TABLE, TALLY_NOTE) == "yes"
+    lake.note("silver", TALLY_TABLE, TALLY_NOTE, "no")
+    # a silver table built whole in this run leaves no list of changes
+    return [] if complete and all(_in_buckets(lake, specs.spec_for(r)) for r in COUNTED) else None
+
+
+def _refresh_silver(lake: Lakehouse, spec: specs.EntitySpec, seed: DataFrame, pages: DataFrame, ctx: RunContext,
+                    changes: list[DataFrame] | None) -> DataFrame:
     """Bring one entity's silver table up to date with its stored bronze rows and the entries of new pages.
 
     Loads of the stored bronze table that silver has absorbed are skipped.
@@ -134,12 +185,12 @@ def _refresh_silver(lake: Lakehouse, spec: specs.EntitySpec, seed: DataFrame, pa
     if lake.exists("silver", LOADS_TABLE):
         loads = loads.join(lake.read("silver", LOADS_TABLE), ["resource", "load_timestamp"], "left_anti")
     loads = loads.checkpoint(eager=True)
-    if not lake.exists("silver", spec.table) or lake.note("silver", spec.table, BUCKETS_NOTE) is None:
+    if not _in_buckets(lake, spec):
         columns = [c for c in pages.columns if c not in bundles.LINEAGE]
         build_silver(lake, spec, seed.select(*columns).unionByName(lake.read("bronze", spec.table).select(*columns)), ctx)
     else:
         new = seed.join(loads.select("load_timestamp"), "load_timestamp", "left_semi")
-        merge_silver(lake, spec, pages.select(*seed.columns).unionByName(new), ctx)
+        merge_silver(lake, spec, pages.select(*seed.columns).unionByName(new), ctx, changes)
     if not loads.isEmpty():
         lake.append(loads, "silver", LOADS_TABLE)
     return lake.read("silver", spec.table).drop(M.BUCKET, ORDER_INSTANT)
@@ -189,18 +240,17 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
         earliest_by_resource = {r.resource: r.earliest for r in inputs.pages.groupBy("resource").agg(
             F.min("fetched_at").alias("earliest")).collect()}
         silver_tables: dict[str, DataFrame] = {}
+        changes = _open_tally(lake)
         for resource in RESOURCES:
             silver_tables[resource] = _refresh_entity(lake, resource, inputs.bronze[resource], loadable,
-                                                      earliest_by_resource.get(resource), ctx)
+                                                      earliest_by_resource.get(resource), ctx, changes)
             done.append(resource)
         # Merge into the lakehouse's own histories once they exist; the stored patient table seeds its one.
         for resource in dict.fromkeys(("Patient", *versioned)):
             seed = inputs.history if resource == "Patient" else None
             _merge_history(spark, lake, resource, silver_tables[resource], seed, ctx)
         resource = None  # gold stands on all resources
-        summary = gold.patient_summary(silver_tables["Patient"], silver_tables["Encounter"],
-                                       silver_tables["Observation"], silver_tables["Condition"],
-                                       load_ts or ctx.run_ts)
+        summary = gold.tallied_summary(silver_tables["Patient"], update_tally(lake, changes), load_ts or ctx.run_ts)
         lake.overwrite(summary, "gold", GOLD_TABLE)
     except Exception:
         failed = RESOURCES if resource is None else (resource,)
@@ -211,7 +261,7 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
 
 
 def _refresh_entity(lake: Lakehouse, resource: str, seed: DataFrame, loadable: DataFrame, earliest: datetime | None,
-                    ctx: RunContext) -> DataFrame:
+                    ctx: RunContext, changes: list[DataFrame] | None) -> DataFrame:
     """Append one resource's entries to bronze and merge them into silver; return the silver rows."""
     spec = specs.spec_for(resource)
     fresh = (bundles.typed_bronze_rows(loadable, resource, specs.resource_schema(resource))
@@ -226,7 +276,7 @@ def _refresh_entity(lake: Lakehouse, resource: str, seed: DataFrame, loadable: D
         stored = stored.where(F.col("load_timestamp") >= F.lit(earliest))
     new_rows = fresh.join(stored.select("row_hash", "load_timestamp").distinct(), ["row_hash", "load_timestamp"], "left_anti")
     lake.append(new_rows, "bronze", spec.table)
-    return _refresh_silver(lake, spec, seed.select(*columns), fresh, ctx)
+    return _refresh_silver(lake, spec, seed.select(*columns), fresh, ctx, changes)
 
 
 def _empty(spark: SparkSession, schema: StructType | str) -> DataFrame:

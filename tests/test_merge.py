@@ -61,6 +61,44 @@ def test_a_batch_leaves_closed_versions_alone(spark, odd):
     assert len(seen) == 4
 
 
+def test_counts_by_differences_equal_a_recount(spark, odd):
+    lake = Lakehouse.isolated(spark, "tally-test")
+    ctx = RunContext.start(FIRST)
+    bronze = {r: bronze_table(spark, odd, r).select(*specs.bronze_schema(r).fieldNames()) for r in pipeline.COUNTED}
+    first = F.pmod(F.xxhash64(F.trim("id")), F.lit(3)) > 0  # a third of the records comes later
+    for resource, rows in bronze.items():
+        pipeline.build_silver(lake, specs.spec_for(resource), rows.where(first), ctx)
+
+    def recount() -> dict:
+        out: dict = {}
+        for resource, name in pipeline.COUNTED.items():
+            for row in lake.read("silver", specs.spec_for(resource).table).collect():
+                if row.patient_reference is not None:
+                    counts = out.setdefault(row.patient_reference.replace("Patient/", ""), dict.fromkeys(pipeline.COUNTED.values(), 0))
+                    counts[name] += 1
+        return out
+
+    def tallied(table) -> dict:
+        rows = {r.patient_id: {name: r[name] for name in pipeline.COUNTED.values()} for r in table.collect()}
+        return {patient: counts for patient, counts in rows.items() if any(counts.values())}
+
+    assert pipeline._open_tally(lake) is None
+    assert tallied(pipeline.update_tally(lake, None)) == recount()
+    # made-up later versions: every record of the third batch moves to a patient that nobody has seen
+    moved = {r: rows.where(F.pmod(F.xxhash64(F.trim("id")), F.lit(3)) == 1)
+             .withColumn("subject", F.col("subject").withField("reference", F.lit("Patient/moved")))
+             .withColumn("meta", F.col("meta").withField("lastUpdated", F.lit("2027-01-01T00:00:00Z"))) for r, rows in bronze.items()}
+    for batch in ({r: rows.where(~first) for r, rows in bronze.items()}, bronze, moved):
+        changes = pipeline._open_tally(lake)
+        assert changes == []
+        for resource, rows in batch.items():
+            pipeline.merge_silver(lake, specs.spec_for(resource), rows, ctx, changes)
+        assert tallied(pipeline.update_tally(lake, changes)) == recount()
+    assert recount()["moved"]["observation_count"] > 0
+    pipeline._open_tally(lake)  # this run stops before it updates the tally
+    assert pipeline._open_tally(lake) is None
+
+
 def test_a_failed_gold_write_is_logged(spark, odd, monkeypatch):
     lake = Lakehouse.isolated(spark, "failing-test")
     overwrite = Lakehouse.overwrite
