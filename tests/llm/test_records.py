@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -80,6 +81,31 @@ def test_derivatives_refer_to_their_response(spark):
     assert web_archive.derive(responses.filter("false")).count() == 0
 
 
+def test_odd_pages_and_repeated_headers_survive(spark):
+    # made-up responses: charsets that no page can have, fields that repeat, elements that never end
+    head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset={}\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n\r\n"
+    rows = [(name, (head.format(name) + "<TITLE>T</title><p>seen</p><!-- a --><!-- b").encode(), "sha1:KEPT") for name in ("undefined", "idna", "none")]
+    responses = spark.createDataFrame(rows, "record_id string, content binary, payload_digest string").selectExpr(
+        "*", "'http://a.example/' as target_uri", "null as date")
+    records = web_archive.derive(responses).collect()
+    assert len(records) == 6
+    for record in records:
+        assert record.headers["source-set-cookie"] == "a=1, b=2" and record.headers["source-payload-digest"] == "sha1:KEPT"
+        text = record.content.decode()
+        if record.record_type == "metadata":
+            assert "source-set-cookie: a=1\r\nsource-set-cookie: b=2\r\n" in text and "title: T\r\n" in text
+        else:
+            assert text.startswith("T\nseen")
+
+
+def test_long_pages_take_linear_time():
+    for piece in ("<!--", "<script>", "<title>", "<a ", "<title", "</script "):
+        start = time.process_time()
+        web_archive.derivatives("<urn:1>", None, None, b"HTTP/1.1 200 OK\r\n\r\n" + piece.encode() * (2_000_000 // len(piece)))
+        assert time.process_time() - start < 10
+    assert web_archive.plain_text("a<!-- x --><script>y</script ><b>c</b> 1 < 2<style>d") == "a c 1 < 2d"
+
+
 def test_every_stage_keeps_the_columns(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     done = corpus_pipeline.run(spark, odd)
