@@ -130,6 +130,34 @@ def encounter_summary(encounters: DataFrame, patients: DataFrame, observations:
                     F.lit(load_ts).cast("timestamp").alias("load_timestamp")))
 
 
+def measurement_summary(patients: DataFrame, observations: DataFrame, load_ts: datetime) -> DataFrame:
+    """Per known patient, code and unit: number, range and mean of measured values, and the latest two.
+
+    The latest are found by rank, which Spark limits before the shuffle, so a
+    group of any size is never gathered.
+    """
+    group = ["patient_id", "code", "unit"]
+    value = F.col("value")
+    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf"))
+    measured = (observations.where(finite)
+                .select(reference_to_id(F.col("patient_reference")).alias("patient_id"), F.lower("observation_code").alias("code"),
+                        "unit", "value", "effective_datetime", "observation_id")
+                .join(patients.select("patient_id"), "patient_id", "left_semi"))
+    newest = Window.partitionBy(*group).orderBy(F.desc("effective_datetime"), F.desc("observation_id"))
+    recent = (measured.where(F.col("effective_datetime").isNotNull()).withColumn("_rank", F.row_number().over(newest)).where("_rank <= 2")
+              .groupBy(*(F.col(c).alias(f"_{c}") for c in group))
+              .agg(F.max(F.when(F.col("_rank") == 1, value)).alias("latest_value"), F.max("effective_datetime").alias("latest_at"),
+                   F.max(F.when(F.col("_rank") == 2, value)).alias("previous_value")))
+    totals = measured.groupBy(*group).agg(F.count("value").alias("measurements"), F.min("value").alias("lowest"),
+                                          F.max("value").alias("highest"), F.avg("value").alias("mean"))
+    same = F.lit(True)
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return (totals.join(recent, same, "left")
+            .select(*group, "measurements", "lowest", "highest", "mean", "latest_value", "latest_at", "previous_value",
+                    F.lit(load_ts).cast("timestamp").alias("load_timestamp")))
+
+
 def _winners(rows: DataFrame, key: str, *values: str) -> DataFrame:
     """``values`` of each key's newest version as known at every load that brought the key.
 

@@ -25,6 +25,7 @@ from clinlake.sources.tables import bronze_table
 
 GOLD_TABLE = "patient_summary"
 ENCOUNTER_TABLE = "encounter_summary"
+MEASUREMENT_TABLE = "measurement_summary"
 
 
 def _silver(spark: SparkSession, source_dir: str, spec: specs.EntitySpec,
@@ -175,6 +176,28 @@ def publish_encounters(spark: SparkSession, source_dir: str, run_ts: datetime =
     return lake.read("gold", ENCOUNTER_TABLE)
 
 
+def publish_measurements(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
+                         lakehouse: Lakehouse | None = None) -> DataFrame:
+    """Overwrite the gold table of measured values per patient, code and unit, and return its rows."""
+    rows = gold.measurement_summary(_silver(spark, source_dir, specs.PATIENT, run_ts), _silver(spark, source_dir, specs.MEASUREMENT), run_ts)
+    lake = lakehouse or Lakehouse.isolated(spark, "gold")
+    lake.overwrite(rows, "gold", MEASUREMENT_TABLE)
+    return lake.read("gold", MEASUREMENT_TABLE)
+
+
+MEASUREMENT_SUMMARY_SQL = f"""WITH {sqlref.silver_ctes()},
+m AS (SELECT {sqlref.strip_patient('subject.reference')} AS patient_id, lower({sqlref.trim('code.text')}) AS code,
+             valueQuantity.unit AS unit, valueQuantity.value AS v, {sqlref.instant('effectiveDateTime')} AS t, k
+      FROM so0 WHERE isfinite(valueQuantity.value)),
+r AS (SELECT *, CASE WHEN t IS NOT NULL THEN row_number() OVER (
+                     PARTITION BY patient_id, code, unit ORDER BY t DESC NULLS LAST, k DESC) END AS n
+      FROM m WHERE patient_id IN (SELECT patient_id FROM sp))
+SELECT patient_id, code, unit, count(*)::BIGINT AS measurements, min(v) AS lowest, max(v) AS highest, avg(v) AS mean,
+       max(v) FILTER (WHERE n = 1) AS latest_value, max(t) AS latest_at, max(v) FILTER (WHERE n = 2) AS previous_value,
+       {sqlref.RUN_TS} AS load_timestamp
+FROM r GROUP BY patient_id, code, unit"""
+
+
 ENCOUNTER_SUMMARY_SQL = f"""WITH {sqlref.silver_ctes()},
 o AS (SELECT replace(encounter_reference, 'Encounter/', '') AS encounter_id, count(*) AS n FROM so GROUP BY 1),
 c AS (SELECT replace(encounter_reference, 'Encounter/', '') AS encounter_id, count(*) AS n FROM sc GROUP BY 1)

@@ -126,6 +126,9 @@ OBSERVATION = EntitySpec(
     ),
 )
 
+# Observations with their measured value.
+MEASUREMENT = OBSERVATION.with_columns((*OBSERVATION.columns, ColumnSpec("value", "valueQuantity.value"), ColumnSpec("unit", "valueQuantity.unit")))
+
 CONDITION = EntitySpec(
     resource="Condition", key="condition_id", table="condition",
     columns=(
