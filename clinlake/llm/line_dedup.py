@@ -34,9 +34,11 @@ class LineRuns:
         self.spark = spark
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[DataFrame]] = []
+        self.names: list[str] = []
 
     def _write(self, rows: DataFrame) -> DataFrame:
         name = f"line_run_{uuid.uuid4().hex}"
+        self.names.append(name)
         (rows.repartition(self.buckets, "h1", "h2").write.bucketBy(self.buckets, "h1", "h2").sortBy("h1", "h2")
          .option("path", shared_work_dir(self.spark, "line-run")).saveAsTable(name))
         return self.spark.table(name)
@@ -62,6 +64,11 @@ class LineRuns:
     def keepers(self) -> DataFrame:
         return _united(self.runs())
 
+    def unregister(self) -> None:
+        """Takes the runs out of the catalog; their files stay, and tables read from them go on working."""
+        while self.names:
+            self.spark.sql(f"DROP TABLE {self.names.pop()}")
+
 
 def _united(runs: list[DataFrame]) -> DataFrame:
     out = runs[0]
@@ -99,6 +106,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         part = lines if low is None else lines.filter(F.col("doc") > low)
         runs.add(part if high is None else part.filter(F.col("doc") <= high))
     kept = runs.keepers().select(F.col("keeper").alias("doc"), "h1", "h2", F.lit(True).alias("kept"))
+    runs.unregister()
     return (lines.join(kept, ["doc", "h1", "h2"], "left").filter(F.col("kept").isNull())
             .groupBy("doc").agg(F.collect_set("line").alias("drops")))
 
@@ -112,8 +120,10 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str
     """
     drops = repeated_lines(docs, id_column, text).withColumnRenamed("doc", "_doc").withColumnRenamed("drops", "_drops")
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
-    left = F.when(F.col("_drops").isNull(), F.col(text)).otherwise(F.array_join(
-        F.filter(F.transform(lines, lambda x, i: F.when(~F.array_contains("_drops", i), x)), lambda x: x.isNotNull()), "\n"))
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_drops")
+    # the outer lambda splits the text once, not once per line
+    kept = F.transform(F.array(lines), lambda all_lines: F.transform(numbers, lambda i: all_lines[i]))[0]
+    left = F.when(F.col("_drops").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     joined = docs.drop("n_lines", "n_dropped").join(drops, F.col(id_column) == F.col("_doc"), "left")
     out = joined.withColumns({"n_lines": F.size(lines).cast("long"),
                               "n_dropped": F.coalesce(F.size("_drops"), F.lit(0)).cast("long"), text: left})
