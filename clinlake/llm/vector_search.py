@@ -3,8 +3,9 @@
 Each vector is filed under its nearest pivot by its distance from it, so a stretch
 of the sorted index is a ring (annulus) around a pivot. By the triangle inequality a
 ring's vectors are at least ``gap`` away from a query, and as 2 q.x = |q|^2 + |x|^2 -
-|q - x|^2, that bounds their scores. Rings are searched outwards from each query, and
-skipped once their bound is below the k best scores found.
+|q - x|^2, that bounds their scores. Every pivot bounds a ring in this way, and the
+tightest bound counts. Each query starts with the k-th best score of a sample, takes its
+most promising ring first, and skips rings whose bound is below the k best scores found.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ RING_ROWS = 1024
 #: Queries that tasks hold at once; more take more passes over the index.
 QUERIES = 4096
 SCALE = 1024
+#: Vectors, with the least hashed ids again, that give queries a first lower bound for their k-th best score.
+FIRST_LOOK = 4096
 
 FOUND = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("vec_id", T.LongType()), T.StructField("score", T.LongType())])
 
@@ -71,10 +74,10 @@ def pivot_index(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 
 class Best:
-    """The k best (score, id) found so far for each query; ties go to the smaller id."""
+    """The k best (score, id) found so far for each query, none below its floor; ties go to the smaller id."""
 
-    def __init__(self, queries: int, k: int):
-        self.k, self.least = k, np.full(queries, -np.inf)
+    def __init__(self, floors: np.ndarray, k: int):
+        self.k, self.least = k, floors.copy()
         self.query, self.score, self.id = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
@@ -94,51 +97,95 @@ class Best:
         self.least[query[full]] = score[full]
 
 
-def _search(batches, ids: np.ndarray, queries: np.ndarray, pivots: np.ndarray, k: int):
-    best = Best(len(ids), k)
+def _distances(norm: np.ndarray, v: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(norm[:, None] + (pivots * pivots).sum(1) - 2 * v @ pivots.T, 0))
+
+
+def ring_bounds(norm: np.ndarray, reach: np.ndarray, size: np.ndarray, inner: np.ndarray, outer: np.ndarray) -> np.ndarray:
+    """Upper bounds of the scores of each query (row) in each ring (column).
+
+    ``norm`` and ``reach``: squared lengths of queries and their distances to all
+    pivots; ``size``, ``inner`` and ``outer``: for each ring the greatest squared
+    length, and the least and greatest distance to each pivot.
+    """
+    gap = np.zeros((len(norm), len(size)))
+    for pivot in range(reach.shape[1]):
+        away = reach[:, pivot, None]
+        apart = np.maximum(inner[:, pivot] - away, away - outer[:, pivot]) - 1e-6 * (1 + away)  # room for rounding
+        np.maximum(gap, apart, out=gap)
+    return (norm[:, None] + size - gap**2) / 2 * (1 + 1e-12) + 1
+
+
+def _search(batches, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, pivots: np.ndarray, k: int, scored=None):
+    best = Best(floors, k)
     norm = (queries * queries).sum(1)
-    reach = np.sqrt(np.maximum(norm[:, None] + (pivots * pivots).sum(1) - 2 * queries @ pivots.T, 0))
+    reach = _distances(norm, queries, pivots)
+    pairs = 0
     for batch in batches:
         if not len(batch):
             continue
         v, own = _matrix(batch.column("v")), batch.column("vec_id").to_numpy()
-        pivot, distance = batch.column("pivot").to_numpy(), batch.column("distance").to_numpy()
-        turns = np.flatnonzero(np.diff(pivot)) + 1
-        cuts = np.union1d(np.arange(0, len(v), RING_ROWS), turns)
+        cuts = np.union1d(np.arange(0, len(v), RING_ROWS), np.flatnonzero(np.diff(batch.column("pivot").to_numpy())) + 1)
         ends = np.append(cuts[1:], len(v))
-        size = np.maximum.reduceat((v * v).sum(1), cuts)
-        away = reach[:, pivot[cuts]]
-        gap = np.maximum(np.maximum(distance[cuts] - away, away - distance[ends - 1]), 0)
-        bound = (norm[:, None] + size - np.maximum(gap - 1e-6 * (1 + away), 0) ** 2) / 2 * (1 + 1e-12) + 1  # room for rounding
-        for ring in np.argsort(gap.mean(0), kind="stable"):
-            live = np.flatnonzero(bound[:, ring] >= best.least)
+        length = (v * v).sum(1)
+        far = _distances(length, v, pivots)
+        bound = ring_bounds(norm, reach, np.maximum.reduceat(length, cuts), np.minimum.reduceat(far, cuts), np.maximum.reduceat(far, cuts))
+
+        nearest = bound.argmax(1)
+        turns = [(ring, np.flatnonzero(nearest == ring)) for ring in np.unique(nearest)]
+        turns += [(ring, np.flatnonzero(nearest != ring)) for ring in np.argsort(-bound.mean(0), kind="stable")]
+        for ring, asking in turns:
+            live = asking[bound[asking, ring] >= best.least[asking]]
             if len(live):
                 rows = slice(cuts[ring], ends[ring])
                 scores = queries[live] @ v[rows].T
                 scores[ids[live][:, None] == own[rows]] = -np.inf
                 best.offer(live, own[rows], scores)
+                pairs += scores.size
+    if scored is not None:
+        scored.add(pairs)
     yield pa.RecordBatch.from_arrays([pa.array(ids[best.query]), pa.array(best.id), pa.array(best.score.astype(np.int64))], names=FOUND.names)
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def with_floors(queries: DataFrame, ids: np.ndarray, sample: np.ndarray, k: int) -> DataFrame:
+    """``queries`` with ``floor``: the k-th best score among the sampled vectors, minus infinity if there are fewer."""
+    sent = queries.sparkSession.sparkContext.broadcast((ids, sample))
+
+    def run(batches):
+        names, others = sent.value
+        for batch in batches:
+            for part in (batch.slice(at, 256) for at in range(0, len(batch), 256)):
+                scores = _matrix(part.column("v")) @ others.T
+                scores[part.column("vec_id").to_numpy()[:, None] == names] = -np.inf
+                floor = np.partition(scores, -k, axis=1)[:, -k] if len(names) >= k else np.full(len(part), -np.inf)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(floor)], names=["vec_id", "v", "floor"])
+
+    return queries.select("vec_id", "v").mapInArrow(run, "vec_id long, v array<double>, floor double")
+
+
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scored=None) -> DataFrame:
     """(query_id, rank, vec_id, score): the k highest inner products of each query, ties to the smaller id.
 
     Both tables come from ``whole_vectors``. A query's own id is no candidate;
     queries that share an id count once. All are returned if there are fewer than k.
+    ``scored``, an accumulator, receives the number of scores computed; repeated
+    tasks count again.
     """
     spark = vectors.sparkSession
     vectors = stored(vectors, "vectors")
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("v").collect()
-    pivots = np.array([r.v for r in sample]) if sample else np.zeros((1, 1))
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIRST_LOOK).collect()
+    seen = np.array([r.v for r in sample]) if sample else np.zeros((1, 1))
+    pivots = seen[:PIVOTS]
     index = stored(pivot_index(vectors, pivots), "pivot-index")
-    queries = stored(queries.dropDuplicates(["vec_id"]), "queries")
+    queries = stored(with_floors(queries.dropDuplicates(["vec_id"]), np.array([r.vec_id for r in sample], np.int64), seen, k), "queries")
     passes = max(1, -(-queries.count() * 5 // (4 * QUERIES)))
     found = None
     for number in range(passes):
         rows = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == number).collect()  # about QUERIES at most
         if rows:
-            sent = spark.sparkContext.broadcast((np.array([r.vec_id for r in rows]), np.array([r.v for r in rows]), pivots))
-            part = index.mapInArrow(lambda batches, sent=sent: _search(batches, *sent.value, k), FOUND)
+            sent = spark.sparkContext.broadcast((np.array([r.vec_id for r in rows]), np.array([r.v for r in rows]),
+                                                 np.array([r.floor for r in rows]), pivots))
+            part = index.mapInArrow(lambda batches, sent=sent: _search(batches, *sent.value, k, scored), FOUND)
             found = part if found is None else found.unionByName(part)
     if found is None:
         found = spark.createDataFrame([], FOUND)

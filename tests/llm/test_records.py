@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -30,6 +31,22 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
     assert vector_search.top_k(vectors.filter("vec_id < 3"), vectors.filter("vec_id = 0")).count() == 2
 
 
+def test_bounds_skip_most_pairs_of_clustered_vectors(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(40, 16))
+    made = np.concatenate([c + 0.05 * rng.normal(size=(150, 16)) for c in centres])  # invented clusters
+    vectors = vector_search.whole_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>"))
+    scored = spark.sparkContext.accumulator(0)
+    got = vector_search.top_k(vectors, vectors.filter("vec_id % 20 = 0"), scored=scored).collect()
+    whole = np.floor(1024 * made)
+    for query in range(0, len(made), 20):
+        scores = whole @ whole[query]
+        scores[query] = -np.inf
+        best = sorted(range(len(made)), key=lambda i: (-scores[i], i))[:10]
+        assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == query] == best
+    assert 0 < scored.value < 0.3 * len(made) * (len(made) // 20)
+
+
 def test_each_vector_length_is_searched(spark, tmp_path):
     # made-up vectors: most have two components, some three, and a single one has five
     rows = [(i, [float(i), 1.0]) for i in range(20)] + [(i, [float(i), 1.0, 1.0]) for i in range(20, 25)] + [(30, [1.0] * 5)]
