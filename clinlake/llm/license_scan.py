@@ -1,8 +1,9 @@
-"""License notices found by templates with optional and replaceable regions.
+"""License notices found by templates with optional, replaceable and alternative regions.
 
-A template is wording with markup: ``[[ ... ]]`` may be left out, and ``{n}`` stands
-for up to n words of any kind, such as a holder's name. Templates compile to token
-automata, made deterministic as texts need it. A place matches only if every
+A template is wording with markup: ``[[ ... ]]`` may be left out, ``{n}`` stands for
+up to n words of any kind, such as a holder's name, ``(( a | b ))`` is one of several
+wordings, and a closing ``!word`` is a word that may not follow. Templates compile to
+token automata, made deterministic as texts need it. A place matches only if every
 mandatory word is there, in order, with nothing between but what markup allows.
 """
 
@@ -22,7 +23,7 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 
 #: Notices as their licenses word them. Case and punctuation don't matter.
 TEMPLATES = {
-    "mit-notice": "[[this {4} is]] [[released]] [[licensed]] [[distributed]] under the [[terms of the]] mit license",
+    "mit-notice": "[[this {4} is]] [[((released | licensed | distributed))]] under the [[terms of the]] mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
                  "associated documentation files the software to deal in the software without restriction including "
                  "without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies "
@@ -35,8 +36,21 @@ TEMPLATES = {
                  "otherwise arising from out of or in connection with the software or the use or other dealings in the "
                  "software",
     "apache-2.0-notice": "licensed under the apache license version 2 0 [[the license]]",
-    "gpl-notice": "[[released]] [[licensed]] [[distributed]] under the [[terms of the]] [[gnu]] general public license "
+    "gpl-notice": "[[((released | licensed | distributed))]] under the [[terms of the]] [[gnu]] general public license "
                   "[[as published by the free software foundation]] [[either]] [[version {1}]]",
+    "lgpl-notice": "under the [[terms of the]] [[gnu]] ((lesser | library)) general public license "
+                   "[[as published by the free software foundation]] [[either]] [[version {1}]]",
+    "agpl-notice": "under the [[terms of the]] [[gnu]] affero general public license "
+                   "[[as published by the free software foundation]] [[either]] [[version {1}]]",
+    "mpl-2.0-notice": "this source code form is subject to the terms of the mozilla public license v 2 0 [[if a copy of the "
+                      "mpl was not distributed with this file you can obtain one at ((http | https)) mozilla org mpl 2 0]]",
+    "isc-grant": "permission to use copy modify and ((or distribute | distribute)) this software for any purpose with or "
+                 "without fee is hereby granted provided that the above copyright notice and this permission notice appear in "
+                 "all copies the software is provided as is and {12} disclaims all warranties with regard to this software "
+                 "including all implied warranties of merchantability and fitness in no event shall {12} be liable for any "
+                 "special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data "
+                 "or profits whether in an action of contract negligence or other tortious action arising out of or in "
+                 "connection with the use or performance of this software",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted "
                  "provided that the following conditions are met {1} redistributions of source code must retain the above "
                  "copyright notice this list of conditions and the following disclaimer {1} redistributions in binary form "
@@ -50,13 +64,24 @@ TEMPLATES = {
                  "substitute goods or services loss of use data or profits or business interruption however caused and on "
                  "any theory of liability whether in contract strict liability or tort including negligence or otherwise "
                  "arising in any way out of the use of this software even if advised of the possibility of such damage",
-    "cc-notice": "licensed under [[a]] [[the]] cc by [[nc]] [[sa]] [[nd]] [[4 0]] [[3 0]] [[2 5]] [[2 0]] [[1 0]] "
-                 "[[international]] [[unported]] [[license]]",
-    "cc-long-notice": "licensed under [[a]] [[the]] creative commons attribution [[noncommercial]] [[non commercial]] "
-                      "[[sharealike]] [[share alike]] [[noderivatives]] [[noderivs]] [[no derivatives]] [[4 0]] [[3 0]] "
-                      "[[2 5]] [[2 0]] [[1 0]] [[international]] [[unported]] [[public]] [[license]]",
 }
 
+#: Terms of Creative Commons licenses that exist, in the order in which names give them.
+CC_TERMS = ["by", "by nc", "by sa", "by nd", "by nc sa", "by nc nd"]
+_CC_WORDS = {"by": "attribution", "nc": "((noncommercial | non commercial))", "sa": "((sharealike | share alike))",
+             "nd": "((noderivatives | noderivs | no derivatives))"}
+
+
+def creative_commons(terms: str) -> str:
+    """The template of one Creative Commons notice; no further term may follow."""
+    long = " ".join(_CC_WORDS[term] for term in terms.split())
+    return (f"licensed under [[((a | the))]] ((cc {terms} | creative commons {long})) [[((4 0 | 3 0 | 2 5 | 2 0 | 1 0))]] "
+            "[[((international | unported))]] [[public]] [[license]] "
+            "!nc !sa !nd !noncommercial !non !sharealike !share !noderivatives !noderivs !no")
+
+
+TEMPLATES |= {"cc-" + terms.replace(" ", "-"): creative_commons(terms) for terms in CC_TERMS}
+
 RESULTS = T.StructType([
     T.StructField("n_words", T.LongType()), T.StructField("n_base", T.LongType()),
     T.StructField("first_word", T.LongType()), T.StructField("last_word", T.LongType()),
@@ -76,12 +101,21 @@ class TemplateAutomaton:
         self.edges: list[list[tuple[bytes | None, int]]] = [[]]
         self.skips: list[list[int]] = [[]]
         self.mandatory: set[bytes] = set()
-        last, opened = 0, []
-        for token in re.findall(r"\[\[|\]\]|\{\d+\}|[^\s\[\]{}]+", markup.lower()):
-            if token == "[[":
-                opened.append(last)
+        self.barred: set[bytes] = set()
+        last, opened = 0, []  # for each open region: where it begins, and the ends of its wordings so far
+        for token in re.findall(r"\[\[|\]\]|\(\(|\)\)|\||\{\d+\}|[^\s\[\]{}()|]+", markup.lower()):
+            if token in ("[[", "(("):
+                opened.append((last, []))
+            elif token == "|":
+                opened[-1][1].append(last)
+                last = opened[-1][0]
             elif token == "]]":
-                self.skips[opened.pop()].append(last)
+                self.skips[opened.pop()[0]].append(last)
+            elif token == "))":
+                ends = [*opened.pop()[1], last]
+                last = self._state()
+                for end in ends:
+                    self.skips[end].append(last)
             elif token[0] == "{":
                 begun = [last]
                 for _ in range(int(token[1:-1])):
@@ -89,6 +123,8 @@ class TemplateAutomaton:
                     begun.append(last)
                 for state in begun[:-1]:
                     self.skips[state].append(last)
+            elif token[0] == "!":
+                self.barred.add(token[1:].encode())
             else:
                 last = self._step(last, token.encode())
                 if not opened:
@@ -97,14 +133,19 @@ class TemplateAutomaton:
         self.start = self._closed({0})
         self.moves: dict[tuple[frozenset, bytes], frozenset] = {}
         self.known = {word for edges in self.edges for word, _ in edges if word}
-        self.first = {word for state in self.start for word, _ in self.edges[state] if word}
+        first = {word for state in self.start for word, _ in self.edges[state]}
+        self.first = None if ANY in first else first  # None: any word may begin a match
 
-    def _step(self, state: int, word: bytes | None) -> int:
+    def _state(self) -> int:
         self.edges.append([])
         self.skips.append([])
-        self.edges[state].append((word, len(self.edges) - 1))
         return len(self.edges) - 1
 
+    def _step(self, state: int, word: bytes | None) -> int:
+        following = self._state()
+        self.edges[state].append((word, following))
+        return following
+
     def _closed(self, states: set[int]) -> frozenset:
         todo = list(states)
         while todo:
@@ -127,7 +168,7 @@ class TemplateAutomaton:
             states = self._move(states, words[at])
             if not states:
                 break
-            if self.final in states:
+            if self.final in states and not (at + 1 < len(words) and words[at + 1] in self.barred):
                 end = at + 1
         return end
 
@@ -135,7 +176,7 @@ class TemplateAutomaton:
         """Longest matches from left to right, without overlap."""
         found, free = [], 0
         for at, word in enumerate(words):
-            if at >= free and word in self.first and (end := self.longest(words, at)):
+            if at >= free and (self.first is None or word in self.first) and (end := self.longest(words, at)):
                 found.append((at, end))
                 free = end
         return found
@@ -162,9 +203,10 @@ def _scan(text: bytes, automata: dict[str, TemplateAutomaton], phrases: dict[str
     words = plain_words(text)
     places = phrase_places(words, phrases)
     present = None
+    lower = text.lower()
     notices = []
     for name, automaton in automata.items():
-        if max(automaton.mandatory, key=len) in text.lower():
+        if max(automaton.mandatory, key=len, default=b"") in lower:
             present = present if present is not None else set(words)
             if automaton.mandatory <= present:
                 notices += [{"template": name, "start": a, "end": b} for a, b in automaton.matches(words)]

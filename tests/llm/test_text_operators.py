@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -62,6 +63,17 @@ def test_line_dedup_keeps_each_key_in_its_first_document(docs, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_a_text_of_many_repeated_lines_takes_linear_time(spark):
+    lines = [f"made-up line {i % 300_000}" for i in range(600_000)]
+    df = spark.createDataFrame([(1, "\n".join(lines[:300_000])), (2, "\n".join([*lines, "a new last line"]))], "doc_id long, text string")
+    before = {t.name for t in spark.catalog.listTables()}
+    start = time.monotonic()
+    got = {r.doc_id: r for r in line_dedup.without_repeated_lines(df).collect()}
+    assert time.monotonic() - start < 60
+    assert (got[1].n_dropped, got[2].n_dropped, got[2].text) == (0, 600_000, "a new last line")
+    assert {t.name for t in spark.catalog.listTables()} == before
+
+
 def test_line_runs_are_compacted(spark):
     runs = line_dedup.LineRuns(spark, buckets=2)
     for batch in range(5):
@@ -88,11 +100,15 @@ def test_shards_take_nulls_and_repeated_rows(docs):
     assert len(rows) == len({(r.shard, r.slot) for r in rows}) == twice.count()
 
 
-def test_tokens_equal_those_of_the_public_library(docs, empty):
-    path = byte_pairs.ranks_file()
+def public_encoding(path):
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    public = tiktoken.Encoding("public", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("public", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_tokens_equal_those_of_the_public_library(docs, empty):
+    path = byte_pairs.ranks_file()
+    public = public_encoding(path)
     rng = random.Random(5)
     odd = ["".join(rng.choice("aab teorsn  \n\té日🙂'sl.19%²\x1c\x85") for _ in range(rng.randint(0, 60))) for _ in range(300)]
     df = docs.unionByName(docs.sparkSession.createDataFrame([(i, t, None, None, None) for i, t in enumerate(odd)], SCHEMA))
@@ -183,26 +199,55 @@ def test_license_phrases_and_templates(spark, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def wording(template: str) -> str:
+    """A text that a template accepts: the last of each choice, optional wording included, names filled in."""
+    while "((" in template:
+        template = re.sub(r"\(\((?:[^()]*\|)?([^()|]*)\)\)", r"\1", template)
+    return re.sub(r"\[\[|\]\]|!\w+", "", re.sub(r"\{\d+\}", "holder", template))
+
+
 def test_creative_commons_notices_and_whole_grants():
     automata = {name: license_scan.TemplateAutomaton(markup) for name, markup in license_scan.TEMPLATES.items()}
 
     def found(text):
         return {name: end for name, automaton in automata.items() for _, end in automaton.matches(plain_words(text.encode()))}
 
-    assert found("Licensed under CC BY-NC 4.0.") == {"cc-notice": 7}
-    assert found("licensed under a Creative Commons Attribution-ShareAlike 4.0 International License") == {"cc-long-notice": 11}
-    for name in ("mit-grant", "bsd-grant"):
-        whole = re.sub(r"\{\d+\}", "holder", license_scan.TEMPLATES[name]).replace("[[", "").replace("]]", "")
-        assert name in found(whole)
+    assert found("Licensed under CC BY-NC 4.0.") == {"cc-by-nc": 7}
+    assert found("Licensed under CC BY.") == {"cc-by": 4}
+    assert found("licensed under a Creative Commons Attribution-ShareAlike 4.0 International License") == {"cc-by-sa": 11}
+    assert found("licensed under CC BY-NC-SA-ND 4.0") == found("licensed under CC BY-SA-NC") == found("licensed under CC NC") == {}
+    assert found("licensed under CC BY 4.0 3.0") == {"cc-by": 6}
+    assert set(found("under the terms of the GNU Lesser General Public License version 3")) == {"lgpl-notice"}
+    for name, template in license_scan.TEMPLATES.items():
+        assert name in found(wording(template)), name
+    for name in ("mit-grant", "bsd-grant", "isc-grant"):
+        whole = wording(license_scan.TEMPLATES[name])
         assert name not in found(whole.replace("above copyright notice", "above notice"))
         assert name not in found(" ".join(whole.split()[:40]))
 
 
+def test_license_columns_match_brute_force(spark, odd):
+    got = license_scan.license_report(spark, odd)
+    expected = Counter()
+    for row in spark.read.parquet(f"{odd}/documents.parquet").collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), row.text or ""))
+        places = [(i, label) for phrase, label in license_scan.PHRASES.items() for i in range(len(words))
+                  if words[i : i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places]
+        expected[row.doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None),
+                 ",".join(sorted({label for _, label in places}))] += 1
+    assert Counter(got.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels").collect()) == expected
+
+
 def test_template_regions():
     automaton = license_scan.TemplateAutomaton("copyright {2} all [[of the]] rights")
     for text, ends in (("copyright all rights", 3), ("copyright a b all rights", 5), ("copyright a b c all rights", None),
                        ("copyright all of the rights", 5), ("copyright all of rights", None)):
         assert automaton.longest(text.encode().split(), 0) == ends
+    automaton = license_scan.TemplateAutomaton("a ((b c | [[d]] e | (( f | g )) )) h !i")
+    for text, end in (("a b c h", 4), ("a e h", 3), ("a d e h", 4), ("a g h", 3), ("a b e h", None), ("a h", None), ("a f h i", None)):
+        assert automaton.longest(text.encode().split(), 0) == end
+    assert license_scan.TemplateAutomaton("{2} rights").matches(b"x all the rights rights".split()) == [(1, 4), (4, 5)]
 
 
 def test_disguised_insults_are_restored_and_scored(spark, empty):
@@ -263,7 +308,12 @@ def test_held_out_labels_are_predicted(spark, odd):
 
 
 def test_token_digests_are_those_of_the_text(spark, odd):
-    texts = Counter((r.doc_id, hashlib.sha256((r.text or "").encode()).hexdigest())
-                    for r in spark.read.parquet(f"{odd}/documents.parquet").collect())
+    public = public_encoding(byte_pairs.ranks_file())
+
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    expected = Counter((r.doc_id, digest(" ".join(map(str, public.encode_ordinary(r.text or "")))), digest(r.text or ""))
+                       for r in spark.read.parquet(f"{odd}/documents.parquet").collect())
     got = byte_pairs.token_digests(spark, odd, os.environ["TOKENIZER_DIR"])
-    assert Counter((r.doc_id, r.decoded_sha256) for r in got.collect()) == texts
+    assert Counter((r.doc_id, r.ids_sha256, r.decoded_sha256) for r in got.collect()) == expected
