@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from clinlake.sinks.tables import Lakehouse
 
-MODULES = ("pages", "bronze", "silver", "gold", "history", "extract", "storage", "pipeline")
+MODULES = ("pages", "bronze", "silver", "gold", "history", "extract", "live", "audits", "privacy", "storage", "pipeline")
 
 
 def jobs() -> dict:
