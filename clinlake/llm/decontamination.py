@@ -79,7 +79,8 @@ class ShardIndex:
         self.last = text[order - 1]  # the transform: the word before each suffix
         bits = max(1, int(text.max()).bit_length())
         self.matrix = WaveletMatrix(self.last, bits)
-        self.first = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=(1 << bits) + 1))])
+        # how many suffixes start with a lesser word, for every word number that the matrix can tell apart
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=1 << bits))])
         begins = np.concatenate([[0], np.flatnonzero(text == 0)[:-1] + 1])
         within = np.arange(n) - np.repeat(begins, np.diff([*begins, n]))
         self.kept = (within % SAMPLE == 0)[order]

@@ -183,6 +183,14 @@ def test_passages_match_brute_force(spark, docs, empty):
     assert decontamination.find_passages(empty, benchmark).count() == 0
 
 
+def test_passages_are_found_where_the_last_words_of_a_benchmark_are_missing():
+    words = [f"w{i}" for i in range(40)]
+    phrases = decontamination.Phrases([("whole", " ".join(words).encode())], window=4)
+    for known in range(4, 41):  # a shard that holds the first words only
+        text = " ".join(words[:known])
+        assert decontamination.match_shard([text.encode(), b"w0 w1 w2 w0"], phrases) == [(known, [(0, known)], {"whole"}), (4, [], set())]
+
+
 def test_cut_removes_only_the_passage():
     assert decontamination.cut("Keep, this! And (drop me). Then é go", [{"start": 3, "end": 5}]) == "Keep, this! And (). Then é go"
 
