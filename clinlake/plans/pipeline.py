@@ -235,14 +235,13 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
     resource = RESOURCES[0]
     try:
         write_raw_archive(inputs.pages, f"{lake.root}/archive")
-        loadable = parsed.where(F.col(bundles.PAGE).isNotNull())
         # Earliest fetch time per resource (one small aggregate): a lower bound of its new load times.
         earliest_by_resource = {r.resource: r.earliest for r in inputs.pages.groupBy("resource").agg(
             F.min("fetched_at").alias("earliest")).collect()}
         silver_tables: dict[str, DataFrame] = {}
         changes = _open_tally(lake)
         for resource in RESOURCES:
-            silver_tables[resource] = _refresh_entity(lake, resource, inputs.bronze[resource], loadable,
+            silver_tables[resource] = _refresh_entity(lake, resource, inputs.bronze[resource], inputs.pages,
                                                       earliest_by_resource.get(resource), ctx, changes)
             done.append(resource)
         # Merge into the lakehouse's own histories once they exist; the stored patient table seeds its one.
@@ -260,12 +259,14 @@ def refresh(spark: SparkSession, inputs: RefreshInputs, lake: Lakehouse, ctx: Ru
     return lake.read("gold", GOLD_TABLE)
 
 
-def _refresh_entity(lake: Lakehouse, resource: str, seed: DataFrame, loadable: DataFrame, earliest: datetime | None,
+def _refresh_entity(lake: Lakehouse, resource: str, seed: DataFrame, pages: DataFrame, earliest: datetime | None,
                     ctx: RunContext, changes: list[DataFrame] | None) -> DataFrame:
     """Append one resource's entries to bronze and merge them into silver; return the silver rows."""
     spec = specs.spec_for(resource)
-    fresh = (bundles.typed_bronze_rows(loadable, resource, specs.resource_schema(resource))
+    fresh = (bundles.typed_page_rows(pages, resource, specs.resource_schema(resource))
              .dropDuplicates(["row_hash", "load_timestamp"]))
+    if _in_buckets(lake, spec):  # then silver takes these rows too, not only bronze
+        fresh = fresh.checkpoint(eager=True)
     columns = [c for c in fresh.columns if c not in bundles.LINEAGE]
     stored = seed.select(*columns)
     if lake.exists("bronze", spec.table):
@@ -355,11 +356,10 @@ def reload(spark: SparkSession, pages: DataFrame, lake: Lakehouse, ctx: RunConte
     """
     lake.ensure("raw")
     lake.reset(("bronze", "silver", "gold"))
-    loadable = bundles.parse_pages(pages).where(F.col(bundles.PAGE).isNotNull())
     silver_tables = {}
     for resource in RESOURCES:
         spec = specs.spec_for(resource)
-        rows = bundles.typed_bronze_rows(loadable, resource, specs.resource_schema(resource))
+        rows = bundles.typed_page_rows(pages, resource, specs.resource_schema(resource))
         lake.overwrite(rows, "bronze", spec.table)
         bronze = lake.read("bronze", spec.table)
         build_silver(lake, spec, bronze, ctx, tie_break="page_id")

@@ -6,8 +6,10 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from clinlake import specs
+from clinlake.operators import bundles
 from clinlake.plans import bronze, gold, history, pages, silver
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -44,3 +46,17 @@ def test_gold_scans_only_needed_columns_and_pushes_key_filter(spark, sf001):
     text = plan_text(gold.summary(spark, sf001), "extended")
     scan = [line for line in text.splitlines() if "FileScan parquet" in line and "bronze_observation" in line][0]
     assert "valueQuantity" not in scan and "PushedFilters: [IsNotNull(id)]" in scan
+
+
+def test_pages_become_rows_where_they_are(spark):
+    """Bodies are not shuffled to find the request of their chain, and only the wanted resource's are parsed."""
+    body = '{"resourceType": "Bundle", "entry": [{"fullUrl": "u", "resource": {"resourceType": "Patient", "id": "%s"}}]}'
+    made_up = [(1, "Patient", "r", 0, 1, '{"_count": 1}', body % "a"), (2, "Patient", "r", 0, 2, None, body % "b"),
+               (3, "Patient", "r", 1, 1, '{"_count": 2}', "no JSON"), (4, "Patient", "r", 1, 2, None, body % "c"),
+               (5, "Encounter", "r", 0, 1, '{"_count": 3}', body % "d")]
+    pages = spark.createDataFrame(made_up, "page_id bigint, resource string, run_id string, slice_id bigint, page_number bigint, "
+                                           "request_params string, body string").withColumn("fetched_at", F.lit("2026-01-01").cast("timestamp"))
+    rows = bundles.typed_page_rows(pages.checkpoint(), "Patient", specs.resource_schema("Patient"))
+    assert {(r.id, r.api_url_or_params) for r in rows.collect()} == {("a", '{"_count": 1}'), ("b", '{"_count": 1}'), ("c", None)}
+    text = plan_text(rows)
+    assert "SortMergeJoin" not in text and "BroadcastHashJoin" in text
