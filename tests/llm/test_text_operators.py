@@ -191,6 +191,15 @@ def test_passages_are_found_where_the_last_words_of_a_benchmark_are_missing():
         assert decontamination.match_shard([text.encode(), b"w0 w1 w2 w0"], phrases) == [(known, [(0, known)], {"whole"}), (4, [], set())]
 
 
+def test_contamination_report_of_texts_with_few_benchmark_words(spark, tmp_path):
+    words = [f"w{i}" for i in range(16)]
+    spark.createDataFrame([("long", " ".join(words)), ("short", "w0 w1")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, "so w0 w1 w8, no more")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    row = decontamination.contamination_report(spark, str(tmp_path)).first()
+    assert (row.n_words, row.n_hit, row.n_items, row.contaminated) == (6, 2, 1, True)
+    assert row.items_sha256 == hashlib.sha256(b"short").hexdigest()
+
+
 def test_cut_removes_only_the_passage():
     assert decontamination.cut("Keep, this! And (drop me). Then é go", [{"start": 3, "end": 5}]) == "Keep, this! And (). Then é go"
 
