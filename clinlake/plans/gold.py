patient_erasure: build gold from the silver tables just written

Symptom: an erasure cleaned and deduplicated every bronze table twice, once for silver and once more for gold.
Evidence: over 0.10 GB of tables the plans held 8 dedup windows and 12 shuffles, wrote 245 MB of shuffle data and read 3,165,022 rows.
Fix: the gold summary can take published silver tables; the erasure passes those it has just written, of which gold reads a few columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 991 -> 840 s, shuffle 2.49 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.22 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 251 -> 251 MB; at 6 GB of input CPU 3356 -> 2711 s, shuffle 15.00 -> 9.61 GB, spill 0.00 -> 0.00 GB, read 18.41 -> 13.28 GB, longest task 34 -> 42 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 985 -> 875 s, shuffle 2.49 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.22 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 251 -> 251 MB.

@@ -29,14 +29,17 @@ MEASUREMENT_TABLE = "measurement_summary"
 
 
 def _silver(spark: SparkSession, source_dir: str, spec: specs.EntitySpec,
-            run_ts: datetime | None = None) -> DataFrame:
+            run_ts: datetime | None = None, published: Lakehouse | None = None) -> DataFrame:
+    """Silver rows of one entity: the table in ``published`` if given, else built from bronze."""
     use_utc(spark)
+    if published:
+        return published.read("silver", spec.table)
     return silver_table(bronze_table(spark, source_dir, spec.resource), spec, run_ts)
 
 
-def _referencing(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _referencing(spark: SparkSession, source_dir: str, published: Lakehouse | None = None) -> dict[str, DataFrame]:
     """Silver encounters, observations and conditions, reduced to their references."""
-    return {s.resource: _silver(spark, source_dir, s).select("patient_reference")
+    return {s.resource: _silver(spark, source_dir, s, published=published).select("patient_reference")
             for s in (specs.ENCOUNTER, specs.OBSERVATION, specs.CONDITION)}
 
 
@@ -61,18 +64,23 @@ def patient_metrics_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.fill_zero_counts(patient_metrics(spark, source_dir))
 
 
-def summary(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Per current patient: gender, birth date, country and the three reference counts."""
-    refs = _referencing(spark, source_dir)
-    return gold.patient_summary(_silver(spark, source_dir, specs.PATIENT, run_ts),
+def summary(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
+            published: Lakehouse | None = None) -> DataFrame:
+    """Per current patient: gender, birth date, country and the three reference counts.
+
+    A caller that has just published the silver tables of ``source_dir`` passes their
+    lakehouse as ``published``, so that bronze isn't mapped and deduplicated again.
+    """
+    refs = _referencing(spark, source_dir, published)
+    return gold.patient_summary(_silver(spark, source_dir, specs.PATIENT, run_ts, published),
                                 refs["Encounter"], refs["Observation"], refs["Condition"], run_ts)
 
 
 def publish_summary(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
-                    lakehouse: Lakehouse | None = None) -> DataFrame:
-    """Overwrite the gold table with the summary and return the table's rows."""
+                    lakehouse: Lakehouse | None = None, published: Lakehouse | None = None) -> DataFrame:
+    """Overwrite the gold table with the summary and return the table's rows; ``published`` as in :func:`summary`."""
     lake = lakehouse or Lakehouse.isolated(spark, "gold")
-    lake.overwrite(summary(spark, source_dir, run_ts), "gold", GOLD_TABLE)
+    lake.overwrite(summary(spark, source_dir, run_ts, published), "gold", GOLD_TABLE)
     return lake.read("gold", GOLD_TABLE)
 
 

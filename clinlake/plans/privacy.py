@@ -42,7 +42,7 @@ def erase_patients(spark: SparkSession, source_dir: str, ids: Sequence[str] = ("
         rows.append((name, *(seen.get[c] for c in ("before", "deleted", "changed", "erased"))))
     for spec in specs.SPECS.values():
         silver.publish(spark, target, spec, DEFAULT_RUN_TS if spec.versioned else None, lake)
-    gold.publish_summary(spark, target, lakehouse=lake)
+    gold.publish_summary(spark, target, lakehouse=lake, published=lake)
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_deleted bigint, rows_changed bigint, records_erased bigint")
 
 

@@ -96,3 +96,16 @@ def assert_matches_sql(df, folder: str, sql: str):
     assert not missing and not extra, (
         f"{sum(missing.values())} rows only in SQL, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} rows only in Spark, e.g. {list(extra)[:3]}")
+
+
+BRONZE = ("id string, meta struct<lastUpdated:string>, load_timestamp timestamp, row_hash string, subject struct<reference:string>, "
+          "gender string")
+
+
+def write_bronze(spark, folder, **rows) -> str:
+    """Write made-up bronze tables: (id, lastUpdated, day of the load, digest, patient reference, gender) per resource."""
+    for resource in ("patient", "encounter", "observation", "condition"):
+        made = [(i, (updated,), day and dt.datetime(2026, 7, day), digest, (reference,), gender)
+                for i, updated, day, digest, reference, gender in rows.get(resource, [])]
+        spark.createDataFrame(made, BRONZE).write.parquet(f"{folder}/bronze_{resource}.parquet")
+    return str(folder)
