fetch_slice_plan: count short time windows only where records crowd

Symptom: planning time windows shuffled a row for every window size around every second with an update, twice.
Evidence: over 0.09 GB of tables the query wrote 68 MB of shuffle data, 48 MB of it for these windows, and took 444 CPU seconds a GB.
Fix: count windows of middling length first, derive longer ones from them, and look into those with too many records where they lie; each window carries its halves' sizes, so the joins are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 718 -> 442 s, shuffle 0.64 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 453 -> 176 MB; at 6 GB of input CPU 1789 -> 1110 s, shuffle 2.19 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 720 -> 438 s, shuffle 0.64 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 453 -> 176 MB.

@@ -8,8 +8,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _halves(low: Column, high: Column) -> Column:
-    return F.floor((low + high) / 2).cast("long")
+def _middle(window: Column) -> Column:
+    return F.floor((window["low"] + window["high"]) / 2).cast("long")
+
+
+def _divisible(window: Column) -> Column:
+    return window["high"] - window["low"] > 1
+
+
+def _half_around(window: Column) -> Column:
+    """The half of a window that holds ``second``."""
+    middle = _middle(window)
+    earlier = F.col("second") <= middle
+    return F.struct(F.when(earlier, window["low"]).otherwise(middle).alias("low"), F.when(earlier, middle).otherwise(window["high"]).alias("high"))
+
+
+def _cut_windows(counts: DataFrame, sizes: int, most: int) -> DataFrame:
+    """Both halves of every window with more than ``most`` records, each with its own records.
+
+    ``counts`` has ``n`` records at a ``second``.  Looked at are windows of so many
+    ``sizes``, from ``outer`` down.  Each is counted with its earlier half, so no
+    count has to be looked up.
+    """
+    def inward(windows: Column, _size: Column) -> Column:
+        around = F.element_at(windows, -1)
+        return F.when(_divisible(around), F.concat(windows, F.array(_half_around(around)))).otherwise(windows)
+
+    w = F.col("w")
+    middle = _middle(w)
+    held = (counts.withColumn("w", F.explode(F.reduce(F.sequence(F.lit(2), F.lit(sizes)), F.array("outer"), inward))).where(_divisible(w))
+            .groupBy("resource", "outer", "w")
+            .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("second") <= middle, F.col("n")).otherwise(0)).alias("earlier")))
+    halves = F.array(
+        F.struct(F.struct(w["low"].alias("low"), middle.alias("high")).alias("w"), F.col("earlier").alias("records")),
+        F.struct(F.struct(middle.alias("low"), w["high"].alias("high")).alias("w"), (F.col("n") - F.col("earlier")).alias("records")))
+    return held.where(F.col("n") > most).select("resource", F.inline(halves))
 
 
 def even_slices(updates: DataFrame, resources: tuple[str, ...], start: datetime, end: datetime, most: int) -> DataFrame:
@@ -20,34 +53,28 @@ def even_slices(updates: DataFrame, resources: tuple[str, ...], start: datetime,
     seconds and never below one.  Empty windows are kept, so the windows meet.
 
     Halving always cuts at the same places, so a record's windows of all sizes are
-    known beforehand.  One aggregation counts them all; those that are small
-    enough, while the one around them is not, are the plan.
+    known beforehand.  Records are first counted in the windows that half of all cuts
+    leave.  From these counts follow those of longer windows; shorter ones are counted
+    only where too many records lie, and without moving them again.
     """
     spark = updates.sparkSession
     first, last = int(start.timestamp()), int(end.timestamp())
-    depth = max(1, last - first).bit_length()
+    cuts = max(2, -(-max(1, last - first).bit_length() // 2))
+    whole = F.struct(F.lit(first).cast("long").alias("low"), F.lit(last).cast("long").alias("high"))
     second = F.greatest(F.ceil(F.unix_micros("updated") / 1_000_000), F.lit(first + 1)).cast("long")
     counts = (updates.where(F.col("updated").between(F.lit(start), F.lit(end))).groupBy("resource", second.alias("second"))
               .agg(F.count(F.lit(1)).alias("n")))
 
-    def inner(windows: Column, _level: Column) -> Column:
-        around = F.element_at(windows, -1)
-        middle = _halves(around["low"], around["high"])
-        left = F.col("second") <= middle
-        part = F.struct(F.when(left, around["low"]).otherwise(middle).alias("low"), F.when(left, middle).otherwise(around["high"]).alias("high"))
-        return F.when(around["high"] - around["low"] > 1, F.concat(windows, F.array(part))).otherwise(windows)
+    middling = F.reduce(F.sequence(F.lit(1), F.lit(cuts)), whole, lambda w, _: F.when(_divisible(w), _half_around(w)).otherwise(w))
+    placed = counts.withColumn("outer", middling)
+    totals = (placed.groupBy("resource", "outer").agg(F.sum("n").alias("n"))
+              .select("resource", F.col("outer.high").alias("second"), "n", whole.alias("outer")))
+    crowded = placed.withColumn("_held", F.sum("n").over(Window.partitionBy("resource", "outer"))).where(F.col("_held") > most)
 
-    whole = F.struct(F.lit(first).cast("long").alias("low"), F.lit(last).cast("long").alias("high"))
-    windows = F.reduce(F.sequence(F.lit(1), F.lit(depth)), F.array(whole), inner)
-    held = (counts.select("resource", "n", F.explode(windows).alias("w")).groupBy("resource", "w.low", "w.high")
-            .agg(F.sum("n").alias("records")))
-    cut = held.where((F.col("records") > most) & (F.col("high") - F.col("low") > 1))
-    middle = _halves(F.col("low"), F.col("high"))
-    parts = cut.select("resource", F.explode(F.array(
-        F.struct(F.col("low"), middle.alias("high")), F.struct(middle.alias("low"), F.col("high")))).alias("w")).select("resource", "w.*")
-    roots = spark.createDataFrame([(r, first, last) for r in resources], "resource string, low long, high long")
-    keys = ["resource", "low", "high"]
-    plan = roots.unionByName(parts).join(cut.select(*keys), keys, "left_anti").join(held, keys, "left")
+    none = spark.createDataFrame([(r, 0) for r in resources], "resource string, n long")
+    roots = (totals.select("resource", "n").unionByName(none).groupBy("resource").agg(F.sum("n").alias("records"))
+             .select("resource", whole.alias("w"), "records"))
+    windows = roots.unionByName(_cut_windows(totals, cuts, most)).unionByName(_cut_windows(crowded, cuts, most))
+    plan = windows.where((F.col("records") <= most) | ~_divisible(F.col("w"))).select("resource", "w.*", "records")
     return plan.select("resource", F.row_number().over(Window.partitionBy("resource").orderBy("low")).cast("long").alias("slice_number"),
-                       F.timestamp_seconds("low").alias("from_time"), F.timestamp_seconds("high").alias("to_time"),
-                       F.coalesce("records", F.lit(0)).alias("records"))
+                       F.timestamp_seconds("low").alias("from_time"), F.timestamp_seconds("high").alias("to_time"), "records")

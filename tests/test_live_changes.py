@@ -14,11 +14,13 @@ import pytest
 
 from clinlake.context import INITIAL_LOAD_DATE
 from clinlake.operators import versions as V
+from clinlake.operators.slices import even_slices
 from clinlake.plans import extract, live
 from clinlake.sinks.tables import Lakehouse
 from clinlake.sources.paged_api import full_url, plan_even_slices, plan_slices, read_pages, url_key
 from clinlake.streaming.live_changes import TABLE, follow_server
 from tests.conftest import assert_matches_sql, spark_rows
+from tests.test_plans import plan_text
 
 BASE = "https://records.example.test/api"
 DAY = dt.timedelta(days=1)
@@ -88,6 +90,28 @@ def test_slice_plan_matches_reference_sql(spark, request, folder):
     assert_matches_sql(live.slice_plan(spark, source), source, live.SLICE_PLAN_SQL)
 
 
+@pytest.mark.parametrize("span, most", [(0, 3), (1, 3), (2, 1), (13, 5), (5000, 4), (40 * 86400, 2)])
+def test_slices_equal_halving_one_by_one_and_join_no_counts(spark, span, most):
+    # made-up updates: none, at both ends, outside, many in one second
+    times = [None, -1, 0, 0, span, span + 1, *[span * 0.4] * 9, *(span * n / 37 for n in range(38))]
+    rows = [("Patient", None if t is None else FIRST + dt.timedelta(seconds=t)) for t in times]
+    start = int(FIRST.timestamp())
+    seconds = [start + max(1, -int(-t // 1)) for t in times if t is not None and 0 <= t <= span]
+
+    def halved(low, high, held):
+        if len(held) <= most or high - low <= 1:
+            return [(low, high, len(held))]
+        middle = (low + high) // 2
+        return halved(low, middle, [s for s in held if s <= middle]) + halved(middle, high, [s for s in held if s > middle])
+
+    plan = even_slices(spark.createDataFrame(rows, "resource string, updated timestamp"), ("Patient", "Condition"),
+                       FIRST, FIRST + dt.timedelta(seconds=span), most)
+    got = plan.selectExpr("resource", "slice_number", "unix_seconds(from_time)", "unix_seconds(to_time)", "records").collect()
+    expected = [("Patient", n, *w) for n, w in enumerate(halved(start, start + span, seconds), 1)] + [("Condition", 1, start, start + span, 0)]
+    assert sorted(map(tuple, got)) == sorted(expected)
+    assert "Join" not in plan_text(plan)
+
+
 def test_busy_days_are_cut_by_the_servers_counts():
     updates = [FIRST - 30 * DAY] * 10 + [FIRST - DAY + dt.timedelta(seconds=s) for s in range(1000)]
 
