gold_summary_history: shuffle digests once and events once

Symptom: every version of a record went through two shuffles with its 64-character digest, and the events of each patient through two more.
Evidence: over 0.09 GB of tables the query wrote 221 MB of shuffle data in 13 shuffles and took 198 CPU seconds a GB.
Fix: digests decide only between versions of one load, so they stay behind after that step; events are brought together by patient before they are summed up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 607 -> 519 s, shuffle 2.26 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 1824 -> 1569 s, shuffle 13.73 -> 9.16 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 872 -> 436 MB; with hot keys, at 1 GB of input CPU 581 -> 569 s, shuffle 2.26 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 10 -> 21 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -162,12 +162,13 @@ def _winners(rows: DataFrame, key: str, *values: str) -> DataFrame:
     """``values`` of each key's newest version as known at every load that brought the key.
 
     ``rows`` carry the version order (``instant``, ``load_timestamp``, ``row_hash``).  They are first
-    reduced to one row per key and load, so a key stored very often does not fill a window.
+    reduced to one row per key and load, so a key stored very often does not fill a window.  Digests only
+    decide within a load; the reduced rows go on without them.
     """
-    version = F.struct("instant", "load_timestamp", "row_hash", *values)
-    by_load = rows.groupBy(key, "load_timestamp").agg(F.max(version).alias("_newest"))
+    by_load = rows.groupBy(key, "load_timestamp").agg(F.max(F.struct("instant", "row_hash", *values)).alias("_newest"))
+    version = F.struct("_newest.instant", "load_timestamp", *(f"_newest.{v}" for v in values))
     so_far = Window.partitionBy(key).orderBy("load_timestamp")
-    return (by_load.withColumn("_newest", F.max("_newest").over(so_far))
+    return (by_load.select(key, "load_timestamp", version.alias("_newest")).withColumn("_newest", F.max("_newest").over(so_far))
             .select(key, "load_timestamp", *(F.col(f"_newest.{v}").alias(v) for v in values)))
 
 
@@ -195,7 +196,8 @@ def summary_history(patients: DataFrame, records: dict[str, tuple[DataFrame, str
     events = known
     for name, (rows, key) in records.items():
         events = events.unionByName(_count_changes(rows, key, name), allowMissingColumns=True)
-    loads = events.groupBy("patient_id", "load_timestamp").agg(
+    # Few events are left per patient and load, so they are brought together once for all that follows.
+    loads = events.repartition("patient_id").groupBy("patient_id", "load_timestamp").agg(
         F.max("_known").alias("_known"), *(F.sum(n).alias(n) for n in records))
     timeline = Window.partitionBy("patient_id").orderBy("load_timestamp")
     states = (loads.select("patient_id", F.col("load_timestamp").alias("valid_from"),

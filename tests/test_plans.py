@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clinlake import specs
 from clinlake.operators import bundles
 from clinlake.plans import bronze, gold, history, pages, silver
+from tests.conftest import spark_rows, write_bronze
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -48,6 +49,22 @@ def test_gold_scans_only_needed_columns_and_pushes_key_filter(spark, sf001):
     assert "valueQuantity" not in scan and "PushedFilters: [IsNotNull(id)]" in scan
 
 
+def test_summary_history_brings_events_together_once(spark, tmp_path):
+    # made-up rows: repeated and late versions, ties that the digest or nothing decides, NULL ids, digests, references and loads
+    source = write_bronze(spark, tmp_path / "in", patient=[
+        ("p", "2026-07-01", 1, "a", None, "male"), ("p", "2026-07-01", 1, "b", None, "female"), (" p", "2026-07-01", 1, None, None, "other"),
+        ("p", "2026-06-01", 2, "z", None, "male"), ("p", "2026-07-01", 3, "0", None, "male"), (None, "2026-07-01", 1, "a", None, "male"),
+        ("q", None, 2, None, None, "male"), ("q", None, 2, None, None, "male")],
+        observation=[("o", "2026-07-02", 1, "a", "Patient/q", None), ("o", "2026-07-02", 1, "b", "Patient/p", None),
+                     ("o", "2026-07-02", 3, "0", "Patient/q", None), ("o", "2026-07-01", 4, "z", "Patient/p", None), ("o", "2026-07-03", 5, "a", None, None),
+                     (None, "2026-07-02", 1, "a", "Patient/p", None), ("n", None, None, None, "Patient/q", None)])
+    out = gold.summary_history(spark, source)
+    got = spark_rows(out.selectExpr("patient_id", "gender", "observation_count", "day(valid_from)", "day(valid_to)"))
+    assert got == {("p", "Female", 1, 1, 3): 1, ("p", "Male", 0, 3, None): 1, ("q", "Male", 1, 2, 3): 1, ("q", "Male", 2, 3, 5): 1, ("q", "Male", 1, 5, None): 1}
+    # three shuffles for each kind of record, two for patients, and one for the events of all
+    assert plan_text(out, "simple").count("Exchange") == 3 * 3 + 2 + 1
+
+
 def test_pages_become_rows_where_they_are(spark):
     """Bodies are not shuffled to find the request of their chain, and only the wanted resource's are parsed."""
     body = '{"resourceType": "Bundle", "entry": [{"fullUrl": "u", "resource": {"resourceType": "Patient", "id": "%s"}}]}'
