fetch_slice_plan: group time windows by plain numbers

Symptom: where records crowd everywhere, a task that counts short windows held more memory than the earlier joins did.
Evidence: each group carried its window and the one around it as structs, which made up most of its key; 25.0 MB of shuffle data over 0.09 GB of tables.
Fix: group by the ends of the windows, and deal rows out by one end of the window around them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 718 -> 442 s, shuffle 0.64 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 453 -> 176 MB; at 6 GB of input CPU 1789 -> 1110 s, shuffle 2.19 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 720 -> 438 s, shuffle 0.64 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 453 -> 176 MB.

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _middle(window: Column) -> Column:
-    return F.floor((window["low"] + window["high"]) / 2).cast("long")
+def _middle(low: Column, high: Column) -> Column:
+    return F.floor((low + high) / 2).cast("long")
 
 
 def _divisible(window: Column) -> Column:
@@ -18,7 +18,7 @@ def _divisible(window: Column) -> Column:
 
 def _half_around(window: Column) -> Column:
     """The half of a window that holds ``second``."""
-    middle = _middle(window)
+    middle = _middle(window["low"], window["high"])
     earlier = F.col("second") <= middle
     return F.struct(F.when(earlier, window["low"]).otherwise(middle).alias("low"), F.when(earlier, middle).otherwise(window["high"]).alias("high"))
 
@@ -27,21 +27,20 @@ def _cut_windows(counts: DataFrame, sizes: int, most: int) -> DataFrame:
     """Both halves of every window with more than ``most`` records, each with its own records.
 
     ``counts`` has ``n`` records at a ``second``.  Looked at are windows of so many
-    ``sizes``, from ``outer`` down.  Each is counted with its earlier half, so no
-    count has to be looked up.
+    ``sizes``, from the one between ``outer_low`` and ``outer_high`` down.  Each is
+    counted with its earlier half, so no count has to be looked up.
     """
     def inward(windows: Column, _size: Column) -> Column:
         around = F.element_at(windows, -1)
         return F.when(_divisible(around), F.concat(windows, F.array(_half_around(around)))).otherwise(windows)
 
-    w = F.col("w")
-    middle = _middle(w)
-    held = (counts.withColumn("w", F.explode(F.reduce(F.sequence(F.lit(2), F.lit(sizes)), F.array("outer"), inward))).where(_divisible(w))
-            .groupBy("resource", "outer", "w")
-            .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("second") <= middle, F.col("n")).otherwise(0)).alias("earlier")))
-    halves = F.array(
-        F.struct(F.struct(w["low"].alias("low"), middle.alias("high")).alias("w"), F.col("earlier").alias("records")),
-        F.struct(F.struct(middle.alias("low"), w["high"].alias("high")).alias("w"), (F.col("n") - F.col("earlier")).alias("records")))
+    w, outer = F.col("w"), F.struct(F.col("outer_low").alias("low"), F.col("outer_high").alias("high"))
+    held = (counts.withColumn("w", F.explode(F.reduce(F.sequence(F.lit(2), F.lit(sizes)), F.array(outer), inward))).where(_divisible(w))
+            .groupBy("resource", "outer_high", w["low"].alias("low"), w["high"].alias("high"))
+            .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("second") <= _middle(w["low"], w["high"]), F.col("n")).otherwise(0)).alias("earlier")))
+    middle = _middle(F.col("low"), F.col("high"))
+    halves = F.array(F.struct("low", middle.alias("high"), F.col("earlier").alias("records")),
+                     F.struct(middle.alias("low"), "high", (F.col("n") - F.col("earlier")).alias("records")))
     return held.where(F.col("n") > most).select("resource", F.inline(halves))
 
 
@@ -66,15 +65,15 @@ def even_slices(updates: DataFrame, resources: tuple[str, ...], start: datetime,
               .agg(F.count(F.lit(1)).alias("n")))
 
     middling = F.reduce(F.sequence(F.lit(1), F.lit(cuts)), whole, lambda w, _: F.when(_divisible(w), _half_around(w)).otherwise(w))
-    placed = counts.withColumn("outer", middling)
-    totals = (placed.groupBy("resource", "outer").agg(F.sum("n").alias("n"))
-              .select("resource", F.col("outer.high").alias("second"), "n", whole.alias("outer")))
-    crowded = placed.withColumn("_held", F.sum("n").over(Window.partitionBy("resource", "outer"))).where(F.col("_held") > most)
+    placed = counts.withColumn("w", middling).select("resource", "second", "n", F.col("w.low").alias("outer_low"), F.col("w.high").alias("outer_high"))
+    totals = (placed.groupBy("resource", F.col("outer_high").alias("second")).agg(F.sum("n").alias("n"))
+              .withColumns({"outer_low": F.lit(first).cast("long"), "outer_high": F.lit(last).cast("long")}))
+    crowded = placed.withColumn("_held", F.sum("n").over(Window.partitionBy("resource", "outer_high"))).where(F.col("_held") > most)
 
     none = spark.createDataFrame([(r, 0) for r in resources], "resource string, n long")
     roots = (totals.select("resource", "n").unionByName(none).groupBy("resource").agg(F.sum("n").alias("records"))
-             .select("resource", whole.alias("w"), "records"))
+             .select("resource", F.lit(first).cast("long").alias("low"), F.lit(last).cast("long").alias("high"), "records"))
     windows = roots.unionByName(_cut_windows(totals, cuts, most)).unionByName(_cut_windows(crowded, cuts, most))
-    plan = windows.where((F.col("records") <= most) | ~_divisible(F.col("w"))).select("resource", "w.*", "records")
+    plan = windows.where((F.col("records") <= most) | (F.col("high") - F.col("low") <= 1))
     return plan.select("resource", F.row_number().over(Window.partitionBy("resource").orderBy("low")).cast("long").alias("slice_number"),
                        F.timestamp_seconds("low").alias("from_time"), F.timestamp_seconds("high").alias("to_time"), "records")
